@@ -87,6 +87,26 @@ def flag(c: Column | str) -> Column:
     return F.coalesce(col_or(c), F.lit(False))
 
 
+def instant(value) -> Column:
+    """A naive UTC datetime as a TIMESTAMP_NTZ literal, whatever the session
+    time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def utc_instant(ntz: Column) -> Column:
+    """A TIMESTAMP_NTZ holding UTC as a TIMESTAMP instant, independent of the
+    session time zone (event-time operators need TIMESTAMP)."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """A TIMESTAMP instant back as TIMESTAMP_NTZ holding UTC."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def local_date(instant_utc: Column, tz: str) -> Column:
     """The calendar date of a UTC instant in time zone ``tz``."""
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), instant_utc))

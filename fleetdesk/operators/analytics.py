@@ -264,7 +264,7 @@ def repeat_repairs(requests: DataFrame, within_seconds: int = REPEAT_WINDOW_SECO
         F.col("request_id").alias("previous_request_id"),
         F.col("create_ts").alias("_prev_ts"),
     )
-    micros = F.unix_micros(F.col("create_ts").cast("timestamp")) - F.unix_micros(F.col("_prev_ts").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col("create_ts"))
     return (
         numbered.join(prev, "_n")
         .filter(F.col("vehicle_id") == F.col("_prev_vehicle"))

@@ -33,7 +33,7 @@ SYNCED_COLUMNS = ["charge_date", "product_id", "quantity", "amount", "descriptio
 
 
 def as_of_literal(as_of: dt.datetime):
-    return F.lit(as_of).cast("timestamp_ntz")
+    return X.instant(as_of)
 
 
 def billable(requests: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def apply_final(requests: DataFrame, pairs: DataFrame, setters: dict[str, Column
 def snapshot_as_of(requests: DataFrame, changes: DataFrame, instant: dt.datetime) -> DataFrame:
     """Requests as of ``instant``: changes time-stamped before it applied in
     call order, without number backfill."""
-    before = changes.filter(F.col("ts") < F.lit(instant).cast("timestamp_ntz"))
+    before = changes.filter(F.col("ts") < X.instant(instant))
     pairs = touches(before, requests)
     return apply_final(requests, pairs, {f: value_setter(f) for f in PATCHABLE_FIELDS})
 
@@ -232,10 +232,9 @@ def late_changes(changes: DataFrame) -> DataFrame:
         "change_id",
         "ts",
         "prior_max_ts",
-        F.floor(
-            (F.unix_micros(F.col("prior_max_ts").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp")))
-            / 1000000
-        ).cast("long").alias("lateness_seconds"),
+        F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("prior_max_ts")) / 1000000)
+        .cast("long")
+        .alias("lateness_seconds"),
     )
 
 

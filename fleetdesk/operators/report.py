@@ -67,7 +67,7 @@ def report_header(
     to = addressee(requests, partners)
     base = requests.select("request_id", "report_number", "team_name", "schedule_ts")
     out = base.join(sign, "request_id").join(to, "request_id")
-    when = F.coalesce(F.col("schedule_ts"), F.lit(as_of).cast("timestamp_ntz"))
+    when = F.coalesce(F.col("schedule_ts"), X.instant(as_of))
     return out.select(
         "request_id",
         F.concat(F.lit(REPORT_TITLE), X.text_or_empty("report_number")).alias("title"),
