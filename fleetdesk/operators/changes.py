@@ -176,7 +176,11 @@ def sync_triggers(marked: DataFrame) -> DataFrame:
 def field_change_log(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """(request_id, change_id, field, old_value, new_value) for every real
     change of a tracked field, values as text."""
-    pairs = touches(changes, requests)
+    return change_log_of(touches(changes, requests))
+
+
+def change_log_of(pairs: DataFrame) -> DataFrame:
+    """The tracked-field log of already exploded touches (see ``touches``)."""
     states = carry_last(pairs, "request_id", "change_id", {f: value_setter(f) for f in TRACKED_FIELDS})
     entries = []
     for f in TRACKED_FIELDS:

@@ -10,6 +10,7 @@ keys get charge ids in the order of their first sync.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -32,6 +33,7 @@ class UpdateResult:
     rental_lines: DataFrame  # rental lines with updated service currencies
     backfill: DataFrame  # (change_id, request_id, ts, report_number, counter)
     triggered: DataFrame  # billed request states, one row per triggering pair
+    touched: DataFrame  # every (change, request) pair with base values and backfill
 
 
 def triggered_states(marked: DataFrame) -> DataFrame:
@@ -76,6 +78,10 @@ def replay_line_currencies(rental_lines: DataFrame, triggered: DataFrame) -> Dat
     )
 
 
+def _unstaged(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def apply_updates(
     requests: DataFrame,
     changes: DataFrame,
@@ -85,17 +91,22 @@ def apply_updates(
     currencies: DataFrame,
     next_number: int | None,
     tz: str,
+    stage: Callable[[DataFrame, str], DataFrame] = _unstaged,
 ) -> UpdateResult:
     """Apply a batch of changes in call order: patch, backfill numbers,
-    re-bill triggered requests and set line currencies."""
+    re-bill triggered requests and set line currencies.
+
+    ``stage(df, name)`` may write an intermediate table and return it read
+    back; the touched pairs and billed states feed several outputs, so
+    staging them cuts the lineage and computes them once."""
     pairs = C.touches(changes, requests, base_extra=("company_id",))
-    events = C.backfill_events(pairs, next_number, tz)
-    marked = C.with_backfill(pairs, events)
+    events = stage(C.backfill_events(pairs, next_number, tz), "backfill")
+    marked = stage(C.with_backfill(pairs, events), "touched")
     new_requests = C.apply_final(requests, marked, C.effective_setters(PATCHABLE_FIELDS))
-    triggered = triggered_states(marked)
+    triggered = stage(triggered_states(marked), "triggered")
     if product is None and not billing.billable(triggered).isEmpty():
         tax.require_charge_product(product)
     rows = replay_charge_rows(triggered, product, currencies, tz)
     new_charges = billing.charge_upsert(charges, rows, insert_order=("_first_change", "request_id"))
     new_lines = replay_line_currencies(rental_lines, triggered)
-    return UpdateResult(new_requests, new_charges, new_lines, events, triggered)
+    return UpdateResult(new_requests, new_charges, new_lines, events, triggered, marked)

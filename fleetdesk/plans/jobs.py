@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdesk.operators import billing, changes as C, evidence as E, numbering, report as R, sync, tax
-from fleetdesk.plans import params
+from fleetdesk.plans import billing as billing_queries, params
+from fleetdesk.plans import changes as change_queries, reports as report_queries
 from fleetdesk.sources import schemas
-from fleetdesk.sources.tables import Tables, new_run_folder, read_declared, table_path, write_table
+from fleetdesk.sources.tables import Tables, new_run_folder, read_declared, stager, table_path, write_table
 
 
 def _counter_table(spark: SparkSession, value: int | None) -> DataFrame:
@@ -164,19 +165,20 @@ def request_update_job(
     currencies and the audit trail of tracked fields."""
     spark = requests.sparkSession
     product = tax.fetch_charge_product(products)
-    result = sync.apply_updates(requests, changes, charges, rental_lines, product, currencies, next_number, tz)
+    result = sync.apply_updates(
+        requests, changes, charges, rental_lines, product, currencies, next_number, tz, stage=stager(f"{out}/staged")
+    )
     paths = {
-        name: f"{out}/{name}"
-        for name in ("requests", "counter", "rental_charges", "rental_lines", "audit_log", "backfill")
+        name: f"{out}/{name}" for name in ("requests", "counter", "rental_charges", "rental_lines", "audit_log")
     }
-    write_table(result.backfill, paths["backfill"])
-    issued = spark.read.parquet(paths["backfill"]).agg(F.count(F.lit(1)).alias("n")).first().n
+    paths["backfill"] = f"{out}/staged/backfill"
+    issued = result.backfill.agg(F.count(F.lit(1)).alias("n")).first().n
     next_value = None if next_number is None else next_number + issued
     write_table(_counter_table(spark, next_value), paths["counter"], partitions=1)
     write_table(result.requests, paths["requests"])
     write_table(result.charges, paths["rental_charges"])
     write_table(result.rental_lines, paths["rental_lines"])
-    write_table(C.field_change_log(requests, changes), paths["audit_log"])
+    write_table(C.change_log_of(result.touched), paths["audit_log"])
     return paths
 
 
@@ -341,3 +343,24 @@ SELECT d.request_id,
   (SELECT count(*) FROM rental_charges c WHERE c.request_id = d.request_id) AS charges_detached
 FROM d
 """
+
+# Billing every request is the upsert of all charge rows.
+BILL_ALL_REQUESTS_SQL = billing_queries.CHARGE_UPSERT_SQL
+EVIDENCE_INTAKE_SQL = report_queries.EVIDENCE_INTAKE_SQL
+
+_FINAL_WITH_BACKFILL = ", ".join(
+    f"arg_max(struct_pack(v := {'coalesce(nb.report_number, ev.v_report_number)' if f == 'report_number' else 'ev.v_' + f}), "
+    f"ev.change_id) FILTER (WHERE {'nb.report_number IS NOT NULL OR ' if f == 'report_number' else ''}"
+    f"list_contains(ev.changed_fields, '{f}')) AS last_{f}"
+    for f in schemas.PATCHABLE_FIELDS
+)
+
+REQUEST_UPDATE_BATCH_SQL = f"""
+WITH {change_queries._BACKFILL_EVENTS},
+lasts AS (SELECT ev.request_id, {_FINAL_WITH_BACKFILL}
+          FROM ev LEFT JOIN numbered nb ON nb.change_id = ev.change_id AND nb.request_id = ev.request_id
+          GROUP BY ev.request_id)
+SELECT b.request_id, {", ".join(f"CASE WHEN l.last_{f} IS NULL THEN b.{f} ELSE l.last_{f}.v END AS {f}"
+                                for f in schemas.PATCHABLE_FIELDS)}
+FROM base b LEFT JOIN lasts l USING (request_id)
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdesk.operators import tax
-from fleetdesk.plans import params
+from fleetdesk.plans import changes as change_queries, params
+from fleetdesk.plans.sqlparts import DISTINCT_EVIDENCE
 from fleetdesk.sources.tables import Tables, new_run_folder, stream_table
 from fleetdesk.streaming import audit, charges, hourly, ingest
 
@@ -70,3 +71,14 @@ def charge_sync_stream(spark: SparkSession, folder: str, max_files_per_trigger:
         f"{run}/state", f"{run}/checkpoint", params.NEXT_NUMBER, params.TZ,
     ).awaitTermination()
     return charges.current_table(spark, f"{run}/state", "rental_charges", t.rental_charges)
+
+
+# Once drained, each stream holds exactly what its batch form computes.
+CHANGE_STREAM_INGEST_SQL = change_queries.CHANGE_STREAM_INGEST_SQL
+AUDIT_LOG_STREAM_SQL = change_queries.FIELD_CHANGE_LOG_SQL
+CHANGES_PER_HOUR_STREAM_SQL = change_queries.CHANGES_PER_HOUR_SQL
+EVIDENCE_INTAKE_STREAM_SQL = f"""
+SELECT evidence_id, request_id, coalesce(sequence, 10) AS sequence,
+       request_id IN (SELECT request_id FROM requests) AS is_valid
+FROM {DISTINCT_EVIDENCE}
+"""

@@ -122,6 +122,18 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None
     df.write.mode("errorifexists").parquet(path)
 
 
+def stager(folder: str):
+    """A ``stage(df, name)`` that writes ``df`` under ``folder`` and returns it
+    read back: a written table cuts lineage, so later outputs reuse it."""
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}"
+        write_table(df, path)
+        return df.sparkSession.read.parquet(path)
+
+    return stage
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD checkpoints at the shared folder if only the setting names it."""
     sc = spark.sparkContext

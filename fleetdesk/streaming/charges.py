@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdesk.operators import sync
-from fleetdesk.sources.tables import list_folder, path_exists, touch, write_table
+from fleetdesk.sources.tables import list_folder, path_exists, stager, touch, write_table
 
 COMMITTED = "_COMMITTED"
 STATE_TABLES = ("requests", "rental_charges", "rental_lines", "progress")
@@ -90,14 +90,14 @@ def charge_sync_stream(
         if store.committed_attempt(batch_id):
             return
         tables, counter, last_change = load(store.latest(before=batch_id))
-        fresh = batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(last_change))
+        attempt = store.new_attempt(batch_id)
+        stage = stager(f"{attempt}/staged")
+        fresh = stage(batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(last_change)), "changes")
         result = sync.apply_updates(
             tables["requests"], fresh, tables["rental_charges"], tables["rental_lines"],
-            product, currencies, counter, tz,
+            product, currencies, counter, tz, stage=stage,
         )
-        attempt = store.new_attempt(batch_id)
-        write_table(result.backfill, f"{attempt}/backfill")
-        issued = spark.read.parquet(f"{attempt}/backfill").count()
+        issued = result.backfill.count()
         seen = fresh.agg(F.max("change_id").alias("m")).first().m
         progress = spark.createDataFrame(
             [(None if counter is None else counter + issued, max(last_change, seen if seen is not None else -1))],
