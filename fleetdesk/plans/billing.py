@@ -60,9 +60,10 @@ NET_CHARGE_SQL = f"SELECT * FROM {NET_CHARGE}"
 def charge_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The damage charge each request with a rental line should carry."""
     t = Tables(spark, folder)
-    return billing.charge_rows(
-        t.requests, tax.fetch_charge_product(t.products), t.currencies, params.AS_OF, params.TZ
-    )
+    # Only requests with a rental line are billed; filtering first lets the
+    # filter reach the scan.
+    billable = t.distinct_where("requests", F.col("rental_line_id").isNotNull())
+    return billing.charge_rows(billable, tax.fetch_charge_product(t.products), t.currencies, params.AS_OF, params.TZ)
 
 
 CHARGE_ROWS_SQL = f"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetdesk.functions import expressions as X
 from fleetdesk.operators import changes as C
 from fleetdesk.plans import params
 from fleetdesk.plans.sqlparts import DISTINCT_CHANGES, DISTINCT_REQUESTS
@@ -67,9 +68,8 @@ NUMBER_BACKFILL_SQL = f"WITH {_BACKFILL_EVENTS} SELECT * FROM numbered"
 def request_snapshot_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every request's settable values as of the history instant."""
     t = Tables(spark, folder)
-    return C.snapshot_as_of(t.requests, t.request_changes, params.SNAPSHOT_AT).select(
-        "request_id", *PATCHABLE_FIELDS
-    )
+    before = t.distinct_where("request_changes", F.col("ts") < X.instant(params.SNAPSHOT_AT))
+    return C.snapshot_as_of(t.requests, before, params.SNAPSHOT_AT).select("request_id", *PATCHABLE_FIELDS)
 
 
 def _final_sql(f: str, setter: str) -> str:

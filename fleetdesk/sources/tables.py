@@ -56,13 +56,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Paths whose stored schema was already checked against a declared schema,
+# per session, so repeated reads of a table skip the footer listing.
+_CHECKED: set[tuple[str, str, str]] = set()
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking its footer schema.
 
     Only the footer is read for the check; the scan itself stays lazy, so
     column pruning and filter pushdown still reach the Parquet reader.
     """
-    check_schema(spark.read.parquet(path).schema, schema, what)
+    key = (spark.sparkContext.applicationId, path, schema.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, schema, what)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -81,24 +89,40 @@ def read_table(spark: SparkSession, root: str, name: str, distinct: bool = True)
 
 
 class Tables:
-    """Lazy access to the desk tables under one root folder, deduplicated."""
+    """Lazy access to the desk tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Raw exports may repeat identical rows, so by default the fact tables are
+    deduplicated by key. A folder holding clean snapshots (as written by the
+    snapshot and update jobs) can be opened with ``distinct=False``, which
+    skips that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, distinct: bool = True):
         self.spark = spark
         self.root = root
+        self.distinct = distinct
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, distinct=self.distinct)
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, repeated rows included."""
         return read_table(self.spark, self.root, name, distinct=False)
 
+    def distinct_where(self, name: str, condition) -> DataFrame:
+        """Rows matching ``condition``, repeated rows once. Repeated rows are
+        identical, so filtering before deduplicating gives the same rows while
+        letting the filter reach the Parquet scan and shrink the shuffle."""
+        df = self.raw(name).filter(condition)
+        if self.distinct and name in schemas.REPEATING_TABLES:
+            df = df.dropDuplicates([schemas.TABLES[name][1]])
+        return df
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
