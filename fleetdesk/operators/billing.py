@@ -93,11 +93,6 @@ def existing_charge(charges: DataFrame) -> DataFrame:
     )
 
 
-def max_charge_id(charges: DataFrame) -> int:
-    row = charges.agg(F.max("charge_id").alias("m")).first()
-    return int(row.m) if row is not None and row.m is not None else 0
-
-
 def charge_upsert(
     charges: DataFrame,
     rows: DataFrame,
@@ -123,7 +118,9 @@ def charge_upsert(
         *[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in SYNCED_COLUMNS],
     )
     fresh = matched.filter(F.col("_target").isNull()).drop("_target")
-    inserted = consecutive_numbers(fresh, list(insert_order), "charge_id", start=max_charge_id(charges) + 1)
+    # The largest existing id, as a scalar subquery evaluated inside the job.
+    start = charges.select(F.coalesce(F.max("charge_id"), F.lit(0)) + 1).scalar()
+    inserted = consecutive_numbers(fresh, list(insert_order), "charge_id", start=start)
     return updated.select(*CHARGE_COLUMNS).unionByName(inserted.select(*CHARGE_COLUMNS))
 
 
