@@ -60,7 +60,7 @@ events AS (SELECT ev.change_id, ev.request_id, ev.ts FROM ev JOIN firsts USING (
          AND (base_report_number IS NULL OR base_report_number IN ('', '/')))),
 numbered AS (SELECT change_id, request_id,
    printf('ITM%08d-%d', {params.NEXT_NUMBER - 1} + row_number() OVER (ORDER BY change_id, request_id),
-          year(timezone('{params.TZ}', ts::TIMESTAMPTZ))) AS report_number FROM events)"""
+          year(timezone('{params.TZ}', timezone('UTC', ts)))) AS report_number FROM events)"""
 
 NUMBER_BACKFILL_SQL = f"WITH {_BACKFILL_EVENTS} SELECT * FROM numbered"
 
