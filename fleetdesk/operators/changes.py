@@ -182,6 +182,12 @@ def field_change_log(requests: DataFrame, changes: DataFrame) -> DataFrame:
 def change_log_of(pairs: DataFrame) -> DataFrame:
     """The tracked-field log of already exploded touches (see ``touches``)."""
     states = carry_last(pairs, "request_id", "change_id", {f: value_setter(f) for f in TRACKED_FIELDS})
+    return change_log_from_states(states)
+
+
+def change_log_from_states(states: DataFrame) -> DataFrame:
+    """The tracked-field log from carried states holding ``<field>_before``
+    and ``<field>_after`` for every tracked field."""
     entries = []
     for f in TRACKED_FIELDS:
         old = resolved(f, f"{f}_before")

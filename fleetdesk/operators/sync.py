@@ -34,11 +34,19 @@ class UpdateResult:
     backfill: DataFrame  # (change_id, request_id, ts, report_number, counter)
     triggered: DataFrame  # billed request states, one row per triggering pair
     touched: DataFrame  # every (change, request) pair with base values and backfill
+    audit: DataFrame  # tracked field changes: (request_id, change_id, field, old_value, new_value)
 
 
-def triggered_states(marked: DataFrame) -> DataFrame:
-    """Billing-relevant state of every triggering (change, request) pair."""
-    states = carry_last(marked, "request_id", "change_id", C.effective_setters(BILLING_FIELDS))
+def carried_states(marked: DataFrame) -> DataFrame:
+    """Each touched pair with the billing fields (backfilled numbers included)
+    and the tracked fields before and after its change, in one scan."""
+    fields = list(dict.fromkeys(BILLING_FIELDS + C.TRACKED_FIELDS))
+    return carry_last(marked, "request_id", "change_id", C.effective_setters(fields))
+
+
+def triggered_states(states: DataFrame) -> DataFrame:
+    """Billing-relevant state of every triggering (change, request) pair,
+    from carried states (see ``carried_states``)."""
     trig = C.sync_triggers(states)
     return trig.select(
         "change_id",
@@ -103,10 +111,12 @@ def apply_updates(
     events = stage(C.backfill_events(pairs, next_number, tz), "backfill")
     marked = stage(C.with_backfill(pairs, events), "touched")
     new_requests = C.apply_final(requests, marked, C.effective_setters(PATCHABLE_FIELDS))
-    triggered = stage(triggered_states(marked), "triggered")
+    states = stage(carried_states(marked), "states")
+    triggered = triggered_states(states)
     if product is None and not billing.billable(triggered).isEmpty():
         tax.require_charge_product(product)
     rows = replay_charge_rows(triggered, product, currencies, tz)
     new_charges = billing.charge_upsert(charges, rows, insert_order=("_first_change", "request_id"))
     new_lines = replay_line_currencies(rental_lines, triggered)
-    return UpdateResult(new_requests, new_charges, new_lines, events, triggered, marked)
+    audit = C.change_log_from_states(states)
+    return UpdateResult(new_requests, new_charges, new_lines, events, triggered, marked, audit)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdesk.operators import billing, changes as C, evidence as E, numbering, report as R, sync, tax
+from fleetdesk.operators import billing, evidence as E, numbering, report as R, sync, tax
 from fleetdesk.plans import billing as billing_queries, params
 from fleetdesk.plans import changes as change_queries, reports as report_queries
 from fleetdesk.sources import schemas
@@ -178,7 +178,7 @@ def request_update_job(
     write_table(result.requests, paths["requests"])
     write_table(result.charges, paths["rental_charges"])
     write_table(result.rental_lines, paths["rental_lines"])
-    write_table(C.change_log_of(result.touched), paths["audit_log"])
+    write_table(result.audit, paths["audit_log"])
     return paths
 
 

@@ -79,3 +79,9 @@ def test_line_currencies(case):
     lines.update({k: v for k, v in sim["line_currency"].items() if k in lines})
     got = {r.rental_line_id: r.service_currency_id for r in result.rental_lines.collect()}
     assert got == lines
+
+
+def test_update_audit_equals_field_change_log(case):
+    t, result, _ = case
+    expected = C.field_change_log(t.requests, t.request_changes)
+    assert sorted(map(tuple, result.audit.collect())) == sorted(map(tuple, expected.collect()))
