@@ -19,7 +19,15 @@ from fleetdesk.operators import billing, evidence as E, numbering, report as R,
 from fleetdesk.plans import billing as billing_queries, params
 from fleetdesk.plans import changes as change_queries, reports as report_queries
 from fleetdesk.sources import schemas
-from fleetdesk.sources.tables import Tables, new_run_folder, read_declared, stager, table_path, write_table
+from fleetdesk.sources.tables import (
+    Tables,
+    check_schema,
+    new_run_folder,
+    read_declared,
+    stager,
+    table_path,
+    write_table,
+)
 
 
 def _counter_table(spark: SparkSession, value: int | None) -> DataFrame:
@@ -103,9 +111,10 @@ def request_intake_job(
     """Append a batch of new requests: default the amount, number the
     unnumbered ones, store them, then bill them.
 
-    ``batch`` must already hold the request schema (checked by the reader).
-    Existing rows are unchanged, even unnumbered ones."""
+    ``batch`` must hold every declared request column; it is checked before
+    anything is written. Existing rows are unchanged, even unnumbered ones."""
     spark = existing.sparkSession
+    check_schema(batch.schema, schemas.REQUESTS, "request batch")
     product = tax.fetch_charge_product(products)
     # A request with a rental line needs the product; check before any write.
     billing.ensure_product_for(batch, product)

@@ -396,3 +396,25 @@ def test_deletion_removes_photos_and_detaches_charges(spark):
     assert [r.evidence_id for r in spark.read.parquet(paths["evidence"]).collect()] == [3]
     kept = spark.read.parquet(paths["rental_charges"]).first()
     assert kept.request_id is None and kept.amount == D("3.00")
+
+
+def test_intake_rejects_a_batch_missing_a_column(spark, products, currencies):
+    from fleetdesk.sources.tables import SchemaMismatch
+
+    existing = frame(spark, schemas.REQUESTS, [request(request_id=2)])
+    batch = frame(spark, schemas.REQUESTS, [request(request_id=3)]).drop("charge_amount")
+    charges = frame(spark, schemas.RENTAL_CHARGES, [])
+    lines = frame(spark, schemas.RENTAL_LINES, [])
+    with pytest.raises(SchemaMismatch):
+        jobs.request_intake_job(
+            existing, batch, charges, lines, products, currencies, new_run_folder(spark, "t"), 1, AS_OF, TZ
+        )
+
+
+def test_snapshot_load_rejects_a_file_missing_a_column(spark, tmp_path):
+    from fleetdesk.sources.tables import SchemaMismatch
+
+    path = str(tmp_path / "requests.parquet")
+    frame(spark, schemas.REQUESTS, [request()]).drop("closing_text").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        jobs.request_snapshot_load_job(spark, path, new_run_folder(spark, "t"))
