@@ -56,7 +56,7 @@ def test_damage_model_beats_median(tables):
     train = [float(r.charge_amount) for r in reqs if r.request_id % 5 != 0 and r.charge_amount is not None and r.charge_amount > 0]
     held = [(r.request_id, float(r.charge_amount)) for r in reqs if r.request_id % 5 == 0 and r.charge_amount is not None and r.charge_amount > 0]
     if len(held) < 1000:
-        pytest.skip("quality is judged on at least 1,000 held-out requests")
+        pytest.skip("quality is measured on at least 1,000 held-out requests")
     median = float(np.median(train))
     model_err = np.mean([abs(math.log(est[i]) - math.log(a)) for i, a in held])
     base_err = np.mean([abs(math.log(median) - math.log(a)) for _, a in held])

@@ -1,5 +1,6 @@
 """Worked cases on small hand-built tables: numbering, billing, tax, report
-sections, audit trail, photos and deletion."""
+sections, audit trail, photos and deletion. Every name, amount and image in
+these rows is made up for the tests."""
 
 from __future__ import annotations
 
