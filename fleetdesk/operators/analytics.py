@@ -319,9 +319,10 @@ def oversize_photo_share_by_workshop(requests: DataFrame, evidence: DataFrame) -
 def duplicate_photos(evidence: DataFrame) -> DataFrame:
     """Photos uploaded more than once to one request with identical bytes.
 
-    Photos are grouped by request and by two digests of their bytes (MD5 and
-    SHA-256) plus the length, so the image bytes themselves are never shuffled.
-    """
+    Photos are first grouped by request and by two digests of their bytes
+    (MD5 and SHA-256) plus the length, so no image bytes are shuffled. Only
+    photos in a group of two or more are then regrouped by their exact bytes,
+    which keeps the result exact while shuffling just the candidate copies."""
     photos = evidence.filter(F.col("image").isNotNull() & (F.length("image") > 0)).select(
         "request_id",
         "evidence_id",
@@ -329,9 +330,17 @@ def duplicate_photos(evidence: DataFrame) -> DataFrame:
         F.sha2("image", 256).alias("_sha"),
         F.length("image").alias("_len"),
     )
+    digest = ["request_id", "image_md5", "_sha", "_len"]
+    candidates = photos.groupBy(*digest).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
+    members = photos.join(candidates, digest, "left_semi").select("evidence_id", "image_md5")
+    exact = evidence.select("evidence_id", "request_id", "image").join(members, "evidence_id")
     return (
-        photos.groupBy("request_id", "image_md5", "_sha", "_len")
-        .agg(F.count(F.lit(1)).alias("n_copies"), sorted_ids("evidence_id").alias("evidence_ids"))
+        exact.groupBy("request_id", "image")
+        .agg(
+            F.first("image_md5").alias("image_md5"),
+            F.count(F.lit(1)).alias("n_copies"),
+            sorted_ids("evidence_id").alias("evidence_ids"),
+        )
         .filter(F.col("n_copies") >= 2)
         .select("request_id", "image_md5", "n_copies", "evidence_ids")
     )
@@ -357,10 +366,21 @@ COPY_EXCLUDED = ("request_id", "report_number", "create_ts")
 
 
 def request_copies(requests: DataFrame) -> DataFrame:
-    """Groups of requests with identical content under different ids."""
+    """Groups of requests with identical content under different ids.
+
+    Each request's content (every column but the id, the number and the
+    creation time) is digested where it is read, and requests are grouped by
+    the digest, so the large HTML columns are not shuffled. Only requests whose
+    digest is shared are then grouped by their exact content, which keeps the
+    result exact while shuffling just the candidate copies."""
     content = [c for c in requests.columns if c not in COPY_EXCLUDED]
+    digest = F.sha2(F.to_json(F.struct(*content)), 256)
+    keyed = requests.select("request_id", digest.alias("_digest"))
+    shared = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
+    candidates = keyed.join(shared, "_digest", "left_semi").select("request_id")
+    exact = requests.join(candidates, "request_id", "left_semi")
     return (
-        requests.groupBy(*content)
+        exact.groupBy(*content)
         .agg(
             F.min("request_id").alias("original_id"),
             F.count(F.lit(1)).alias("n_requests"),
