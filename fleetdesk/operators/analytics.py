@@ -309,9 +309,14 @@ def oversize_photo_share_by_workshop(requests: DataFrame, evidence: DataFrame) -
     prof = E.image_profile_columns(F.col("image"))
     sized = evidence.select("request_id", prof["width"].alias("w"), prof["height"].alias("h"), prof["oversize"].alias("o"))
     sized = sized.filter(F.col("w").isNotNull() & F.col("h").isNotNull())
+    # Photos are counted per request before the join, so a request holding a
+    # large share of all photos joins as a single row.
+    per_request = sized.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_sized"), F.count(F.when(F.col("o"), 1)).alias("_oversize")
+    )
     shops = requests.filter(F.col("workshop_id").isNotNull()).select("request_id", "workshop_id")
-    per = sized.join(shops, "request_id").groupBy("workshop_id").agg(
-        F.count(F.lit(1)).alias("n_sized"), F.count(F.when(F.col("o"), 1)).alias("n_oversize")
+    per = per_request.join(shops, "request_id").groupBy("workshop_id").agg(
+        F.sum("_sized").cast("long").alias("n_sized"), F.sum("_oversize").cast("long").alias("n_oversize")
     )
     return per.withColumn("share", F.col("n_oversize") / F.col("n_sized"))
 

@@ -20,6 +20,8 @@ CHARGE_PRODUCT_NAME = "Cargo por Daños y Desgaste"
 CHARGE_PRODUCT_TYPE = "service"
 # Company assumed by the declared-flag tax computation when a request has none.
 DEFAULT_COMPANY = 1
+# Largest tax catalog inlined as a literal map; a larger one is joined.
+CATALOG_LITERAL_LIMIT = 10000
 
 
 class MissingChargeProduct(RuntimeError):
@@ -169,17 +171,20 @@ def mapped_tax_ids(taxes: Column, rules: Column) -> Column:
     return F.array_distinct(F.when(has_rules, F.flatten(F.transform(tax_ids, replace))).otherwise(tax_ids))
 
 
-def fiscal_tax_map(requests: DataFrame, partners: DataFrame, product: Row | None) -> DataFrame:
-    """(request_id, tax_id): the charge product's taxes for the request's
-    company (default company when unset) after its partner's fiscal position."""
+def _mapped_taxes(requests: DataFrame, partners: DataFrame, product: Row | None) -> DataFrame:
+    """(request_id, _tax_ids): each request's tax ids after its fiscal position."""
     company = F.coalesce(F.col("company_id"), F.lit(DEFAULT_COMPANY))
     rules = partners.select(F.col("partner_id").alias("_partner"), F.col("fiscal_tax_map").alias("_rules"))
     df = requests.select("request_id", "partner_id", company.alias("_company"))
     df = df.join(rules, F.col("partner_id") == F.col("_partner"), "left")
     taxes = taxes_for_company(taxes_literal(product), F.col("_company"))
-    return df.select(
-        "request_id", F.explode(mapped_tax_ids(F.coalesce(taxes, F.array()), F.col("_rules"))).alias("tax_id")
-    )
+    return df.select("request_id", mapped_tax_ids(F.coalesce(taxes, F.array()), F.col("_rules")).alias("_tax_ids"))
+
+
+def fiscal_tax_map(requests: DataFrame, partners: DataFrame, product: Row | None) -> DataFrame:
+    """(request_id, tax_id): the charge product's taxes for the request's
+    company (default company when unset) after its partner's fiscal position."""
+    return _mapped_taxes(requests, partners, product).select("request_id", F.explode("_tax_ids").alias("tax_id"))
 
 
 def net_amount_declared(
@@ -191,16 +196,39 @@ def net_amount_declared(
 ) -> DataFrame:
     """(request_id, gross, net) honouring each tax's own included flag, the
     partner's fiscal position, and the company and currency fallbacks."""
-    mapped = fiscal_tax_map(requests, partners, product)
-    rated = mapped.join(_tax_catalog(products), "tax_id")
-    sums = rated.groupBy("request_id").agg(
-        F.sum(F.when(F.col("price_included"), F.col("rate_pct")).otherwise(F.lit(0))).alias("_inc")
-    )
-    df = requests.select(
+    catalog = _tax_catalog(products)
+    rows = catalog.limit(CATALOG_LITERAL_LIMIT + 1).collect()
+    base = requests.select(
         "request_id",
         F.coalesce(F.col("charge_amount"), F.lit(0).cast("decimal(18,2)")).alias("gross"),
         F.coalesce(F.col("currency_id"), F.col("company_currency_id")).alias("_currency"),
-    ).join(sums, "request_id", "left")
+    )
+    if len(rows) <= CATALOG_LITERAL_LIMIT:
+        # A small catalog enters the plan as a literal map: the included
+        # rates are summed per row, with no shuffle of the requests.
+        df = base.join(_mapped_taxes(requests, partners, product), "request_id")
+        known = F.create_map(
+            *[x for r in rows for x in (F.lit(r.tax_id).cast("long"), F.lit(r.rate_pct).cast("decimal(7,4)"))]
+        ) if rows else F.create_map().cast("map<bigint,decimal(7,4)>")
+        included = F.create_map(
+            *[x for r in rows for x in (F.lit(r.tax_id).cast("long"), F.lit(bool(r.price_included)))]
+        ) if rows else F.create_map().cast("map<bigint,boolean>")
+        rated = F.filter("_tax_ids", lambda i: F.map_contains_key(known, i))
+        inc = F.aggregate(
+            rated,
+            F.lit(0).cast("decimal(12,4)"),
+            lambda acc, i: (acc + F.when(F.element_at(included, i), F.element_at(known, i)).otherwise(F.lit(0))).cast(
+                "decimal(12,4)"
+            ),
+        )
+        df = df.withColumn("_inc", F.when(F.size(rated) > 0, inc)).drop("_tax_ids")
+    else:
+        mapped = fiscal_tax_map(requests, partners, product)
+        rated = mapped.join(catalog, "tax_id")
+        sums = rated.groupBy("request_id").agg(
+            F.sum(F.when(F.col("price_included"), F.col("rate_pct")).otherwise(F.lit(0))).alias("_inc")
+        )
+        df = base.join(sums, "request_id", "left")
     df = with_currency_places(df, currencies, F.col("_currency"))
     return df.select(
         "request_id",

@@ -419,3 +419,20 @@ def test_snapshot_load_rejects_a_file_missing_a_column(spark, tmp_path):
     frame(spark, schemas.REQUESTS, [request()]).drop("closing_text").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         jobs.request_snapshot_load_job(spark, path, new_run_folder(spark, "t"))
+
+
+def test_declared_net_same_with_joined_catalog(spark, products, currencies, monkeypatch):
+    partners = frame(spark, schemas.PARTNERS, [{"partner_id": 1, "name": "P", "fiscal_tax_map": [{"src_tax_id": 3, "dst_tax_id": 1}]}])
+    reqs = frame(
+        spark,
+        schemas.REQUESTS,
+        [
+            request(request_id=i, charge_amount=D("118.00"), company_id=c, currency_id=1, partner_id=p)
+            for i, (c, p) in enumerate([(1, None), (2, 1), (2, None), (3, None), (None, None), (9, 1)], start=1)
+        ],
+    )
+    product = tax.fetch_charge_product(products)
+    literal = sorted(map(tuple, tax.net_amount_declared(reqs, partners, products, product, currencies).collect()))
+    monkeypatch.setattr(tax, "CATALOG_LITERAL_LIMIT", 0)
+    joined = sorted(map(tuple, tax.net_amount_declared(reqs, partners, products, product, currencies).collect()))
+    assert literal == joined
