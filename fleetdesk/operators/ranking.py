@@ -6,8 +6,11 @@ partitioned on the order key (the range bounds come from a sample of the whole
 key, so a hot value of the leading column is split by the following ones),
 sorted inside each partition and given their ordinal there. The count of each
 partition, one row per partition, is summed into offsets and broadcast back.
-The ranged rows are checkpointed to the shared folder first, so both passes
-see the same partitions even if an executor is lost and work is recomputed.
+
+The input is checkpointed to the shared folder first. Its partitions are then
+fixed files, so the range sample, the partition counts and the ordinals are
+the same however often they are recomputed (after a lost executor, or once
+for the counts and once for the rows), and the upstream plan runs only once.
 """
 
 from __future__ import annotations
@@ -42,11 +45,11 @@ def consecutive_numbers(
     ensure_checkpoint_dir(spark)
     n = _range_partitions(df, partitions)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    fixed = df.checkpoint(eager=True)
     ranged = (
-        df.repartitionByRange(n, *order)
+        fixed.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_ordinal", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_ordinal"), 33)
     # One row per range partition, so the broadcast side is bounded by n.
