@@ -7,10 +7,11 @@ key, so a hot value of the leading column is split by the following ones),
 sorted inside each partition and given their ordinal there. The count of each
 partition, one row per partition, is summed into offsets and broadcast back.
 
-The input is checkpointed to the shared folder first. Its partitions are then
-fixed files, so the range sample, the partition counts and the ordinals are
-the same however often they are recomputed (after a lost executor, or once
-for the counts and once for the rows), and the upstream plan runs only once.
+The ranged, numbered rows are checkpointed to the shared folder before they
+are used. The range sample is seeded by the RDD it runs on, so a second
+evaluation of the plan could pick other bounds; reading the checkpoint, the
+partition counts and the ordinals always agree, also when work is recomputed
+after a lost executor.
 """
 
 from __future__ import annotations
@@ -45,11 +46,11 @@ def consecutive_numbers(
     ensure_checkpoint_dir(spark)
     n = _range_partitions(df, partitions)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    fixed = df.checkpoint(eager=True)
     ranged = (
-        fixed.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_ordinal", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_ordinal"), 33)
     # One row per range partition, so the broadcast side is bounded by n.
