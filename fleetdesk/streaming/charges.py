@@ -2,12 +2,18 @@
 
 Each micro-batch applies its changes exactly as the batch update job does:
 patch, backfill numbers, re-bill triggered requests, upsert their charges and
-set line currencies. The state (requests, charges, rental lines, the next
-report number and the last change applied) is written as a complete set of
-tables into a folder of its own for the batch, and a commit marker is written
-last. A batch starts from the last committed state, so a retried batch after
-a failure recomputes the same numbers and ids; a batch already committed is
-skipped. Each attempt writes into a fresh folder, so nothing is overwritten.
+set line currencies.
+
+State is the starting tables plus overrides: the current row of every
+request, charge and rental line that some change has touched so far, and the
+next report number and last change applied. A batch writes its new overrides
+(the previous ones with this batch's changed rows laid over them) into a
+folder of its own, and a commit marker last. The current table is the
+starting table with the overrides laid over it, so a batch writes only rows
+that changes ever touched, never the whole tables. A batch starts from the
+last committed state, so a retried batch after a failure recomputes the same
+numbers and ids; a batch already committed is skipped. Each attempt writes
+into a fresh folder, so nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -22,7 +28,14 @@ from fleetdesk.operators import sync
 from fleetdesk.sources.tables import list_folder, path_exists, stager, touch, write_table
 
 COMMITTED = "_COMMITTED"
-STATE_TABLES = ("requests", "rental_charges", "rental_lines", "progress")
+# State tables and their keys.
+KEYS = {"requests": "request_id", "rental_charges": "charge_id", "rental_lines": "rental_line_id"}
+
+
+def overlay(base: DataFrame, overrides: DataFrame, key: str) -> DataFrame:
+    """``base`` with each row replaced by its override, and overrides of new
+    keys added."""
+    return base.join(overrides.select(key), key, "left_anti").unionByName(overrides.select(*base.columns))
 
 
 class BatchStateStore:
@@ -79,17 +92,19 @@ def charge_sync_stream(
     spark = changes.sparkSession
     store = BatchStateStore(spark, state_root)
 
-    def load(folder: str | None) -> tuple[dict[str, DataFrame], int | None, int]:
+    def load(folder: str | None) -> tuple[dict[str, DataFrame], dict[str, DataFrame], int | None, int]:
         if folder is None:
-            return dict(initial), next_number, -1
-        tables = {name: spark.read.parquet(f"{folder}/{name}") for name in STATE_TABLES[:3]}
+            empty = {name: initial[name].limit(0) for name in KEYS}
+            return dict(initial), empty, next_number, -1
+        overrides = {name: spark.read.parquet(f"{folder}/{name}") for name in KEYS}
+        current = {name: overlay(initial[name], overrides[name], key) for name, key in KEYS.items()}
         progress = spark.read.parquet(f"{folder}/progress").first()
-        return tables, progress.next_number, progress.last_change
+        return current, overrides, progress.next_number, progress.last_change
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if store.committed_attempt(batch_id):
             return
-        tables, counter, last_change = load(store.latest(before=batch_id))
+        tables, overrides, counter, last_change = load(store.latest(before=batch_id))
         attempt = store.new_attempt(batch_id)
         stage = stager(f"{attempt}/staged")
         fresh = stage(batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(last_change)), "changes")
@@ -103,9 +118,8 @@ def charge_sync_stream(
             [(None if counter is None else counter + issued, max(last_change, seen if seen is not None else -1))],
             "next_number bigint, last_change bigint",
         )
-        write_table(result.requests, f"{attempt}/requests")
-        write_table(result.charges, f"{attempt}/rental_charges")
-        write_table(result.rental_lines, f"{attempt}/rental_lines")
+        for name, delta in changed_rows(tables, result).items():
+            write_table(overlay(overrides[name], delta, KEYS[name]), f"{attempt}/{name}")
         write_table(progress, f"{attempt}/progress", partitions=1)
         store.commit(attempt)
 
@@ -114,7 +128,30 @@ def charge_sync_stream(
     return writer.queryName("charge_sync").start()
 
 
+def changed_rows(before: dict[str, DataFrame], result: sync.UpdateResult) -> dict[str, DataFrame]:
+    """Rows of each state table that this batch changed: touched requests,
+    re-billed or inserted charges, and lines whose currency was set."""
+    touched = result.touched.select("request_id").distinct()
+    requests = result.requests.join(touched, "request_id", "left_semi")
+    old = before["rental_charges"]
+    old = old.select(*[F.col(c).alias(f"_old_{c}") for c in old.columns])
+    same = _all([F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in result.charges.columns])
+    charges = result.charges.join(old, same, "left_anti")
+    billed_lines = result.triggered.select("rental_line_id").distinct()
+    lines = result.rental_lines.join(billed_lines, "rental_line_id", "left_semi")
+    return {"requests": requests, "rental_charges": charges, "rental_lines": lines}
+
+
+def _all(conditions):
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
+
+
 def current_table(spark: SparkSession, state_root: str, name: str, initial: DataFrame) -> DataFrame:
     """A state table as of the last committed batch (``initial`` before any)."""
     latest = BatchStateStore(spark, state_root).latest()
-    return initial if latest is None else spark.read.parquet(f"{latest}/{name}")
+    if latest is None:
+        return initial
+    return overlay(initial, spark.read.parquet(f"{latest}/{name}"), KEYS[name])
