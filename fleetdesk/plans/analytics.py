@@ -17,7 +17,7 @@ from fleetdesk.sources.tables import Tables
 
 def _netted_billable(t: Tables) -> DataFrame:
     product = tax.fetch_charge_product(t.products)
-    return tax.with_net(billing.billable(t.requests), product, t.currencies)
+    return tax.with_net(t.distinct_where("requests", F.col("rental_line_id").isNotNull()), product, t.currencies)
 
 
 def unnumbered_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ WHERE c.rental_line_id IS NOT NULL GROUP BY c.rental_line_id
 def workshop_workload_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each workshop's requests and damage amounts per month."""
     t = Tables(spark, folder)
-    return A.workshop_workload_monthly(t.requests, t.partners)
+    return A.workshop_workload_monthly(t.distinct_where("requests", F.col("workshop_id").isNotNull()), t.partners)
 
 
 WORKSHOP_WORKLOAD_MONTHLY_SQL = f"""
@@ -153,7 +153,8 @@ WHERE r.workshop_id IS NOT NULL GROUP BY 1, 2
 def supervisor_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Each supervisor's requests, unnumbered reports, photo coverage and amounts."""
     t = Tables(spark, folder)
-    return A.supervisor_workload(t.requests, t.evidence, t.employees)
+    supervised = t.distinct_where("requests", F.col("supervisor_id").isNotNull())
+    return A.supervisor_workload(supervised, t.evidence, t.employees)
 
 
 SUPERVISOR_WORKLOAD_SQL = f"""
@@ -199,7 +200,7 @@ FROM k LEFT JOIN partners p ON p.partner_id = k.workshop_id WHERE rank <= 10
 def vehicle_repair_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's maintenance history."""
     t = Tables(spark, folder)
-    return A.vehicle_repair_history(t.requests, t.vehicles)
+    return A.vehicle_repair_history(t.distinct_where("requests", F.col("vehicle_id").isNotNull()), t.vehicles)
 
 
 _FLAG_SUM = " + ".join(
@@ -221,7 +222,8 @@ WHERE r.vehicle_id IS NOT NULL GROUP BY r.vehicle_id
 
 def repeat_repairs_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles back in maintenance within 30 days of their previous request."""
-    return A.repeat_repairs(Tables(spark, folder).requests)
+    t = Tables(spark, folder)
+    return A.repeat_repairs(t.distinct_where("requests", F.col("vehicle_id").isNotNull()))
 
 
 REPEAT_REPAIRS_30D_SQL = f"""
@@ -361,9 +363,13 @@ FROM ends
 
 def approx_distinct_vehicles_by_workshop(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct vehicles serviced per workshop."""
-    return A.approx_distinct_vehicles_by_workshop(Tables(spark, folder).requests)
+    t = Tables(spark, folder)
+    both = F.col("workshop_id").isNotNull() & F.col("vehicle_id").isNotNull()
+    return A.approx_distinct_vehicles_by_workshop(t.distinct_where("requests", both))
 
 
 def charge_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles, median and 99th percentile of amounts per currency."""
-    return A.charge_amount_quantiles(Tables(spark, folder).requests)
+    t = Tables(spark, folder)
+    priced = F.col("charge_amount").isNotNull() & F.col("currency_id").isNotNull()
+    return A.charge_amount_quantiles(t.distinct_where("requests", priced))

@@ -210,7 +210,8 @@ def charge_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Expected net charge of each billable request against what its line carries."""
     t = Tables(spark, folder)
     product = tax.fetch_charge_product(t.products)
-    expected = tax.with_net(billing.billable(t.requests), product, t.currencies).select(
+    billable = t.distinct_where("requests", F.col("rental_line_id").isNotNull())
+    expected = tax.with_net(billable, product, t.currencies).select(
         "request_id", "rental_line_id", F.col("net").alias("expected")
     )
     first = (
