@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetdesk.functions import expressions as X
-from fleetdesk.operators import evidence as E
 from fleetdesk.operators.ranking import consecutive_numbers
 from fleetdesk.operators.report import SYSTEMS
 from fleetdesk.sources.tables import ensure_checkpoint_dir
@@ -288,14 +287,14 @@ def systems_failure_by_model(requests: DataFrame, vehicles: DataFrame) -> DataFr
 # ------------------------------------------------------------- evidence
 
 
-def evidence_coverage(requests: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Per request: photos, with image, recognised, oversize and untitled."""
-    prof = E.image_profile_columns(F.col("image"))
-    per = evidence.groupBy("request_id").agg(
+def evidence_coverage(requests: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per request: photos, with image, recognised, oversize and untitled.
+    ``facts`` are the per-photo facts of :func:`evidence.photo_facts`."""
+    per = facts.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_evidence"),
-        F.count(F.when(F.col("image").isNotNull() & (F.length("image") > 0), 1)).alias("n_with_image"),
-        F.count(F.when(prof["mime"].isNotNull(), 1)).alias("n_recognised"),
-        F.count(F.when(prof["oversize"], 1)).alias("n_oversize"),
+        F.count(F.when(F.col("has_image"), 1)).alias("n_with_image"),
+        F.count(F.when(F.col("mime").isNotNull(), 1)).alias("n_recognised"),
+        F.count(F.when(F.col("oversize"), 1)).alias("n_oversize"),
         F.count(F.when(F.col("name").isNull() | (F.col("name") == ""), 1)).alias("n_untitled"),
     )
     counts = ["n_evidence", "n_with_image", "n_recognised", "n_oversize", "n_untitled"]
@@ -304,15 +303,13 @@ def evidence_coverage(requests: DataFrame, evidence: DataFrame) -> DataFrame:
     )
 
 
-def oversize_photo_share_by_workshop(requests: DataFrame, evidence: DataFrame) -> DataFrame:
+def oversize_photo_share_by_workshop(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Per workshop: photos of known size and the share beyond the bound."""
-    prof = E.image_profile_columns(F.col("image"))
-    sized = evidence.select("request_id", prof["width"].alias("w"), prof["height"].alias("h"), prof["oversize"].alias("o"))
-    sized = sized.filter(F.col("w").isNotNull() & F.col("h").isNotNull())
+    sized = facts.filter(F.col("width").isNotNull() & F.col("height").isNotNull())
     # Photos are counted per request before the join, so a request holding a
     # large share of all photos joins as a single row.
     per_request = sized.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_sized"), F.count(F.when(F.col("o"), 1)).alias("_oversize")
+        F.count(F.lit(1)).alias("_sized"), F.count(F.when(F.col("oversize"), 1)).alias("_oversize")
     )
     shops = requests.filter(F.col("workshop_id").isNotNull()).select("request_id", "workshop_id")
     per = per_request.join(shops, "request_id").groupBy("workshop_id").agg(
@@ -321,24 +318,21 @@ def oversize_photo_share_by_workshop(requests: DataFrame, evidence: DataFrame) -
     return per.withColumn("share", F.col("n_oversize") / F.col("n_sized"))
 
 
-def duplicate_photos(evidence: DataFrame) -> DataFrame:
+def duplicate_photos(facts: DataFrame, evidence: DataFrame) -> DataFrame:
     """Photos uploaded more than once to one request with identical bytes.
 
     Photos are first grouped by request and by two digests of their bytes
-    (MD5 and SHA-256) plus the length, so no image bytes are shuffled. Only
-    photos in a group of two or more are then regrouped by their exact bytes,
-    which keeps the result exact while shuffling just the candidate copies."""
-    photos = evidence.filter(F.col("image").isNotNull() & (F.length("image") > 0)).select(
-        "request_id",
-        "evidence_id",
-        F.md5("image").alias("image_md5"),
-        F.sha2("image", 256).alias("_sha"),
-        F.length("image").alias("_len"),
-    )
-    digest = ["request_id", "image_md5", "_sha", "_len"]
+    (MD5 and SHA-256) plus the length, from the per-photo ``facts``, so no
+    image bytes are shuffled. Only photos in a group of two or more are then
+    regrouped by their exact bytes (from ``evidence``), which keeps the result
+    exact while shuffling just the candidate copies."""
+    digest = ["request_id", "image_md5", "image_sha256", "image_bytes"]
+    photos = facts.filter(F.col("has_image"))
     candidates = photos.groupBy(*digest).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
     members = photos.join(candidates, digest, "left_semi").select("evidence_id", "image_md5")
-    exact = evidence.select("evidence_id", "request_id", "image").join(members, "evidence_id")
+    exact = evidence.select("evidence_id", "request_id", "image").join(members, "evidence_id").dropDuplicates(
+        ["evidence_id"]
+    )
     return (
         exact.groupBy("request_id", "image")
         .agg(
@@ -351,11 +345,11 @@ def duplicate_photos(evidence: DataFrame) -> DataFrame:
     )
 
 
-def top_photo_requests(evidence: DataFrame, k: int = 20) -> DataFrame:
+def top_photo_requests(facts: DataFrame, k: int = 20) -> DataFrame:
     """The k request ids with the most photos (orphans included), with bytes."""
-    per = evidence.groupBy("request_id").agg(
+    per = facts.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_evidence"),
-        F.sum(F.coalesce(F.length("image"), F.lit(0))).cast("long").alias("total_bytes"),
+        F.sum("image_bytes").cast("long").alias("total_bytes"),
     )
     order = [F.col("n_evidence").desc(), F.col("request_id").asc()]
     top = per.orderBy(*order).limit(k)

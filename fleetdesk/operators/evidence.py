@@ -144,3 +144,26 @@ def image_profile(evidence: DataFrame, bound: int = IMAGE_BOUND, with_uri: bool
     return evidence.filter(F.col("image").isNotNull()).select(
         "evidence_id", *[c.alias(name) for name, c in cols.items()]
     )
+
+
+def photo_facts(evidence: DataFrame) -> DataFrame:
+    """Small per-photo facts computed where the photo is read, one row per
+    evidence id: request_id, name, whether an image is present, its length,
+    format, size, oversize flag and digests. ``evidence`` may repeat
+    identical rows; they are removed after the bytes are reduced to these
+    facts, so the image bytes themselves are never shuffled."""
+    prof = image_profile_columns(F.col("image"))
+    has_image = F.col("image").isNotNull() & (F.length("image") > 0)
+    return evidence.select(
+        "evidence_id",
+        "request_id",
+        "name",
+        has_image.alias("has_image"),
+        F.coalesce(F.length("image"), F.lit(0)).cast("long").alias("image_bytes"),
+        prof["mime"].alias("mime"),
+        prof["width"].alias("width"),
+        prof["height"].alias("height"),
+        prof["oversize"].alias("oversize"),
+        F.when(has_image, F.md5("image")).alias("image_md5"),
+        F.when(has_image, F.sha2("image", 256)).alias("image_sha256"),
+    ).dropDuplicates(["evidence_id"])

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdesk.operators import analytics as A, billing, numbering, tax
+from fleetdesk.operators import analytics as A, billing, evidence as E, numbering, tax
 from fleetdesk.plans import params
 from fleetdesk.plans.reports import _PROFILE
 from fleetdesk.plans.sqlparts import DISTINCT_EVIDENCE, DISTINCT_REQUESTS, NET_CHARGE, strip_sql
@@ -259,7 +259,7 @@ FROM {DISTINCT_REQUESTS} r JOIN vehicles v USING (vehicle_id) GROUP BY v.model_i
 def evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How complete and usable each request's photo evidence is."""
     t = Tables(spark, folder)
-    return A.evidence_coverage(t.requests, t.evidence)
+    return A.evidence_coverage(t.requests, E.photo_facts(t.raw("evidence")))
 
 
 EVIDENCE_COVERAGE_SQL = f"""
@@ -276,7 +276,7 @@ FROM (SELECT DISTINCT request_id FROM requests) r LEFT JOIN e USING (request_id)
 def oversize_photo_share_by_workshop(spark: SparkSession, folder: str) -> DataFrame:
     """Share of photos beyond the 1920-pixel bound, per workshop."""
     t = Tables(spark, folder)
-    return A.oversize_photo_share_by_workshop(t.requests, t.evidence)
+    return A.oversize_photo_share_by_workshop(t.requests, E.photo_facts(t.raw("evidence")))
 
 
 OVERSIZE_PHOTO_SHARE_BY_WORKSHOP_SQL = f"""
@@ -290,7 +290,8 @@ GROUP BY r.workshop_id
 
 def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos uploaded more than once to the same request with identical bytes."""
-    return A.duplicate_photos(Tables(spark, folder).evidence)
+    t = Tables(spark, folder)
+    return A.duplicate_photos(E.photo_facts(t.raw("evidence")), t.raw("evidence"))
 
 
 DUPLICATE_PHOTOS_SQL = f"""
@@ -302,7 +303,7 @@ GROUP BY request_id, image HAVING count(*) >= 2
 
 def top_photo_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty requests with the most photo evidence."""
-    return A.top_photo_requests(Tables(spark, folder).evidence)
+    return A.top_photo_requests(E.photo_facts(Tables(spark, folder).raw("evidence")))
 
 
 TOP_PHOTO_REQUESTS_SQL = f"""
