@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdesk.operators import analytics as A, billing, evidence as E, numbering, tax
+from fleetdesk.operators import analytics as A, evidence as E, numbering, tax
 from fleetdesk.plans import params
 from fleetdesk.plans.reports import _PROFILE
 from fleetdesk.plans.sqlparts import DISTINCT_EVIDENCE, DISTINCT_REQUESTS, NET_CHARGE, strip_sql
