@@ -11,9 +11,11 @@ store, so a restart resumes exactly where the log stopped.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetdesk.functions import expressions as X
 from fleetdesk.operators.changes import TRACKED_FIELDS, names
 
+# The per-request function runs in Python workers, which need not have this
+# package installed: ship this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
