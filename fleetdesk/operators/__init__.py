@@ -1,0 +1 @@
+"""DataFrame operators: tax, billing, numbering, changes, evidence, reports and analytics."""
