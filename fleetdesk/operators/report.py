@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetdesk.functions import expressions as X
 from fleetdesk.operators import desk, evidence as E
+from fleetdesk.operators.ranking import positions_in_group
 
 REPORT_TITLE = "INFORME TÉCNICO "
 FILE_PREFIX = "Informe Tecnico - "
@@ -226,38 +227,40 @@ def _photo_cell(uri: Column, title: Column, description: Column) -> Column:
 
 def evidence_html(evidence: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, n_evidence, evidence_html): section 6's photo grid, two per
-    row, images embedded as data URIs. Grid positions are computed on ids;
-    the image bytes join in last, one photo at a time."""
-    grid = E.evidence_grid(evidence, requests)
+    row, images embedded as data URIs.
+
+    Report positions are computed on ids alone; each photo's bytes then join
+    once, by id, to become a cell; a request's cells are gathered once and
+    laid out two per row in report order."""
+    own = evidence.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    ordered = positions_in_group(
+        own.select("request_id", "evidence_id", "name", E.order_sequence().alias("_seq")),
+        ["request_id"],
+        ["_seq", "evidence_id"],
+        "_pos",
+    )
     photos = evidence.select(
-        "evidence_id",
-        "description",
-        E.image_profile_columns(F.col("image"))["data_uri"].alias("uri"),
+        "evidence_id", "description", E.image_profile_columns(F.col("image"))["data_uri"].alias("uri")
     )
-    left = photos.select(*[F.col(c).alias(f"l_{c}") for c in photos.columns])
-    right = photos.select(*[F.col(c).alias(f"r_{c}") for c in photos.columns])
-    cells = grid.join(left, F.col("left_evidence_id") == F.col("l_evidence_id"), "left").join(
-        right, F.col("right_evidence_id") == F.col("r_evidence_id"), "left"
+    cells = ordered.join(photos, "evidence_id").select(
+        "request_id",
+        "_pos",
+        _photo_cell(F.col("uri"), X.text_or_empty("name"), F.col("description")).alias("_cell"),
     )
-    row_html = F.concat(
-        F.lit("<tr>"),
-        _photo_cell(F.col("l_uri"), F.col("left_title"), F.col("l_description")),
-        F.when(
-            F.col("right_evidence_id").isNotNull(),
-            _photo_cell(F.col("r_uri"), F.col("right_title"), F.col("r_description")),
-        ).otherwise(F.lit("<td></td>")),
-        F.lit("</tr>"),
+    per = cells.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_evidence"),
+        F.array_sort(F.collect_list(F.struct("_pos", "_cell"))).alias("_cells"),
     )
-    rows = cells.select("request_id", "grid_row", "left_evidence_id", "right_evidence_id", row_html.alias("_html"))
-    return rows.groupBy("request_id").agg(
-        (F.count("left_evidence_id") + F.count("right_evidence_id")).alias("n_evidence"),
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("grid_row", "_html"))), lambda r: r["_html"]
-            ),
-            "",
-        ).alias("evidence_html"),
+    rows = F.transform(
+        F.sequence(F.lit(0), ((F.col("n_evidence") + 1) / 2).cast("int") - 1),
+        lambda i: F.concat(
+            F.lit("<tr>"),
+            F.get(F.col("_cells"), i * 2)["_cell"],
+            F.coalesce(F.get(F.col("_cells"), i * 2 + 1)["_cell"], F.lit("<td></td>")),
+            F.lit("</tr>"),
+        ),
     )
+    return per.select("request_id", "n_evidence", F.array_join(rows, "").alias("evidence_html"))
 
 
 def report_documents(
