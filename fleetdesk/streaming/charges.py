@@ -13,7 +13,10 @@ starting table with the overrides laid over it, so a batch writes only rows
 that changes ever touched, never the whole tables. A batch starts from the
 last committed state, so a retried batch after a failure recomputes the same
 numbers and ids; a batch already committed is skipped. Each attempt writes
-into a fresh folder, so nothing is overwritten.
+into a fresh folder, so nothing is overwritten. Every ``fold_every`` batches
+the overrides are folded into a new base (the full current tables, written
+once in that batch's folder) and start again empty, so they never grow
+without bound.
 """
 
 from __future__ import annotations
@@ -76,6 +79,9 @@ class BatchStateStore:
         touch(self.spark, f"{attempt}/{COMMITTED}")
 
 
+FOLD_EVERY = 50
+
+
 def charge_sync_stream(
     changes: DataFrame,
     initial: dict[str, DataFrame],
@@ -86,40 +92,47 @@ def charge_sync_stream(
     next_number: int | None,
     tz: str,
     available_now: bool = True,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Start the charge sync. ``initial`` holds the starting ``requests``,
     ``rental_charges`` and ``rental_lines`` tables, used until a batch commits."""
     spark = changes.sparkSession
     store = BatchStateStore(spark, state_root)
 
-    def load(folder: str | None) -> tuple[dict[str, DataFrame], dict[str, DataFrame], int | None, int]:
-        if folder is None:
-            empty = {name: initial[name].limit(0) for name in KEYS}
-            return dict(initial), empty, next_number, -1
-        overrides = {name: spark.read.parquet(f"{folder}/{name}") for name in KEYS}
-        current = {name: overlay(initial[name], overrides[name], key) for name, key in KEYS.items()}
-        progress = spark.read.parquet(f"{folder}/progress").first()
-        return current, overrides, progress.next_number, progress.last_change
-
     def process(batch: DataFrame, batch_id: int) -> None:
         if store.committed_attempt(batch_id):
             return
-        tables, overrides, counter, last_change = load(store.latest(before=batch_id))
+        state = load_state(spark, store.latest(before=batch_id), initial, next_number)
         attempt = store.new_attempt(batch_id)
         stage = stager(f"{attempt}/staged")
-        fresh = stage(batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(last_change)), "changes")
+        fresh = stage(
+            batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(state.last_change)), "changes"
+        )
         result = sync.apply_updates(
-            tables["requests"], fresh, tables["rental_charges"], tables["rental_lines"],
-            product, currencies, counter, tz, stage=stage,
+            state.tables["requests"], fresh, state.tables["rental_charges"], state.tables["rental_lines"],
+            product, currencies, state.next_number, tz, stage=stage,
         )
         issued = result.backfill.count()
         seen = fresh.agg(F.max("change_id").alias("m")).first().m
+        fold = (batch_id + 1) % fold_every == 0
+        base_path = f"{attempt}/base" if fold else state.base_path
+        if fold:
+            new_tables = {"requests": result.requests, "rental_charges": result.charges,
+                          "rental_lines": result.rental_lines}
+            for name, table in new_tables.items():
+                write_table(table, f"{base_path}/{name}")
+                write_table(table.limit(0), f"{attempt}/{name}")
+        else:
+            for name, delta in changed_rows(state.tables, result).items():
+                write_table(overlay(state.overrides[name], delta, KEYS[name]), f"{attempt}/{name}")
         progress = spark.createDataFrame(
-            [(None if counter is None else counter + issued, max(last_change, seen if seen is not None else -1))],
-            "next_number bigint, last_change bigint",
+            [(
+                None if state.next_number is None else state.next_number + issued,
+                max(state.last_change, seen if seen is not None else -1),
+                base_path,
+            )],
+            "next_number bigint, last_change bigint, base_path string",
         )
-        for name, delta in changed_rows(tables, result).items():
-            write_table(overlay(overrides[name], delta, KEYS[name]), f"{attempt}/{name}")
         write_table(progress, f"{attempt}/progress", partitions=1)
         store.commit(attempt)
 
@@ -128,6 +141,34 @@ def charge_sync_stream(
     return writer.queryName("charge_sync").start()
 
 
+class SyncState:
+    """The state a batch starts from."""
+
+    def __init__(self, tables, overrides, next_number, last_change, base_path):
+        self.tables = tables
+        self.overrides = overrides
+        self.next_number = next_number
+        self.last_change = last_change
+        self.base_path = base_path
+
+
+def load_state(
+    spark: SparkSession, folder: str | None, initial: dict[str, DataFrame], next_number: int | None
+) -> SyncState:
+    """The current tables of a committed state folder (``initial`` before any)."""
+    if folder is None:
+        empty = {name: initial[name].limit(0) for name in KEYS}
+        return SyncState(dict(initial), empty, next_number, -1, None)
+    progress = spark.read.parquet(f"{folder}/progress").first()
+    if progress.base_path:
+        base = {name: spark.read.parquet(f"{progress.base_path}/{name}") for name in KEYS}
+    else:
+        base = initial
+    overrides = {name: spark.read.parquet(f"{folder}/{name}") for name in KEYS}
+    current = {name: overlay(base[name], overrides[name], key) for name, key in KEYS.items()}
+    return SyncState(current, overrides, progress.next_number, progress.last_change, progress.base_path)
+
+
 def changed_rows(before: dict[str, DataFrame], result: sync.UpdateResult) -> dict[str, DataFrame]:
     """Rows of each state table that this batch changed: touched requests,
     re-billed or inserted charges, and lines whose currency was set."""
@@ -154,4 +195,6 @@ def current_table(spark: SparkSession, state_root: str, name: str, initial: Data
     latest = BatchStateStore(spark, state_root).latest()
     if latest is None:
         return initial
-    return overlay(initial, spark.read.parquet(f"{latest}/{name}"), KEYS[name])
+    base_path = spark.read.parquet(f"{latest}/progress").first().base_path
+    base = spark.read.parquet(f"{base_path}/{name}") if base_path else initial
+    return overlay(base, spark.read.parquet(f"{latest}/{name}"), KEYS[name])

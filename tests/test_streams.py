@@ -65,7 +65,8 @@ def batch_tables(spark):
     return Tables(spark, SOURCE)
 
 
-def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables):
+@pytest.mark.parametrize("fold_every", [50, 2], ids=["overrides", "folded"])
+def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables, fold_every):
     t = batch_tables
     product = tax.fetch_charge_product(t.products)
     expected = sync.apply_updates(
@@ -80,7 +81,7 @@ def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables):
         source = stream_table(spark, root, "request_changes", max_files_per_trigger=1)
         charges.charge_sync_stream(
             source, initial, product, t.currencies, f"{work}/state", f"{work}/checkpoint",
-            params.NEXT_NUMBER, params.TZ,
+            params.NEXT_NUMBER, params.TZ, fold_every=fold_every,
         ).awaitTermination()
     got = charges.current_table(spark, f"{work}/state", "rental_charges", t.rental_charges)
     assert _rows(got) == _rows(expected.charges)
