@@ -171,14 +171,18 @@ def mapped_tax_ids(taxes: Column, rules: Column) -> Column:
     return F.array_distinct(F.when(has_rules, F.flatten(F.transform(tax_ids, replace))).otherwise(tax_ids))
 
 
-def _mapped_taxes(requests: DataFrame, partners: DataFrame, product: Row | None) -> DataFrame:
-    """(request_id, _tax_ids): each request's tax ids after its fiscal position."""
+def _mapped_taxes(
+    requests: DataFrame, partners: DataFrame, product: Row | None, carry: tuple[Column, ...] = ()
+) -> DataFrame:
+    """(request_id, *carry, _tax_ids): each request's tax ids after its fiscal
+    position, with the ``carry`` columns of the request alongside."""
     company = F.coalesce(F.col("company_id"), F.lit(DEFAULT_COMPANY))
     rules = partners.select(F.col("partner_id").alias("_partner"), F.col("fiscal_tax_map").alias("_rules"))
-    df = requests.select("request_id", "partner_id", company.alias("_company"))
+    df = requests.select("request_id", "partner_id", company.alias("_company"), *carry)
     df = df.join(rules, F.col("partner_id") == F.col("_partner"), "left")
     taxes = taxes_for_company(taxes_literal(product), F.col("_company"))
-    return df.select("request_id", mapped_tax_ids(F.coalesce(taxes, F.array()), F.col("_rules")).alias("_tax_ids"))
+    kept = [c for c in df.columns if c not in ("partner_id", "_company", "_partner", "_rules")]
+    return df.select(*kept, mapped_tax_ids(F.coalesce(taxes, F.array()), F.col("_rules")).alias("_tax_ids"))
 
 
 def fiscal_tax_map(requests: DataFrame, partners: DataFrame, product: Row | None) -> DataFrame:
@@ -198,15 +202,14 @@ def net_amount_declared(
     partner's fiscal position, and the company and currency fallbacks."""
     catalog = _tax_catalog(products)
     rows = catalog.limit(CATALOG_LITERAL_LIMIT + 1).collect()
-    base = requests.select(
-        "request_id",
+    carry = (
         F.coalesce(F.col("charge_amount"), F.lit(0).cast("decimal(18,2)")).alias("gross"),
         F.coalesce(F.col("currency_id"), F.col("company_currency_id")).alias("_currency"),
     )
     if len(rows) <= CATALOG_LITERAL_LIMIT:
         # A small catalog enters the plan as a literal map: the included
         # rates are summed per row, with no shuffle of the requests.
-        df = base.join(_mapped_taxes(requests, partners, product), "request_id")
+        df = _mapped_taxes(requests, partners, product, carry)
         known = F.create_map(
             *[x for r in rows for x in (F.lit(r.tax_id).cast("long"), F.lit(r.rate_pct).cast("decimal(7,4)"))]
         ) if rows else F.create_map().cast("map<bigint,decimal(7,4)>")
@@ -228,7 +231,7 @@ def net_amount_declared(
         sums = rated.groupBy("request_id").agg(
             F.sum(F.when(F.col("price_included"), F.col("rate_pct")).otherwise(F.lit(0))).alias("_inc")
         )
-        df = base.join(sums, "request_id", "left")
+        df = requests.select("request_id", *carry).join(sums, "request_id", "left")
     df = with_currency_places(df, currencies, F.col("_currency"))
     return df.select(
         "request_id",
