@@ -97,7 +97,7 @@ def bill_all_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_intake_job(
-    existing: DataFrame,
+    requests_table: str,
     batch: DataFrame,
     charges: DataFrame,
     rental_lines: DataFrame,
@@ -108,22 +108,25 @@ def request_intake_job(
     as_of: dt.datetime,
     tz: str,
 ) -> dict[str, str]:
-    """Append a batch of new requests: default the amount, number the
-    unnumbered ones, store them, then bill them.
+    """Append a batch of new requests to the requests table at
+    ``requests_table``: default the amount, number the unnumbered ones, store
+    them, then bill them.
 
     ``batch`` must hold every declared request column; it is checked before
-    anything is written. Existing rows are unchanged, even unnumbered ones."""
-    spark = existing.sparkSession
+    anything is written. Only the new rows are written to the table (an
+    append); existing rows are unchanged, even unnumbered ones. The new rows,
+    the next counter value, the charges and the lines also go under ``out``."""
+    spark = batch.sparkSession
     check_schema(batch.schema, schemas.REQUESTS, "request batch")
     product = tax.fetch_charge_product(products)
     # A request with a rental line needs the product; check before any write.
     billing.ensure_product_for(batch, product)
     defaulted = batch.withColumn("charge_amount", F.coalesce("charge_amount", F.lit(0).cast("decimal(18,2)")))
     numbered, counter = numbering.report_numbering(defaulted, next_number, as_of, tz)
-    new_rows = numbered.drop("assigned").select(*existing.columns)
+    new_rows = numbered.drop("assigned").select(*[f.name for f in schemas.REQUESTS.fields])
     paths = {
         "new_requests": f"{out}/new_requests",
-        "requests": f"{out}/requests",
+        "requests": requests_table,
         "counter": f"{out}/counter",
         "rental_charges": f"{out}/rental_charges",
         "rental_lines": f"{out}/rental_lines",
@@ -131,7 +134,7 @@ def request_intake_job(
     write_table(new_rows, paths["new_requests"])
     write_table(counter, paths["counter"], partitions=1)
     stored_new = spark.read.parquet(paths["new_requests"])
-    write_table(existing.unionByName(stored_new), paths["requests"])
+    stored_new.write.mode("append").parquet(requests_table)
     rows = billing.charge_rows(stored_new, product, currencies, as_of, tz)
     write_table(billing.charge_upsert(charges, rows), paths["rental_charges"])
     write_table(billing.rental_currency_update(rental_lines, stored_new), paths["rental_lines"])
@@ -141,11 +144,14 @@ def request_intake_job(
 def request_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Intake of the odd-numbered requests as a new batch onto the even ones."""
     t = Tables(spark, folder)
-    existing = t.requests.filter(F.col("request_id") % 2 == 0)
+    run = new_run_folder(spark, "intake")
+    # The even-numbered requests form the live requests table of this run.
+    requests_table = f"{run}/requests"
+    write_table(t.requests.filter(F.col("request_id") % 2 == 0), requests_table)
     batch = t.requests.filter(F.col("request_id") % 2 == 1)
     paths = request_intake_job(
-        existing, batch, t.rental_charges, t.rental_lines, t.products, t.currencies,
-        new_run_folder(spark, "intake"), params.NEXT_NUMBER, params.AS_OF, params.TZ,
+        requests_table, batch, t.rental_charges, t.rental_lines, t.products, t.currencies,
+        run, params.NEXT_NUMBER, params.AS_OF, params.TZ,
     )
     new_ids = spark.read.parquet(paths["new_requests"]).select("request_id").withColumn("is_new", F.lit(True))
     return (

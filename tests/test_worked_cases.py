@@ -402,14 +402,14 @@ def test_deletion_removes_photos_and_detaches_charges(spark):
 def test_intake_rejects_a_batch_missing_a_column(spark, products, currencies):
     from fleetdesk.sources.tables import SchemaMismatch
 
-    existing = frame(spark, schemas.REQUESTS, [request(request_id=2)])
+    run = new_run_folder(spark, "t")
+    frame(spark, schemas.REQUESTS, [request(request_id=2)]).write.parquet(f"{run}/requests")
     batch = frame(spark, schemas.REQUESTS, [request(request_id=3)]).drop("charge_amount")
     charges = frame(spark, schemas.RENTAL_CHARGES, [])
     lines = frame(spark, schemas.RENTAL_LINES, [])
     with pytest.raises(SchemaMismatch):
-        jobs.request_intake_job(
-            existing, batch, charges, lines, products, currencies, new_run_folder(spark, "t"), 1, AS_OF, TZ
-        )
+        jobs.request_intake_job(f"{run}/requests", batch, charges, lines, products, currencies, run, 1, AS_OF, TZ)
+    assert spark.read.parquet(f"{run}/requests").count() == 1
 
 
 def test_snapshot_load_rejects_a_file_missing_a_column(spark, tmp_path):
