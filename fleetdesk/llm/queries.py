@@ -9,9 +9,11 @@ from fleetdesk.llm.binary_search import nearest_codes, sign_codes
 from fleetdesk.llm.chats import render_chats
 from fleetdesk.llm.common import read_corpus_table, stored, tokenizer_path
 from fleetdesk.llm.decontaminate import benchmark_overlaps
+from fleetdesk.llm.jaccard import similar_documents
 from fleetdesk.llm.language import identify_languages, learn_languages
 from fleetdesk.llm.piece_tokens import encode_pieces
 from fleetdesk.llm.quality import resample
+from fleetdesk.llm.repeats import remove_repeats
 from fleetdesk.llm.secret_scan import scan_secrets
 from fleetdesk.llm.warc import read_warc, write_warc
 from fleetdesk.sources.tables import new_run_folder
@@ -61,3 +63,13 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     archives = new_run_folder(spark, "warc")
     manifest = write_warc(read_corpus_table(spark, folder, "pages"), archives)
     return read_warc(manifest, archives)
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a similarity of 0.9 or more between their three-word shingles."""
+    return similar_documents(read_corpus_table(spark, folder, "documents"), size=3, similarity=0.9)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50-byte strings of earlier ones, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, folder, "documents")).drop("kept")
