@@ -14,12 +14,23 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+#: Makes Spark remove an execution's shuffle files once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back, so that later steps
-    neither recompute it nor depend on the executors that made it."""
-    path = new_run_folder(df.sparkSession, job)
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    neither recompute it nor depend on the executors that made it. The shuffle files
+    behind it are no longer needed then and are removed at once."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        write_table(df, path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_path(name: str) -> str:

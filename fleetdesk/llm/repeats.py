@@ -27,7 +27,7 @@ LENGTH = 50
 GRAM = 24
 
 #: Bits of the filter of anchors that occur in several documents.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 
 #: Bytes of pieces sorted in one suffix array.
 SORTED_BYTES = 1 << 20
@@ -75,18 +75,18 @@ def _shared_anchors(docs: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"anchor": distinct, "docs": counts.astype(np.int32)})
 
     bit = F.col("anchor").bitwiseAND(FILTER_BITS - 1)
-    words = (
+    words = stored(
         docs.select("text")
         .mapInArrow(run, "anchor long, docs int")
         .groupBy("anchor")
         .agg(F.sum("docs").alias("docs"))
         .filter("docs > 1")
         .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(anchor & 63 AS INT))")).alias("bits"))
-        .toPandas()
-    )
+        .agg(F.bit_or(F.expr("shiftleft(1L, CAST(anchor & 63 AS INT))")).alias("bits")),
+        "shared-anchors",
+    ).toArrow()
     found = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    found[words.word.to_numpy(np.int64)] = words.bits.to_numpy(np.int64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy()
     return found
 
 
@@ -203,11 +203,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces come by anchor, piece and owner: of equal pieces only the first is sorted,
-        the others are covered whole."""
+        the others are covered whole. An anchor with one distinct piece has nothing to sort."""
         pieces: list[bytes] = []
         owners: list[int] = []
         users: list[list[tuple[int, int]]] = []
-        size, anchor, out = 0, None, []
+        size, anchor, group, out = 0, None, 0, []
 
         def flush() -> None:
             nonlocal pieces, owners, users, size
@@ -225,8 +225,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             columns = (batch.column(name).to_pylist() for name in ("anchor", "piece", "doc_id", "start"))
             for key, piece, doc, start in zip(*columns, strict=True):
-                if key != anchor and size > SORTED_BYTES:
-                    flush()
+                if key != anchor:
+                    if len(pieces) == group + 1:
+                        size -= len(pieces.pop())
+                        owners.pop()
+                        users.pop()
+                    if size > SORTED_BYTES:
+                        flush()
+                    group = len(pieces)
                 if pieces and key == anchor and piece == pieces[-1]:
                     if doc > owners[-1]:
                         out.append((doc, start, start + len(piece)))
