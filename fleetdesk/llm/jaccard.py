@@ -69,7 +69,7 @@ def _frequency(signatures: DataFrame) -> np.ndarray:
     a quarter of the counters can exceed it fourfold."""
     total = signatures.filter("doc_id IS NOT NULL").agg(F.sum("n")).first()[0] or 0
     counts = signatures.filter("doc_id IS NULL").groupBy("a").agg(F.sum("b").alias("b"))
-    often = counts.filter(F.col("b") >= max(8, 4 * total / COUNTERS)).toPandas()
+    often = counts.filter(F.col("b") >= max(8, 4 * total / COUNTERS)).toArrow().to_pandas()
     levels = np.zeros(COUNTERS, dtype=np.uint8)
     levels[often.a.to_numpy(np.int64)] = np.log2(often.b.to_numpy(float)).astype(np.uint8) + 1
     return levels

@@ -139,7 +139,7 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
         .withColumn("place", F.row_number().over(common))
         .filter(F.col("place") <= PROFILE)
         .select("lang", "gram")
-        .toPandas()
+        .toArrow().to_pandas()
     )
     members = [kept.gram[kept.lang == name].to_numpy() for name in languages]
     return LanguageFilter(languages, members, languages.index(max(languages, key=lambda x: (totals[x], x))))

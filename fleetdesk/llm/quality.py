@@ -74,7 +74,7 @@ def _counts(docs: DataFrame) -> np.ndarray:
         docs.mapInArrow(count, "bucket long, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
     out = np.zeros((2, BUCKETS + 2))
     out[:, rows.bucket.to_numpy()] = rows.raw, rows.target
