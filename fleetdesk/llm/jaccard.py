@@ -7,9 +7,9 @@ first. Only pairs that pass are compared in full.
 
 Equal sets are joined first and stand for one. Most documents of a large group are
 then linked through one member of each shared token; what remains to compare are
-pairs between groups, so a large group never gives all its pairs. Even there, two
-edited copies of one text rarely meet: the tokens that each has alone already exceed
-what two similar sets may differ by.
+pairs between groups, so a large group never gives all its pairs. Pairs only count
+there if their parity sketches allow the similarity: each token flips one bit of its
+set's sketch, so two sets differ by at least as many tokens as their sketches by bits.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdesk.llm.common import stored
@@ -29,6 +29,9 @@ from fleetdesk.llm.textarrays import mix, shingles, text_slices
 #: Counters that tell frequent shingles from rare ones. Any counts give right results.
 COUNTERS = 1 << 22
 
+#: 64-bit words of a parity sketch.
+SKETCH_WORDS = 4
+
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, in order."""
@@ -76,31 +79,41 @@ def _frequency(signatures: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -> DataFrame:
-    """(doc_id, n, rare, first, second): each set's first tokens under two orders, and how
-    many of them under the first order are rare."""
+    """(doc_id, n, sketch, first, second): each set's parity sketch and its first tokens
+    under two orders."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), size))
             columns: dict = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n": [len(s) for s in sets]}
-            for name, seed in (("second", 12), ("first", 11)):
-                chosen, rare = [], []
+            bits = [(mix(s, 13) & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64) for s in sets]
+            odd = [np.bincount(b, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1 for b in bits]
+            columns["sketch"] = pa.array([np.packbits(x).view(np.int64) for x in odd], pa.list_(pa.int64()))
+            for name, seed in (("first", 11), ("second", 12)):
+                chosen = []
                 for tokens in sets:
                     count = len(tokens) - -(-len(tokens) * least.numerator // least.denominator) + 1
                     level = shared.value[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
                     order = (level << np.uint64(56)) | (mix(tokens, seed) >> np.uint64(8))
-                    places = np.argsort(order)[:count]
-                    chosen.append(tokens[places].view(np.int64))
-                    rare.append(int((level[places] == 0).sum()))
-                columns |= {"rare": rare, name: pa.array(chosen, pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_pydict({name: columns[name] for name in names})
-
-    names = ["doc_id", "n", "rare", "first", "second"]
-    schema = "doc_id long, n long, rare long, first array<long>, second array<long>"
+                    chosen.append(tokens[np.argsort(order)[:count]].view(np.int64))
+                columns[name] = pa.array(chosen, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, n long, sketch array<long>, first array<long>, second array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _may_link(x: str, y: str, least: Fraction) -> Column:
+    """Whether two sets could reach the similarity, by their sizes and sketches. They may
+    differ by (1 - t) / (1 + t) of their joint size."""
+    n, m = F.col(f"{x}n"), F.col(f"{y}n")
+    sizes = F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
+    bits = [F.bit_count(F.get(f"{x}sketch", F.lit(k)).bitwiseXOR(F.get(f"{y}sketch", F.lit(k)))) for k in range(SKETCH_WORDS)]
+    apart = sum(bits[1:], bits[0])
+    return sizes & (apart * (least.denominator + least.numerator) <= (n + m) * (least.denominator - least.numerator))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, least: Fraction) -> DataFrame:
     """The (a, b) pairs whose sets are similar enough, compared in full."""
 
@@ -136,39 +149,28 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -
         ).dropDuplicates(["doc_id"]),
         "shingle-prefixes",
     )
-    tokens = prefixes.select("doc_id", "n", "rare", F.size("first").alias("size"), F.posexplode("first").alias("at", "token"))
+    tokens = prefixes.select("doc_id", F.explode("first").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("c")).filter("c > 1")
     buckets = stored(tokens.join(shared.drop("c"), "token"), "shared-shingles")
     texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "shared-texts")
 
     def passing(pairs: DataFrame) -> DataFrame:
-        """Pairs of fitting size that also share a first token under the second order."""
-        a, b = (prefixes.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("second").alias(f"s_{x}")) for x in "ab")
-        fits = F.least("n_a", "n_b") * least.denominator >= F.greatest("n_a", "n_b") * least.numerator
-        both = pairs.distinct().join(a, "a").join(b, "b")
-        return stored(both.filter(fits & F.arrays_overlap("s_a", "s_b")).select("a", "b"), "candidate-pairs")
+        """Pairs that could be similar and also share a first token under the second order."""
+        a, b = (prefixes.select(*(F.col(c).alias(f"{x}{c}") for c in ("doc_id", "n", "sketch", "second"))) for x in ("a_", "b_"))
+        both = pairs.distinct().join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
+        both = both.filter(_may_link("a_", "b_", least) & F.arrays_overlap("a_second", "b_second"))
+        return stored(both.select("a", "b"), "candidate-pairs")
 
     stars = passing(buckets.filter("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
     links = stored(_linked(stars, texts, size, least), "links")
     groups = connected_components(links)
     group = F.coalesce("component", "doc_id")
-    # Rare first tokens that no other set has among its own first ones are differences
-    # to every set whose first tokens reach the frequent ones. Two sets may differ by
-    # (den - num) / (den + num) of their joint size; ``over`` is what one set has beyond its part.
-    alone = F.max("rare") - F.count(F.when(F.col("at") < F.col("rare"), 1))
-    allowed = (least.denominator - least.numerator) * F.max("n")
-    over = buckets.groupBy("doc_id").agg((alone * (least.denominator + least.numerator) - allowed).alias("over"))
-    placed = (
-        buckets.join(over, "doc_id")
-        .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .select("token", "doc_id", "n", F.when(F.col("rare") < F.col("size"), F.col("over")).alias("over"), group.alias("g"))
-    )
+    placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", group.alias("g"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
-    open_buckets = stored(placed.join(mixed.select("token"), "token"), "open-shingles")
-    x, y = open_buckets.filter("over IS NULL OR over <= 0").alias("x"), open_buckets.alias("y")
-    fits = F.least("x.n", "y.n") * least.denominator >= F.greatest("x.n", "y.n") * least.numerator
-    close = F.coalesce(F.col("x.over") + F.col("y.over") <= 0, F.lit(True))
-    across = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.g") != F.col("y.g")) & fits & close)
+    sketches = prefixes.select("doc_id", "n", "sketch")
+    open_buckets = stored(placed.join(mixed.select("token"), "token").join(sketches, "doc_id"), "open-shingles")
+    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _may_link("x.", "y.", least)
+    across = open_buckets.alias("x").join(open_buckets.alias("y"), apart)
     rest = passing(across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")))
     rest = rest.join(stars, ["a", "b"], "left_anti")
     every = links.unionByName(stored(_linked(rest, texts, size, least), "links"))
