@@ -150,11 +150,10 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     language holds). A null text or one without letters is ``und`` with score 0;
     a text whose n-grams no filter holds gets the most common language. Repeated rows
     are judged each, and only the text counts."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = shared.value.decide(batch.column("text"))
+            names, scores = model.decide(batch.column("text"))
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": scores}
             )

@@ -27,7 +27,7 @@ from fleetdesk.llm.textarrays import text_slices
 BLANK = "▁"
 
 #: Tokens remembered per Python worker before its memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 #: Longest chunk, in symbols, that is merged beside others in one array.
 SHORT = 24

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: White space of the word definition: blank, tab, line feed, VT, FF, CR.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
