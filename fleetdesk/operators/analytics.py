@@ -393,7 +393,7 @@ def request_copies(requests: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- partners
 
 
-def partner_top_parent(partners: DataFrame, max_rounds: int = 64) -> DataFrame:
+def partner_top_parent(partners: DataFrame) -> DataFrame:
     """Each partner's top ancestor, the depth to it, and whether its parent
     chain loops.
 
@@ -415,7 +415,7 @@ def partner_top_parent(partners: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("_pid").isNull(), F.col("partner_id")).alias("root"),
     ).checkpoint()
     n_partners = state.count()
-    for _ in range(max_rounds):
+    while True:
         progress = state.agg(
             F.count(F.when(~F.col("done"), 1)).alias("open"), F.max(F.when(~F.col("done"), F.col("steps"))).alias("longest")
         ).first()
@@ -448,30 +448,19 @@ def partner_top_parent(partners: DataFrame, max_rounds: int = 64) -> DataFrame:
 # ------------------------------------------------------------- sketches
 
 
-EXACT_BELOW = 200
+#: Each workshop's sketch holds up to 2 ** SKETCH_SIZE vehicles exactly.
+SKETCH_SIZE = 14
 
 
-def approx_distinct_vehicles_by_workshop(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles_by_workshop(requests: DataFrame) -> DataFrame:
     """Estimated distinct vehicles per workshop.
 
-    A HyperLogLog++ sketch per workshop (relative standard deviation 1%)
-    needs no shuffle of the (workshop, vehicle) pairs. Workshops whose
-    estimate is small are recounted exactly over their own pairs only, so
-    small counts are exact."""
-    pairs = requests.filter(F.col("workshop_id").isNotNull() & F.col("vehicle_id").isNotNull()).select(
-        "workshop_id", "vehicle_id"
-    )
-    est = pairs.groupBy("workshop_id").agg(F.approx_count_distinct("vehicle_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= EXACT_BELOW).select("workshop_id")
-    exact = (
-        pairs.join(small, "workshop_id", "left_semi")
-        .distinct()
-        .groupBy("workshop_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "workshop_id", "left").select(
-        "workshop_id", F.coalesce("_exact", "_est").cast("long").alias("n_vehicles")
-    )
+    One theta sketch per workshop, built where the rows are read, so the
+    (workshop, vehicle) pairs are not shuffled. Counts below the sketch's size
+    are exact; larger ones have a relative standard error of about 1%."""
+    pairs = requests.filter(F.col("workshop_id").isNotNull() & F.col("vehicle_id").isNotNull())
+    sketch = F.theta_sketch_agg("vehicle_id", SKETCH_SIZE)
+    return pairs.groupBy("workshop_id").agg(F.theta_sketch_estimate(sketch).alias("n_vehicles"))
 
 
 QUANTILES = (0.25, 0.5, 0.75, 0.99)

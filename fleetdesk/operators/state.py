@@ -38,6 +38,9 @@ def carry_last(
     ev = events.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)))
     for name, setter in setters.items():
         ev = ev.withColumn(f"_set_{name}", setter)
+    # The events often come from a join on the key, whose partitioning would also
+    # serve the windows; dealing them out anew spreads a hot key's chunks.
+    ev = ev.repartition(key, "_chunk")
     scan = Window.partitionBy(key, "_chunk").orderBy(order)
     upto = scan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = scan.rowsBetween(Window.unboundedPreceding, -1)

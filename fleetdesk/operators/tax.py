@@ -20,9 +20,6 @@ CHARGE_PRODUCT_NAME = "Cargo por Daños y Desgaste"
 CHARGE_PRODUCT_TYPE = "service"
 # Company assumed by the declared-flag tax computation when a request has none.
 DEFAULT_COMPANY = 1
-# Largest tax catalog inlined as a literal map; a larger one is joined.
-CATALOG_LITERAL_LIMIT = 10000
-
 
 class MissingChargeProduct(RuntimeError):
     """Billing needs the damage charge product and none qualifies."""
@@ -200,38 +197,20 @@ def net_amount_declared(
 ) -> DataFrame:
     """(request_id, gross, net) honouring each tax's own included flag, the
     partner's fiscal position, and the company and currency fallbacks."""
-    catalog = _tax_catalog(products)
-    rows = catalog.limit(CATALOG_LITERAL_LIMIT + 1).collect()
     carry = (
         F.coalesce(F.col("charge_amount"), F.lit(0).cast("decimal(18,2)")).alias("gross"),
         F.coalesce(F.col("currency_id"), F.col("company_currency_id")).alias("_currency"),
     )
-    if len(rows) <= CATALOG_LITERAL_LIMIT:
-        # A small catalog enters the plan as a literal map: the included
-        # rates are summed per row, with no shuffle of the requests.
-        df = _mapped_taxes(requests, partners, product, carry)
-        known = F.create_map(
-            *[x for r in rows for x in (F.lit(r.tax_id).cast("long"), F.lit(r.rate_pct).cast("decimal(7,4)"))]
-        ) if rows else F.create_map().cast("map<bigint,decimal(7,4)>")
-        included = F.create_map(
-            *[x for r in rows for x in (F.lit(r.tax_id).cast("long"), F.lit(bool(r.price_included)))]
-        ) if rows else F.create_map().cast("map<bigint,boolean>")
-        rated = F.filter("_tax_ids", lambda i: F.map_contains_key(known, i))
-        inc = F.aggregate(
-            rated,
-            F.lit(0).cast("decimal(12,4)"),
-            lambda acc, i: (acc + F.when(F.element_at(included, i), F.element_at(known, i)).otherwise(F.lit(0))).cast(
-                "decimal(12,4)"
-            ),
-        )
-        df = df.withColumn("_inc", F.when(F.size(rated) > 0, inc)).drop("_tax_ids")
-    else:
-        mapped = fiscal_tax_map(requests, partners, product)
-        rated = mapped.join(catalog, "tax_id")
-        sums = rated.groupBy("request_id").agg(
-            F.sum(F.when(F.col("price_included"), F.col("rate_pct")).otherwise(F.lit(0))).alias("_inc")
-        )
-        df = requests.select("request_id", *carry).join(sums, "request_id", "left")
+    df = _mapped_taxes(requests, partners, product, carry)
+    # Few distinct tax lists serve all requests: the included rates are summed
+    # per list and joined back.
+    listed = df.select("_tax_ids").distinct().select("_tax_ids", F.explode("_tax_ids").alias("tax_id"))
+    sums = (
+        listed.join(_tax_catalog(products), "tax_id")
+        .groupBy("_tax_ids")
+        .agg(F.sum(F.when(F.col("price_included"), F.col("rate_pct")).otherwise(F.lit(0))).cast("decimal(12,4)").alias("_inc"))
+    )
+    df = df.join(sums, "_tax_ids", "left").drop("_tax_ids")
     df = with_currency_places(df, currencies, F.col("_currency"))
     return df.select(
         "request_id",

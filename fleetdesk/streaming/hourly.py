@@ -1,8 +1,8 @@
 """Hourly update counts maintained over the change stream.
 
-Changes may arrive up to ten days late and may be redelivered. A watermark
-of eleven days bounds both the deduplication state and the window state, so
-no change inside that horizon is dropped. Every micro-batch emits the windows
+Changes may arrive late and may be redelivered. No watermark is set, so a change
+counts however late it comes; the state is one id per change and one row per
+hour. Every micro-batch emits the windows
 it changed (update mode); they are appended to a window log tagged with the
 batch id, and the current table is each window's row from its latest batch.
 A retried batch recomputes the same rows, so a repeated append is harmless.
@@ -17,13 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetdesk.functions import expressions as X
 from fleetdesk.operators import changes as C
 
-LATENESS = "11 days"
-
 
 def hourly_counts_stream(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining per-hour counts; the window log goes to ``out``."""
-    events = changes.withColumn("_event_ts", X.utc_instant(F.col("ts"))).withWatermark("_event_ts", LATENESS)
-    deduped = events.dropDuplicates(["change_id", "_event_ts"])
+    events = changes.withColumn("_event_ts", X.utc_instant(F.col("ts")))
+    deduped = events.dropDuplicates(["change_id"])
     counts = deduped.groupBy(F.window("_event_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.sum(F.size(F.array_distinct("request_ids"))).cast("long").alias("n_touches"),

@@ -421,7 +421,7 @@ def test_snapshot_load_rejects_a_file_missing_a_column(spark, tmp_path):
         jobs.request_snapshot_load_job(spark, path, new_run_folder(spark, "t"))
 
 
-def test_declared_net_same_with_joined_catalog(spark, products, currencies, monkeypatch):
+def test_declared_net_per_company_and_partner(spark, products, currencies):
     partners = frame(spark, schemas.PARTNERS, [{"partner_id": 1, "name": "P", "fiscal_tax_map": [{"src_tax_id": 3, "dst_tax_id": 1}]}])
     reqs = frame(
         spark,
@@ -432,7 +432,7 @@ def test_declared_net_same_with_joined_catalog(spark, products, currencies, monk
         ],
     )
     product = tax.fetch_charge_product(products)
-    literal = sorted(map(tuple, tax.net_amount_declared(reqs, partners, products, product, currencies).collect()))
-    monkeypatch.setattr(tax, "CATALOG_LITERAL_LIMIT", 0)
-    joined = sorted(map(tuple, tax.net_amount_declared(reqs, partners, products, product, currencies).collect()))
-    assert literal == joined
+    rows = tax.net_amount_declared(reqs, partners, products, product, currencies).collect()
+    # 18% included; tax 3 swapped for 18%; 2% included; 10% on top; the desk's own company; no tax.
+    expected = ["100.00", "100.00", "115.69", "118.00", "100.00", "118.00"]
+    assert {r.request_id: r.net for r in rows} == {i: D(net) for i, net in enumerate(expected, start=1)}
