@@ -121,7 +121,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     noise = -F.log(-F.log(F.least(F.greatest(uniform, F.lit(1e-12)), F.lit(1 - 1e-12))))
     keyed = stored(importance_weights(docs, drawn).withColumn("key", F.col("log_weight") + noise), "importance-keys")
     if k is None:
-        least = keyed.join(F.broadcast(drawn), "doc_id").agg(F.percentile("log_weight", F.lit(SPARED))).first()[0]
+        lowest = F.expr(f"percentile_disc({SPARED}) WITHIN GROUP (ORDER BY log_weight)")
+        least = keyed.join(F.broadcast(drawn), "doc_id").agg(lowest).first()[0]
         k = keyed.filter(F.col("log_weight") >= (float("-inf") if least is None else least)).count()
     placed = consecutive_numbers(keyed.withColumn("_down", -F.col("key")), ["_down", "doc_id"], "_place")
     return placed.select("doc_id", "log_weight", "key", (F.col("_place") <= k).alias("selected"))
