@@ -318,23 +318,14 @@ def oversize_photo_share_by_workshop(requests: DataFrame, facts: DataFrame) -> D
     return per.withColumn("share", F.col("n_oversize") / F.col("n_sized"))
 
 
-def duplicate_photos(facts: DataFrame, evidence: DataFrame) -> DataFrame:
+def duplicate_photos(facts: DataFrame) -> DataFrame:
     """Photos uploaded more than once to one request with identical bytes.
 
-    Photos are first grouped by request and by two digests of their bytes
-    (MD5 and SHA-256) plus the length, from the per-photo ``facts``, so no
-    image bytes are shuffled. Only photos in a group of two or more are then
-    regrouped by their exact bytes (from ``evidence``), which keeps the result
-    exact while shuffling just the candidate copies."""
-    digest = ["request_id", "image_md5", "image_sha256", "image_bytes"]
-    photos = facts.filter(F.col("has_image"))
-    candidates = photos.groupBy(*digest).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
-    members = photos.join(candidates, digest, "left_semi").select("evidence_id", "image_md5")
-    exact = evidence.select("evidence_id", "request_id", "image").join(members, "evidence_id").dropDuplicates(
-        ["evidence_id"]
-    )
+    The SHA-256 digest and the length of a photo, taken where it is read, stand
+    for its bytes, so no image is shuffled."""
     return (
-        exact.groupBy("request_id", "image")
+        facts.filter("has_image")
+        .groupBy("request_id", "image_sha256", "image_bytes")
         .agg(
             F.first("image_md5").alias("image_md5"),
             F.count(F.lit(1)).alias("n_copies"),
@@ -365,21 +356,18 @@ COPY_EXCLUDED = ("request_id", "report_number", "create_ts")
 
 
 def request_copies(requests: DataFrame) -> DataFrame:
-    """Groups of requests with identical content under different ids.
+    """Groups of requests with identical content under different ids, from the
+    requests as delivered (repeated rows count once).
 
-    Each request's content (every column but the id, the number and the
-    creation time) is digested where it is read, and requests are grouped by
-    the digest, so the large HTML columns are not shuffled. Only requests whose
-    digest is shared are then grouped by their exact content, which keeps the
-    result exact while shuffling just the candidate copies."""
+    The SHA-256 digest of a request's content (every column but the id, the number
+    and the creation time), taken where the row is read, stands for the content.
+    Rows are deduplicated and grouped on ids and digests, so no HTML is shuffled."""
     content = [c for c in requests.columns if c not in COPY_EXCLUDED]
-    digest = F.sha2(F.to_json(F.struct(*content)), 256)
-    keyed = requests.select("request_id", digest.alias("_digest"))
-    shared = keyed.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
-    candidates = keyed.join(shared, "_digest", "left_semi").select("request_id")
-    exact = requests.join(candidates, "request_id", "left_semi")
+    digest = F.sha2(F.to_json(F.struct(*content)), 256).alias("digest")
     return (
-        exact.groupBy(*content)
+        requests.select("request_id", digest)
+        .distinct()
+        .groupBy("digest")
         .agg(
             F.min("request_id").alias("original_id"),
             F.count(F.lit(1)).alias("n_requests"),

@@ -290,8 +290,7 @@ GROUP BY r.workshop_id
 
 def duplicate_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos uploaded more than once to the same request with identical bytes."""
-    t = Tables(spark, folder)
-    return A.duplicate_photos(E.photo_facts(t.raw("evidence")), t.raw("evidence"))
+    return A.duplicate_photos(E.photo_facts(Tables(spark, folder).raw("evidence")))
 
 
 DUPLICATE_PHOTOS_SQL = f"""
@@ -317,7 +316,7 @@ FROM c ORDER BY n_evidence DESC, request_id LIMIT 20
 
 def request_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of requests with identical content under different ids."""
-    return A.request_copies(Tables(spark, folder).requests)
+    return A.request_copies(Tables(spark, folder).raw("requests"))
 
 
 REQUEST_COPIES_SQL = f"""

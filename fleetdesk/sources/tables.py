@@ -1,15 +1,18 @@
 """Reading the desk's tables with their declared schemas, and writing results.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of parts). It is
-read with its declared schema after checking that the file's own schema holds
-every declared column, so a file missing a column is rejected instead of
-silently reading as nulls.
+read with its declared schema after checking that every part holds every declared
+column, so a part missing a column is rejected instead of silently reading as nulls.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,13 +59,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _check_parts(spark: SparkSession, parts: list[str], names: list[str], what: str) -> None:
+    """Raise SchemaMismatch when any part lacks a column. Tasks read the parts' footers."""
+
+    def incomplete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column(0).to_pylist():
+                store, path = fs.FileSystem.from_uri(part)
+                with store.open_input_file(path) as file:
+                    present = set(pq.read_schema(file).names)
+                missing = [name for name in names if name not in present]
+                if missing:
+                    yield pa.RecordBatch.from_pydict({"part": [part], "missing": [", ".join(missing)]})
+
+    paths = spark.createDataFrame([(part,) for part in parts], "part string")
+    found = paths.mapInArrow(incomplete, "part string, missing string").first()
+    if found:
+        raise SchemaMismatch(f"{what} lacks column(s) {found.missing} in {found.part}")
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking its footer schema.
+    """Read Parquet at ``path`` with ``schema`` after checking the schema of its files.
 
-    Only the footer is read for the check; the scan itself stays lazy, so
+    Only footers are read for the check; the scan itself stays lazy, so
     column pruning and filter pushdown still reach the Parquet reader.
     """
-    check_schema(spark.read.parquet(path).schema, schema, what)
+    found = spark.read.parquet(path)
+    check_schema(found.schema, schema, what)
+    parts = found.inputFiles()
+    if len(parts) > 1:
+        _check_parts(spark, parts, schema.names, what)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -2,9 +2,9 @@
 
 Each change is exploded to the requests it touches and joined with the
 static base values of those requests. Per request, a stateful operator keeps
-the current value of each tracked field (as text) and the last change applied;
-it emits one log row per real change of value. A redelivered change (its id
-not above the last applied) adds nothing. Only the requests present in a
+the current value of each tracked field (as text) and emits one log row per
+real change of value. The stream remembers the ids of the changes it has seen,
+so a redelivered change adds nothing and a late one is applied when it arrives. Only the requests present in a
 micro-batch are touched, and their state lives in the checkpointed state
 store, so a restart resumes exactly where the log stopped.
 """
@@ -38,9 +38,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_value", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [T.StructField("last_change", T.LongType())] + [T.StructField(f, T.StringType()) for f in TRACKED_FIELDS]
-)
+STATE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TRACKED_FIELDS])
 
 
 def _as_text(field: str, c):
@@ -67,18 +65,15 @@ def _clean(v):
 def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one request's new changes in call order and emit its log rows."""
     (request_id,) = key
-    events = pd.concat(list(batches), ignore_index=True).drop_duplicates("change_id").sort_values("change_id")
+    events = pd.concat(list(batches), ignore_index=True).sort_values("change_id")
     if state.exists:
-        last, *values = state.get
-        current = dict(zip(TRACKED_FIELDS, values))
+        current = dict(zip(TRACKED_FIELDS, state.get))
     else:
         first = events.iloc[0]
-        last, current = -1, {f: _clean(first[f"base_{f}"]) for f in TRACKED_FIELDS}
+        current = {f: _clean(first[f"base_{f}"]) for f in TRACKED_FIELDS}
     rows = []
     for ev in events.itertuples(index=False):
         ev = ev._asdict()
-        if ev["change_id"] <= last:
-            continue
         for f in TRACKED_FIELDS:
             if not ev[f"named_{f}"]:
                 continue
@@ -86,8 +81,7 @@ def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
             if new != current[f]:
                 rows.append((request_id, ev["change_id"], f, current[f], new))
                 current[f] = new
-        last = ev["change_id"]
-    state.update((int(last), *[current[f] for f in TRACKED_FIELDS]))
+    state.update(tuple(current[f] for f in TRACKED_FIELDS))
     yield pd.DataFrame(rows, columns=[f.name for f in LOG_SCHEMA.fields])
 
 
@@ -95,7 +89,7 @@ def audit_log_stream(
     changes: DataFrame, requests: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start appending tracked field changes to the audit log at ``out``."""
-    touches = tracked_touches(changes, requests)
+    touches = tracked_touches(changes.dropDuplicates(["change_id"]), requests)
     log = touches.groupBy("request_id").applyInPandasWithState(
         advance, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -6,13 +6,15 @@ set line currencies.
 
 State is the starting tables plus overrides: the current row of every
 request, charge and rental line that some change has touched so far, and the
-next report number and last change applied. A batch writes its new overrides
+next report number. A batch writes its new overrides
 (the previous ones with this batch's changed rows laid over them) into a
 folder of its own, and a commit marker last. The current table is the
 starting table with the overrides laid over it, so a batch writes only rows
 that changes ever touched, never the whole tables. A batch starts from the
 last committed state, so a retried batch after a failure recomputes the same
-numbers and ids; a batch already committed is skipped. Each attempt writes
+numbers and ids; a batch already committed is skipped. The stream remembers
+the ids of the changes it has seen, so a redelivered change is applied once
+and a late one when it arrives. Each attempt writes
 into a fresh folder, so nothing is overwritten. Every ``fold_every`` batches
 the overrides are folded into a new base (the full current tables, written
 once in that batch's folder) and start again empty, so they never grow
@@ -105,15 +107,12 @@ def charge_sync_stream(
         state = load_state(spark, store.latest(before=batch_id), initial, next_number)
         attempt = store.new_attempt(batch_id)
         stage = stager(f"{attempt}/staged")
-        fresh = stage(
-            batch.dropDuplicates(["change_id"]).filter(F.col("change_id") > F.lit(state.last_change)), "changes"
-        )
+        fresh = stage(batch, "changes")
         result = sync.apply_updates(
             state.tables["requests"], fresh, state.tables["rental_charges"], state.tables["rental_lines"],
             product, currencies, state.next_number, tz, stage=stage,
         )
         issued = result.backfill.count()
-        seen = fresh.agg(F.max("change_id").alias("m")).first().m
         fold = (batch_id + 1) % fold_every == 0
         base_path = f"{attempt}/base" if fold else state.base_path
         if fold:
@@ -126,17 +125,13 @@ def charge_sync_stream(
             for name, delta in changed_rows(state.tables, result).items():
                 write_table(overlay(state.overrides[name], delta, KEYS[name]), f"{attempt}/{name}")
         progress = spark.createDataFrame(
-            [(
-                None if state.next_number is None else state.next_number + issued,
-                max(state.last_change, seen if seen is not None else -1),
-                base_path,
-            )],
-            "next_number bigint, last_change bigint, base_path string",
+            [(None if state.next_number is None else state.next_number + issued, base_path)],
+            "next_number bigint, base_path string",
         )
         write_table(progress, f"{attempt}/progress", partitions=1)
         store.commit(attempt)
 
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    writer = changes.dropDuplicates(["change_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.queryName("charge_sync").start()
 
@@ -144,11 +139,10 @@ def charge_sync_stream(
 class SyncState:
     """The state a batch starts from."""
 
-    def __init__(self, tables, overrides, next_number, last_change, base_path):
+    def __init__(self, tables, overrides, next_number, base_path):
         self.tables = tables
         self.overrides = overrides
         self.next_number = next_number
-        self.last_change = last_change
         self.base_path = base_path
 
 
@@ -158,7 +152,7 @@ def load_state(
     """The current tables of a committed state folder (``initial`` before any)."""
     if folder is None:
         empty = {name: initial[name].limit(0) for name in KEYS}
-        return SyncState(dict(initial), empty, next_number, -1, None)
+        return SyncState(dict(initial), empty, next_number, None)
     progress = spark.read.parquet(f"{folder}/progress").first()
     if progress.base_path:
         base = {name: spark.read.parquet(f"{progress.base_path}/{name}") for name in KEYS}
@@ -166,7 +160,7 @@ def load_state(
         base = initial
     overrides = {name: spark.read.parquet(f"{folder}/{name}") for name in KEYS}
     current = {name: overlay(base[name], overrides[name], key) for name, key in KEYS.items()}
-    return SyncState(current, overrides, progress.next_number, progress.last_change, progress.base_path)
+    return SyncState(current, overrides, progress.next_number, progress.base_path)
 
 
 def changed_rows(before: dict[str, DataFrame], result: sync.UpdateResult) -> dict[str, DataFrame]:

@@ -100,6 +100,18 @@ def test_audit_stream_equals_batch_log_after_restart(spark, batch_tables):
     assert _rows(spark.read.parquet(f"{work}/log")) == _rows(C.field_change_log(t.requests, t.request_changes))
 
 
+def test_audit_stream_applies_a_change_that_arrives_after_later_ones(spark, batch_tables):
+    t = batch_tables
+    root, parts = _staged_root("request_changes", 2, redeliver=False)
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    for part in reversed(parts):
+        _release(root, "request_changes", [part])
+        source = stream_table(spark, root, "request_changes")
+        audit.audit_log_stream(source, t.requests, f"{work}/log", f"{work}/checkpoint").awaitTermination()
+    early = spark.read.parquet(parts[0].replace("_held", "request_changes.parquet")).select("change_id")
+    assert spark.read.parquet(f"{work}/log").join(early, "change_id", "left_semi").count() > 0
+
+
 def test_hourly_stream_equals_batch_counts_after_restart(spark, batch_tables):
     t = batch_tables
     root, parts = _staged_root("request_changes", 3)

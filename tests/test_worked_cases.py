@@ -23,7 +23,7 @@ from fleetdesk.operators import (
 )
 from fleetdesk.plans import jobs
 from fleetdesk.sources import schemas
-from fleetdesk.sources.tables import new_run_folder
+from fleetdesk.sources.tables import SchemaMismatch, new_run_folder, read_declared
 
 AS_OF = dt.datetime(2025, 1, 1, 3, 0, 0)
 TZ = "America/Lima"
@@ -400,8 +400,6 @@ def test_deletion_removes_photos_and_detaches_charges(spark):
 
 
 def test_intake_rejects_a_batch_missing_a_column(spark, products, currencies):
-    from fleetdesk.sources.tables import SchemaMismatch
-
     run = new_run_folder(spark, "t")
     frame(spark, schemas.REQUESTS, [request(request_id=2)]).write.parquet(f"{run}/requests")
     batch = frame(spark, schemas.REQUESTS, [request(request_id=3)]).drop("charge_amount")
@@ -413,14 +411,52 @@ def test_intake_rejects_a_batch_missing_a_column(spark, products, currencies):
 
 
 def test_snapshot_load_rejects_a_file_missing_a_column(spark, tmp_path):
-    from fleetdesk.sources.tables import SchemaMismatch
-
     path = str(tmp_path / "requests.parquet")
     frame(spark, schemas.REQUESTS, [request()]).drop("closing_text").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         jobs.request_snapshot_load_job(spark, path, new_run_folder(spark, "t"))
 
 
+@pytest.mark.parametrize("short_first", [True, False])
+def test_snapshot_load_rejects_a_table_with_one_short_part(spark, tmp_path, short_first):
+    path = str(tmp_path / "requests.parquet")
+    whole = frame(spark, schemas.REQUESTS, [request()]).coalesce(1)
+    for short in (short_first, not short_first):
+        (whole.drop("charge_amount") if short else whole).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        jobs.request_snapshot_load_job(spark, path, new_run_folder(spark, "t"))
+
+
+def test_a_replaced_file_is_checked_again(spark, tmp_path):
+    path = str(tmp_path / "requests.parquet")
+    whole = frame(spark, schemas.REQUESTS, [request()])
+    whole.write.parquet(path)
+    assert read_declared(spark, path, schemas.REQUESTS, "requests").count() == 1
+    whole.drop("charge_amount").write.mode("overwrite").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, schemas.REQUESTS, "requests")
+
+
+def test_request_copies_ignore_id_number_and_creation_time(spark):
+    rows = [
+        request(request_id=5, report_number="A", name="Same"),
+        request(request_id=3, report_number="B", name="Same", create_ts=dt.datetime(2024, 6, 1)),
+        request(request_id=3, report_number="B", name="Same", create_ts=dt.datetime(2024, 6, 1)),
+        request(request_id=4, name="same"),
+        request(request_id=6, name=None),
+        request(request_id=7, name=""),
+    ]
+    found = analytics.request_copies(frame(spark, schemas.REQUESTS, rows)).collect()
+    assert [tuple(r) for r in found] == [(3, 2, [3, 5])]
+
+
+def test_duplicate_photos_need_equal_bytes_in_one_request(spark):
+    photos = [(1, 1, b"one"), (2, 1, b"one"), (2, 1, b"one"), (3, 1, b"two"), (4, 2, b"one"), (5, 1, b""), (6, 1, b""), (7, 1, None)]
+    rows = [{"evidence_id": i, "request_id": r, "image": image} for i, r, image in photos]
+    found = analytics.duplicate_photos(E.photo_facts(frame(spark, schemas.EVIDENCE, rows))).collect()
+    assert [(r.request_id, r.n_copies, r.evidence_ids) for r in found] == [(1, 2, [1, 2])]
+
+
 def test_declared_net_per_company_and_partner(spark, products, currencies):
     partners = frame(spark, schemas.PARTNERS, [{"partner_id": 1, "name": "P", "fiscal_tax_map": [{"src_tax_id": 3, "dst_tax_id": 1}]}])
     reqs = frame(
