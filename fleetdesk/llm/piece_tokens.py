@@ -15,6 +15,7 @@ import hashlib
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,12 @@ from fleetdesk.llm.textarrays import text_slices
 
 BLANK = "▁"
 
-#: Tokens remembered per Python worker before its memory starts anew.
-REMEMBERED = 200_000
+#: Tokens remembered per Python worker: half of them recent, half from before.
+REMEMBERED = 400_000
 
-#: Longest chunk, in symbols, that is merged beside others in one array.
-SHORT = 24
+#: Longest chunks, in symbols, that are merged beside others in one array. Each group
+#: has its own array, so that the many short ones don't fill a wide array with padding.
+SHORT = (8, 24)
 
 _NONE = np.iinfo(np.int32).max
 _PAD = -1
@@ -48,7 +50,8 @@ class PieceEncoder:
         self.bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.chunks = self._borders()
         self._tables()
-        self.known: dict[str, tuple[list[int], str]] = {}
+        self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
 
     def _borders(self) -> re.Pattern:
         """The pattern of chunks that no piece crosses. A letter that shares a piece
@@ -92,12 +95,13 @@ class PieceEncoder:
         out: list[list[int]] = [[]] * len(chunks)
         points = np.frombuffer("".join(chunks).encode("utf-32-le"), dtype=np.uint32)
         lengths = np.array([len(c) for c in chunks])
-        symbols = np.full((len(chunks), SHORT + 2), _PAD, dtype=np.int64)
-        symbols[:, :SHORT][np.arange(SHORT) < lengths[:, None]] = self.characters[points]
+        width = int(lengths.max())
+        symbols = np.full((len(chunks), width + 2), _PAD, dtype=np.int64)
+        symbols[:, :width][np.arange(width) < lengths[:, None]] = self.characters[points]
         order = np.append(self.pair_values[:, 0], _NONE)
         joined = np.append(self.pair_values[:, 1], _PAD)
         pairs = self._ranks(symbols[:, :-1], symbols[:, 1:])
-        which, columns = np.arange(len(chunks)), np.arange(SHORT + 2)
+        which, columns = np.arange(len(chunks)), np.arange(width + 2)
         while len(which):
             ranks = order[pairs]
             at = ranks.argmin(axis=1)
@@ -110,9 +114,9 @@ class PieceEncoder:
                 break
             row = row[: len(which)]
             symbols[row, at] = joined[pairs[row, at]]
-            shift = np.minimum(columns + (columns > at[:, None]), SHORT + 1)
+            shift = np.minimum(columns + (columns > at[:, None]), width + 1)
             symbols = np.take_along_axis(symbols, shift, axis=1)
-            pairs = np.take_along_axis(pairs, shift[:, :-1].clip(max=SHORT), axis=1)
+            pairs = np.take_along_axis(pairs, shift[:, :-1].clip(max=width), axis=1)
             pairs[row, at] = self._ranks(symbols[row, at], symbols[row, at + 1])
             inner = at > 0
             row, at = row[inner], at[inner]
@@ -148,9 +152,10 @@ class PieceEncoder:
 
     def merge(self, chunks: list[str]) -> dict[str, list[int]]:
         """Ids of each chunk; a character outside the vocabulary becomes its bytes."""
-        short = [c for c in chunks if len(c) <= SHORT]
-        merged = dict(zip(short, self.merge_short(short), strict=True)) if short else {}
-        merged |= {c: self.merge_long(c) for c in chunks if len(c) > SHORT}
+        merged = {c: self.merge_long(c) for c in chunks if len(c) > SHORT[-1]}
+        for above, longest in zip((0, *SHORT), SHORT, strict=False):
+            if short := [c for c in chunks if above < len(c) <= longest]:
+                merged |= zip(short, self.merge_short(short), strict=True)
         for chunk, ids in merged.items():
             if min(ids) < 0:
                 merged[chunk] = [
@@ -177,16 +182,21 @@ class PieceEncoder:
                 raise ValueError(f"the library encodes {row} as {theirs}, not {ours}")
 
     def learn(self, tokens: list[str]) -> None:
-        """Encode tokens (chunks in a row, blanks first) not seen yet."""
+        """Encode tokens (chunks in a row, blanks first) not seen yet, as decimal ids joined
+        by blanks. When the recent ones fill their half, they take the place of the older
+        ones; tokens in use move on from there."""
+        if len(self.known) + len(tokens) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        self.known |= {t: self.older[t] for t in tokens if t in self.older}
         new = [t for t in tokens if t not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, tokens
         cuts = [self.chunks.findall(t.replace(" ", BLANK)) for t in new]
         merged = self.merge(list({c for cut in cuts for c in cut}))
         self.check(merged)
-        for token, cut in zip(new, cuts, strict=True):
-            ids = merged[cut[0]] if len(cut) == 1 else [i for c in cut for i in merged[c]]
-            self.known[token] = ids, " ".join(map(str, ids))
+        printed = {c: " ".join(map(str, ids)) for c, ids in merged.items()}
+        self.known |= {
+            token: printed[cut[0]] if len(cut) == 1 else " ".join([printed[c] for c in cut])
+            for token, cut in zip(new, cuts, strict=True)
+        }
 
     def tokens(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The slice cut into tokens, and each row's first token. Cuts come before a blank
@@ -213,16 +223,17 @@ class PieceEncoder:
             coded = tokens.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
             self.learn(distinct)
-            known = [self.known[t] for t in distinct]
+            known = pa.array([self.known[t] for t in distinct], pa.string())
+            split = pc.split_pattern(known, " ")
+            flat = split.flatten().cast(pa.int32()).to_numpy()
             places = coded.indices.to_numpy()
-            sizes = np.array([len(ids) for ids, _ in known], dtype=np.int64)
-            flat = np.array([i for ids, _ in known for i in ids], dtype=np.int32)
-            starts = np.concatenate([[0], np.cumsum(sizes)])[:-1] if len(sizes) else sizes
+            sizes = pc.list_value_length(split).to_numpy().astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
             taken = sizes[places]
             ends = np.concatenate([[0], np.cumsum(taken)])
             every = flat[np.repeat(starts[places] - ends[:-1], taken) + np.arange(ends[-1])]
-            printed = pa.array([text for _, text in known], pa.string()).take(coded.indices)
-            lines = pc.binary_join(pa.ListArray.from_arrays(firsts.astype(np.int32), printed), " ")
+            printed = pa.ListArray.from_arrays(firsts.astype(np.int32), known.take(coded.indices))
+            lines = pc.binary_join(printed, " ")
             bounds = ends[firsts].tolist()
             yield (
                 [[*every[a:b].tolist(), self.end] for a, b in zip(bounds, bounds[1:], strict=False)],
@@ -230,6 +241,12 @@ class PieceEncoder:
             )
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a Python worker, kept with its tokens from task to task."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(docs: DataFrame, model_path: str, keep_ids: bool = False) -> DataFrame:
     """Every text as piece ids with an end id, and decoded again: doc_id, n_tokens,
     ids_sha256 (decimal ids joined by blanks), decoded_sha256, and with ``keep_ids``
@@ -244,7 +261,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep_ids: bool = False) -> D
         return [hashlib.sha256(text.encode()).hexdigest() for text in texts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value)
+        encoder = worker_encoder(model.value)
         for batch in batches:
             first = 0
             for ids, lines in encoder.encode(batch.column("text")):
