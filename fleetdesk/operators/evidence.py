@@ -8,6 +8,7 @@ range-partitioned numbering of :mod:`fleetdesk.operators.ranking`.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,18 @@ def _hex_int(h: Column, start: int, length: int) -> Column:
     return F.conv(F.substring(h, start, length), 16, 10).cast("long")
 
 
+def fit_columns(width: Column, height: Column, bound: int = IMAGE_BOUND) -> dict[str, Column]:
+    """oversize, and the size that keeps an image's shape within ``bound``."""
+    longest = F.greatest(width, height)
+    oversize = (width > bound) | (height > bound)
+
+    def fitted(side: Column) -> Column:
+        shrunk = F.greatest(F.lit(1), F.call_function("div", side * bound, longest))
+        return F.when(oversize, shrunk).otherwise(side).cast("long").try_cast("int")
+
+    return {"oversize": oversize, "fit_width": fitted(width), "fit_height": fitted(height)}
+
+
 def image_profile_columns(image: Column, bound: int = IMAGE_BOUND) -> dict[str, Column]:
     """mime, width, height, oversize, fit_width, fit_height and data_uri of an
     image, read from its header bytes only (no decoding)."""
@@ -118,19 +131,13 @@ def image_profile_columns(image: Column, bound: int = IMAGE_BOUND) -> dict[str,
     gif_h = F.when(F.length(head) >= 20, F.conv(F.concat(F.substring(head, 19, 2), F.substring(head, 17, 2)), 16, 10))
     width = F.when(is_png, png_w).when(is_gif, gif_w.cast("long"))
     height = F.when(is_png, png_h).when(is_gif, gif_h.cast("long"))
-    longest = F.greatest(width, height)
-    oversize = (width > bound) | (height > bound)
-    fit_w = F.when(oversize, F.greatest(F.lit(1), F.call_function("div", width * bound, longest))).otherwise(width)
-    fit_h = F.when(oversize, F.greatest(F.lit(1), F.call_function("div", height * bound, longest))).otherwise(height)
     encoded = F.regexp_replace(F.base64(image), r"[\r\n]", "")
     return {
         "mime": mime,
         # Out-of-range header values read as unknown rather than failing.
         "width": width.try_cast("int"),
         "height": height.try_cast("int"),
-        "oversize": oversize,
-        "fit_width": fit_w.cast("long").try_cast("int"),
-        "fit_height": fit_h.cast("long").try_cast("int"),
+        **fit_columns(width, height, bound),
         "data_uri": F.when(mime.isNotNull(), F.concat(F.lit("data:"), mime, F.lit(";base64,"), encoded)),
     }
 
@@ -146,6 +153,41 @@ def image_profile(evidence: DataFrame, bound: int = IMAGE_BOUND, with_uri: bool
     )
 
 
+def jpeg_size(image: bytes) -> tuple[int | None, int | None]:
+    """Width and height from a JPEG's frame header, found by stepping over the segments
+    before it; nulls where there is no sound one."""
+    unknown = None, None
+    at = 2
+    while at < len(image) and image[at] == 0xFF:
+        while at < len(image) and image[at] == 0xFF:
+            at += 1
+        marker, length = image[at : at + 1], int.from_bytes(image[at + 1 : at + 3])
+        if marker == b"\x01" or b"\xd0" <= marker <= b"\xd7":
+            at += 1
+            continue
+        if marker in (b"", b"\xd9", b"\xda") or length < 2 or at + 3 > len(image):
+            return unknown
+        if b"\xc0" <= marker <= b"\xcf" and marker not in (b"\xc4", b"\xc8", b"\xcc"):
+            height, width = int.from_bytes(image[at + 4 : at + 6]), int.from_bytes(image[at + 6 : at + 8])
+            return (width, height) if width and height and at + 8 <= len(image) else unknown
+        at += 1 + length
+    return unknown
+
+
+def jpeg_sizes(evidence: DataFrame, bound: int = IMAGE_BOUND) -> DataFrame:
+    """Size of each JPEG photo and its fit within ``bound``, one row per evidence id.
+    ``evidence`` may repeat identical rows; they go once the bytes are reduced to sizes."""
+
+    @F.pandas_udf("width int, height int")
+    def size(images: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([jpeg_size(i) for i in images], columns=["width", "height"], dtype="Int32")
+
+    jpegs = evidence.filter(F.startswith(F.hex(F.substring("image", 1, 3)), F.lit(JPEG_SIGNATURE)))
+    sizes = jpegs.select("evidence_id", size("image").alias("_size")).select("evidence_id", "_size.*")
+    fits = fit_columns(F.col("width").cast("long"), F.col("height").cast("long"), bound)
+    return sizes.dropDuplicates(["evidence_id"]).select("*", *[c.alias(name) for name, c in fits.items()])
+
+
 def photo_facts(evidence: DataFrame) -> DataFrame:
     """Small per-photo facts computed where the photo is read, one row per
     evidence id: request_id, name, whether an image is present, its length,

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetdesk.operators import billing, evidence as E, numbering, report as R, sync, tax
+from fleetdesk.operators import billing, documents, evidence as E, numbering, report as R, sync, tax
 from fleetdesk.plans import billing as billing_queries, params
 from fleetdesk.plans import changes as change_queries, reports as report_queries
 from fleetdesk.sources import schemas
@@ -134,10 +134,11 @@ def request_intake_job(
     write_table(new_rows, paths["new_requests"])
     write_table(counter, paths["counter"], partitions=1)
     stored_new = spark.read.parquet(paths["new_requests"])
-    stored_new.write.mode("append").parquet(requests_table)
     rows = billing.charge_rows(stored_new, product, currencies, as_of, tz)
     write_table(billing.charge_upsert(charges, rows), paths["rental_charges"])
     write_table(billing.rental_currency_update(rental_lines, stored_new), paths["rental_lines"])
+    # Last, so that a run that fails earlier can be repeated without adding requests twice.
+    stored_new.write.mode("append").parquet(requests_table)
     return paths
 
 
@@ -207,14 +208,37 @@ def request_update_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["requests"]).select("request_id", *schemas.PATCHABLE_FIELDS)
 
 
-def charge_sync_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The rental charges table after replaying every change's billing effect."""
+def _replay(spark: SparkSession, folder: str) -> tuple[sync.UpdateResult, str]:
+    """Every change's effects, not yet written but for shared steps, and the run's folder."""
     t = Tables(spark, folder)
-    paths = request_update_job(
-        t.requests, t.request_changes, t.rental_charges, t.rental_lines, t.products, t.currencies,
-        new_run_folder(spark, "replay"), params.NEXT_NUMBER, params.TZ,
+    run = new_run_folder(spark, "replay")
+    result = sync.apply_updates(
+        t.requests, t.request_changes, t.rental_charges, t.rental_lines, tax.fetch_charge_product(t.products),
+        t.currencies, params.NEXT_NUMBER, params.TZ, stage=stager(f"{run}/staged"),
     )
-    return spark.read.parquet(paths["rental_charges"])
+    return result, run
+
+
+def charge_sync_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental charges table after replaying every change's billing effect."""
+    result, run = _replay(spark, folder)
+    return stager(run)(result.charges, "rental_charges")
+
+
+def charge_sync_replay_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental lines with the currency last billed on each by the changes."""
+    result, run = _replay(spark, folder)
+    return stager(run)(result.rental_lines, "rental_lines")
+
+
+CHARGE_SYNC_REPLAY_LINES_SQL = f"""
+WITH billed AS (
+  SELECT rental_line_id, arg_max(currency_id, (change_id, request_id)) AS currency
+  FROM ({change_queries.SYNC_TRIGGERS_SQL}) JOIN ({change_queries.REQUEST_PATCH_SQL}) USING (change_id, request_id)
+  WHERE rental_line_id IS NOT NULL AND currency_id IS NOT NULL GROUP BY rental_line_id)
+SELECT l.* REPLACE (coalesce(b.currency, l.service_currency_id) AS service_currency_id)
+FROM rental_lines l LEFT JOIN billed b USING (rental_line_id)
+"""
 
 
 # ------------------------------------------------------------ evidence
@@ -322,6 +346,34 @@ def report_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def report_parts_job(t: Tables, requests: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
+    """Write the report sections of the given requests and return them read back."""
+    evidence = t.evidence.join(requests.select("request_id"), "request_id", "left_semi")
+    parts = documents.report_parts(
+        requests, evidence, t.employees, t.partners, t.vehicles, t.equipment, t.currencies, as_of
+    )
+    return stager(out)(parts, "report_parts")
+
+
+def report_documents_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's nine report sections in a fixed markup, photos in parts of their own."""
+    t = Tables(spark, folder)
+    return report_parts_job(t, t.requests, new_run_folder(spark, "sections"), params.AS_OF)
+
+
+def report_print_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that users picked, per print job and in the order picked. A request
+    picked by several jobs is assembled once."""
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "prints")
+    picked = stager(run)(documents.picked_requests(t.print_jobs, t.requests), "picked")
+    parts = report_parts_job(t, t.requests.join(picked, "request_id", "left_semi"), run, params.AS_OF)
+    printed = picked.join(parts, "request_id").select(
+        "print_id", "position", "request_id", "file_name", "section", "part", "html"
+    )
+    return stager(run)(printed, "printed")
+
+
 # ------------------------------------------------------------ reference SQL
 
 REQUEST_SNAPSHOT_LOAD_SQL = """

@@ -12,6 +12,11 @@ from fleetdesk.plans.sqlparts import DISTINCT_EVIDENCE, DISTINCT_REQUESTS
 from fleetdesk.sources.tables import Tables
 
 
+def evidence_jpeg_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each JPEG photo and its fit within the bound."""
+    return E.jpeg_sizes(Tables(spark, folder).raw("evidence"))
+
+
 def workshop_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Partners that may be assigned as a request's workshop."""
     return desk.workshop_candidates(Tables(spark, folder).partners)

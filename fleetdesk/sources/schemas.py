@@ -185,6 +185,13 @@ CURRENCIES = _fields(
     ("decimal_places", T.IntegerType()),
 )
 
+PRINT_JOBS = _fields(
+    ("print_id", ID),
+    ("ts", TS),
+    ("employee_id", ID),
+    ("request_ids", T.ArrayType(ID)),
+)
+
 # Table name -> (schema, key). Fact tables may carry identical repeated rows,
 # which share the key; reference tables have a unique key.
 TABLES: dict[str, tuple[T.StructType, str]] = {
@@ -200,6 +207,7 @@ TABLES: dict[str, tuple[T.StructType, str]] = {
     "cities": (CITIES, "city_id"),
     "products": (PRODUCTS, "product_id"),
     "currencies": (CURRENCIES, "currency_id"),
+    "print_jobs": (PRINT_JOBS, "print_id"),
 }
 
 # Tables whose rows may be delivered more than once (identical copies).

@@ -8,10 +8,10 @@ import os
 import pytest
 
 from conftest import data_dir
-from fleetdesk.plans import analytics, billing, changes, jobs, reports, streams
+from fleetdesk.plans import analytics, billing, changes, jobs, rentals, reports, streams
 from oracle import assert_same
 
-MODULES = [billing, changes, reports, analytics, jobs, streams]
+MODULES = [billing, changes, reports, analytics, jobs, rentals, streams]
 
 # Query functions whose reference SQL is stated under another name.
 ALIASES = {

@@ -25,6 +25,34 @@ from fleetdesk.plans import jobs
 from fleetdesk.sources import schemas
 from fleetdesk.sources.tables import SchemaMismatch, new_run_folder, read_declared
 
+# Made-up JPEG headers: a preview with a size of its own, then the frame of 4000 x 2000.
+PREVIEW = bytes.fromhex("FFE1000BFFC0000908006400")
+FRAME = bytes.fromhex("FFC2000B0807D00FA0")
+
+
+@pytest.mark.parametrize(
+    ("image", "size"),
+    [
+        (b"\xff\xd8" + PREVIEW + b"\x00" + FRAME, (4000, 2000)),
+        (b"\xff\xd8\xff\xff\x01\xff\xd0\xff" + FRAME, (4000, 2000)),
+        (b"\xff\xd8" + FRAME[:-1], (None, None)),
+        (b"\xff\xd8\xff\xda\x00\x02" + FRAME, (None, None)),
+        (b"\xff\xd8\xff\xe0\x00\x01" + FRAME, (None, None)),
+        (b"\xff\xd8\x00" + FRAME, (None, None)),
+        (b"\xff\xd8\xff", (None, None)),
+    ],
+)
+def test_jpeg_size_comes_from_the_first_frame_header(image, size):
+    assert E.jpeg_size(image) == size
+
+
+def test_jpeg_sizes_fit_the_bound_once_per_photo(spark):
+    image = b"\xff\xd8" + FRAME
+    rows = [(1, image), (1, image), (2, b"\xff\xd8\xff"), (3, b"GIF89a"), (4, None)]
+    found = E.jpeg_sizes(spark.createDataFrame(rows, "evidence_id long, image binary"))
+    assert sorted(map(tuple, found.collect())) == [(1, 4000, 2000, True, 1920, 960), (2, None, None, None, None, None)]
+
+
 AS_OF = dt.datetime(2025, 1, 1, 3, 0, 0)
 TZ = "America/Lima"
 NAME = "Cargo por Daños y Desgaste"
