@@ -5,6 +5,10 @@ Two generative models over hashed n-grams are counted: one of target text
 log ratio of their probabilities for it. Adding Gumbel noise to the log weights
 and keeping the k largest draws k documents without replacement in proportion to
 their weights.
+
+Toxic text reads like any other but for a few words, so it has a model of its own:
+words, and word beginnings for inflected and compound ones, that stand in clearly
+more toxic documents than in others. Texts with many of them are never drawn.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetdesk.llm.common import stored
 from fleetdesk.llm.textarrays import (
     WHITE_SPACE,
+    lower_ascii,
     mix,
     prefix_hashes,
     range_hashes,
@@ -30,13 +35,19 @@ from fleetdesk.operators.ranking import consecutive_numbers
 
 BUCKETS = 1 << 16
 
-#: Most labelled documents that the target model is fitted on.
-SAMPLE = 20_000
+WORD_BUCKETS = 1 << 20
+
+#: Bytes of a word's beginning that count as a feature of their own.
+BEGINNINGS = (4, 6)
+
+#: Most labelled documents that the models are fitted on.
+SAMPLE = 30_000
 
 #: Share of good labelled documents whose weight may lie below the last one drawn.
 SPARED = 0.0005
 
 _WHITE = separator_table(WHITE_SPACE)
+_NO_LETTER = separator_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -56,6 +67,76 @@ def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
         yield first, len(offsets) - 1, buckets, np.concatenate([rows[: len(codes)][inside], owners[1:][pair]])
 
 
+def _word_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, words per row, buckets, their rows) per slice: lower-cased words, and
+    the beginnings of longer ones."""
+    for first, data, offsets in text_slices(column):
+        lowered = lower_ascii(data)
+        starts, ends, owners = words(lowered, offsets, _NO_LETTER)
+        sums = prefix_hashes(lowered)
+        hashes, rows = [range_hashes(sums, starts, ends)], [owners]
+        for length in BEGINNINGS:
+            longer = ends - starts > length
+            hashes.append(range_hashes(sums, starts[longer], starts[longer] + length))
+            rows.append(owners[longer])
+        buckets = (np.concatenate(hashes) & np.uint64(WORD_BUCKETS - 1)).astype(np.int64)
+        yield first, np.bincount(owners, minlength=len(offsets) - 1), buckets, np.concatenate(rows)
+
+
+def _toxic_words(marked: DataFrame) -> np.ndarray:
+    """Per word bucket, the log ratio of its shares of toxic and of other documents, or 0
+    where their difference may be chance. ``marked`` has text and toxic, true or false."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, WORD_BUCKETS), dtype=np.int64)
+        docs = np.zeros(2, dtype=np.int64)
+        for batch in batches:
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
+            docs += np.bincount(toxic, minlength=2)
+            for first, _, buckets, rows in _word_features(batch.column("text")):
+                once = np.unique(rows * WORD_BUCKETS + buckets)
+                np.add.at(total, (toxic[first + once // WORD_BUCKETS], once % WORD_BUCKETS), 1)
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_pydict(
+            {"bucket": np.append(used, -1)}
+            | {name: np.append(total[k][used], docs[k]) for k, name in enumerate(("other", "toxic"))}
+        )
+
+    rows = (
+        marked.mapInArrow(count, "bucket long, other long, toxic long")
+        .groupBy("bucket")
+        .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+        .filter("toxic > 0")
+        .toArrow().to_pandas()
+    )
+    ratio = np.zeros(WORD_BUCKETS)
+    docs = rows[rows.bucket == -1]
+    if docs.empty or not docs.other.item():
+        return ratio
+    rows = rows[rows.bucket >= 0]
+    found = np.stack([rows.other, rows.toxic]).astype(float)
+    whole = np.array([[docs.other.item()], [docs.toxic.item()]], dtype=float)
+    expected = found.sum(axis=0) * whole / whole.sum()
+    surprise = 2 * (found * np.log(np.maximum(found, 1) / expected)).sum(axis=0)
+    logs = np.log((found + 0.5) / (whole + 1))
+    clear = (surprise > 2 * np.log(WORD_BUCKETS)) & (logs[1] > logs[0])
+    ratio[rows.bucket[clear]] = (logs[1] - logs[0])[clear]
+    return ratio
+
+
+def dividing_value(low: np.ndarray, high: np.ndarray) -> float | None:
+    """The value that best has ``low`` below and ``high`` above it, both counting by their
+    shares; the middle of the widest gap of equally good ones. None if nothing divides them."""
+    values = np.unique(np.concatenate([low, high]))
+    if not len(low) or not len(high) or len(values) < 2:
+        return None
+    below = [np.searchsorted(np.sort(x), values[:-1], side="right") / len(x) for x in (low, high)]
+    apart = below[0] - below[1]
+    best = np.flatnonzero(np.isclose(apart, apart.max()))
+    at = best[np.argmax(np.diff(values)[best])]
+    return float(values[at : at + 2].mean()) if apart[at] > 0 else None
+
+
 def _counts(docs: DataFrame) -> np.ndarray:
     """Per bucket, how often it occurs in raw and in target text; (text, target) rows.
     Each task sends one row per bucket at most."""
@@ -81,48 +162,78 @@ def _counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
-def importance_weights(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """(doc_id, log_weight) for every document, given at most ``SAMPLE`` ids of good ones.
+def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """(doc_id, log_weight, toxicity) for every document, given at most ``SAMPLE`` labelled
+    ones: doc_id, target, toxic.
 
-    The target model is fitted on those; the raw model counts all documents. A null or
-    empty text has weight 1 (log 0). Without good documents every weight is 1."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left")
+    The target model is fitted on those marked as target; the raw model counts all
+    documents. A null or empty text has weight 1 (log 0). Without target documents every
+    weight is 1. Toxicity is the mean weight of a text's words in the toxic model, 0
+    without toxic labels."""
+    marked = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id", "left")
     raw, target = _counts(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")))
     ratio = np.zeros(BUCKETS + 2)
     for part in (slice(0, BUCKETS), slice(BUCKETS, BUCKETS + 2)):
         if target[part].sum():
             smooth = [(x[part] + 0.5) / (x[part] + 0.5).sum() for x in (target, raw)]
             ratio[part] = np.log(smooth[0] / smooth[1])
-    shared = docs.sparkSession.sparkContext.broadcast(ratio)
+    toxic_words = _toxic_words(marked.filter("toxic IS NOT NULL").select("text", "toxic"))
+    shared = docs.sparkSession.sparkContext.broadcast((ratio, toxic_words))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratio, toxic_words = shared.value
         for batch in batches:
-            logs = np.zeros(batch.num_rows)
+            logs, toxicity = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for first, n, buckets, rows in _features(batch.column("text")):
-                logs[first : first + n] = np.bincount(rows, weights=shared.value[buckets], minlength=n)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "log_weight": logs})
-
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double")
+                logs[first : first + n] = np.bincount(rows, weights=ratio[buckets], minlength=n)
+            for first, count, buckets, rows in _word_features(batch.column("text")):
+                found = np.bincount(rows, weights=toxic_words[buckets], minlength=len(count))
+                toxicity[first : first + len(count)] = found / np.maximum(count, 1)
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "log_weight": logs, "toxicity": toxicity})
+
+    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, toxicity double")
+
+
+def _labelled(labels: DataFrame) -> DataFrame:
+    """(doc_id, good, toxic, target) of at most ``SAMPLE`` labelled documents, drawn by a
+    hash of their ids. The worse of several labels holds; target text is good and not toxic."""
+    toxic = F.max("toxic") == 1 if "toxic" in labels.columns else F.lit(None).cast("boolean")
+    return (
+        labels.groupBy("doc_id")
+        .agg((F.min("quality") == 1).alias("good"), toxic.alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(SAMPLE)
+        .withColumn("target", F.coalesce(F.col("good") & ~F.coalesce("toxic", F.lit(False)), F.lit(False)))
+    )
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
     """Every document with its log_weight, its noisy key and whether it was drawn:
     doc_id, log_weight, key, selected.
 
-    ``k`` is how many to draw. By default as many as weigh at least what all but
-    ``SPARED`` of the good labelled documents weigh, so good text passes and the rest,
-    however much there is, does not. Good documents are those labelled quality 1; at most
-    ``SAMPLE`` of them are used, drawn by a hash of their ids. The noise follows from
-    doc_id and ``seed``, so a draw can be repeated. Equal keys go by doc_id. Without good
-    labels all documents weigh the same and all are drawn."""
-    good = labels.filter(F.col("quality") == 1).select("doc_id").distinct()
-    drawn = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).withColumn("target", F.lit(True))
+    Documents that the toxic model marks are never drawn. Its limit is the toxicity that
+    best divides the labelled toxic documents from the others.
+
+    ``k`` is how many to draw of the rest. By default as many as weigh at least what all
+    but ``SPARED`` of the target documents weigh, so good text passes and the rest,
+    however much there is, does not. Target documents are those labelled quality 1 and
+    not toxic. The noise follows from doc_id and ``seed``, so a draw can be repeated.
+    Equal keys go by doc_id. Without good labels all documents weigh the same and all
+    that aren't toxic are drawn."""
+    labelled = stored(_labelled(labels), "importance-labels")
     uniform = F.xxhash64("doc_id", F.lit(seed)).cast("double") / 2.0**64 + 0.5
     noise = -F.log(-F.log(F.least(F.greatest(uniform, F.lit(1e-12)), F.lit(1 - 1e-12))))
-    keyed = stored(importance_weights(docs, drawn).withColumn("key", F.col("log_weight") + noise), "importance-keys")
+    weights = importance_weights(docs, labelled.select("doc_id", "target", "toxic"))
+    keyed = stored(weights.withColumn("key", F.col("log_weight") + noise), "importance-keys")
+    known = keyed.join(F.broadcast(labelled), "doc_id").select("log_weight", "toxicity", "target", "toxic").toPandas()
+    limit = dividing_value(*(known.toxicity[known.toxic.eq(x)].to_numpy() for x in (False, True)))
+    rejected = F.col("toxicity") > (float("inf") if limit is None else limit)
     if k is None:
-        lowest = F.expr(f"percentile_disc({SPARED}) WITHIN GROUP (ORDER BY log_weight)")
-        least = keyed.join(F.broadcast(drawn), "doc_id").agg(lowest).first()[0]
-        k = keyed.filter(F.col("log_weight") >= (float("-inf") if least is None else least)).count()
-    placed = consecutive_numbers(keyed.withColumn("_down", -F.col("key")), ["_down", "doc_id"], "_place")
-    return placed.select("doc_id", "log_weight", "key", (F.col("_place") <= k).alias("selected"))
+        target = known.log_weight[known.target]
+        least = target.quantile(SPARED, interpolation="lower") if len(target) else float("-inf")
+        k = keyed.filter(~rejected & (F.col("log_weight") >= float(least))).count()
+    ranked = keyed.withColumn("_rejected", rejected.cast("int")).withColumn("_down", -F.col("key"))
+    placed = consecutive_numbers(ranked, ["_rejected", "_down", "doc_id"], "_place")
+    return placed.select(
+        "doc_id", "log_weight", "key", ((F.col("_rejected") == 0) & (F.col("_place") <= k)).alias("selected")
+    )
