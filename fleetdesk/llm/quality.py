@@ -8,7 +8,9 @@ their weights.
 
 Toxic text reads like any other but for a few words, so it has a model of its own:
 words, and word beginnings for inflected and compound ones, that stand in clearly
-more toxic documents than in others. Texts with many of them are never drawn.
+more toxic documents than in others. Texts with many of them are never drawn, and
+neither is junk: texts whose n-grams weigh as little on average as those of documents
+labelled bad, however long or short they are.
 """
 
 from __future__ import annotations
@@ -43,9 +45,6 @@ BEGINNINGS = (4, 6)
 #: Most labelled documents that the models are fitted on.
 SAMPLE = 30_000
 
-#: Share of good labelled documents whose weight may lie below the last one drawn.
-SPARED = 0.0005
-
 _WHITE = separator_table(WHITE_SPACE)
 _NO_LETTER = separator_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 
@@ -163,12 +162,13 @@ def _counts(docs: DataFrame) -> np.ndarray:
 
 
 def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(doc_id, log_weight, toxicity) for every document, given at most ``SAMPLE`` labelled
-    ones: doc_id, target, toxic.
+    """(doc_id, log_weight, fit, toxicity) for every document, given at most ``SAMPLE``
+    labelled ones: doc_id, target, toxic.
 
     The target model is fitted on those marked as target; the raw model counts all
     documents. A null or empty text has weight 1 (log 0). Without target documents every
-    weight is 1. Toxicity is the mean weight of a text's words in the toxic model, 0
+    weight is 1. Fit is the mean log weight of a text's byte n-grams plus that of its word
+    pairs, so it doesn't depend on length. Toxicity is the mean weight of a text's words in the toxic model, 0
     without toxic labels."""
     marked = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id", "left")
     raw, target = _counts(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")))
@@ -183,15 +183,21 @@ def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratio, toxic_words = shared.value
         for batch in batches:
-            logs, toxicity = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+            logs, fit, toxicity = np.zeros((3, batch.num_rows))
             for first, n, buckets, rows in _features(batch.column("text")):
-                logs[first : first + n] = np.bincount(rows, weights=ratio[buckets], minlength=n)
+                pairs = int(np.searchsorted(buckets >= BUCKETS, True))
+                for part in (slice(0, pairs), slice(pairs, None)):
+                    total = np.bincount(rows[part], weights=ratio[buckets[part]], minlength=n)
+                    logs[first : first + n] += total
+                    fit[first : first + n] += total / np.maximum(np.bincount(rows[part], minlength=n), 1)
             for first, count, buckets, rows in _word_features(batch.column("text")):
                 found = np.bincount(rows, weights=toxic_words[buckets], minlength=len(count))
                 toxicity[first : first + len(count)] = found / np.maximum(count, 1)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "log_weight": logs, "toxicity": toxicity})
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch.column("doc_id"), "log_weight": logs, "fit": fit, "toxicity": toxicity}
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, toxicity double")
+    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, fit double, toxicity double")
 
 
 def _labelled(labels: DataFrame) -> DataFrame:
@@ -211,29 +217,29 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     """Every document with its log_weight, its noisy key and whether it was drawn:
     doc_id, log_weight, key, selected.
 
-    Documents that the toxic model marks are never drawn. Its limit is the toxicity that
-    best divides the labelled toxic documents from the others.
+    Junk and toxic documents are never drawn. The limits are the fit that best divides the
+    documents labelled good from those labelled bad, and the toxicity that best divides
+    the toxic ones from the others. Each side counts by its shares, so neither a single odd
+    label nor the number of labels moves a limit much. Without bad labels the limit is the
+    least fit of a good document.
 
-    ``k`` is how many to draw of the rest. By default as many as weigh at least what all
-    but ``SPARED`` of the target documents weigh, so good text passes and the rest,
-    however much there is, does not. Target documents are those labelled quality 1 and
-    not toxic. The noise follows from doc_id and ``seed``, so a draw can be repeated.
-    Equal keys go by doc_id. Without good labels all documents weigh the same and all
-    that aren't toxic are drawn."""
+    ``k`` is how many to draw of the rest, by default all. The noise follows from doc_id
+    and ``seed``, so a draw can be repeated. Equal keys go by doc_id. Without good labels
+    all documents weigh the same and only toxic ones are rejected."""
     labelled = stored(_labelled(labels), "importance-labels")
     uniform = F.xxhash64("doc_id", F.lit(seed)).cast("double") / 2.0**64 + 0.5
     noise = -F.log(-F.log(F.least(F.greatest(uniform, F.lit(1e-12)), F.lit(1 - 1e-12))))
     weights = importance_weights(docs, labelled.select("doc_id", "target", "toxic"))
     keyed = stored(weights.withColumn("key", F.col("log_weight") + noise), "importance-keys")
-    known = keyed.join(F.broadcast(labelled), "doc_id").select("log_weight", "toxicity", "target", "toxic").toPandas()
-    limit = dividing_value(*(known.toxicity[known.toxic.eq(x)].to_numpy() for x in (False, True)))
-    rejected = F.col("toxicity") > (float("inf") if limit is None else limit)
-    if k is None:
-        target = known.log_weight[known.target]
-        least = target.quantile(SPARED, interpolation="lower") if len(target) else float("-inf")
-        k = keyed.filter(~rejected & (F.col("log_weight") >= float(least))).count()
+    known = keyed.join(F.broadcast(labelled), "doc_id").select("fit", "toxicity", "good", "toxic").toPandas()
+    bad, good = (known.fit[known.good.eq(x)].to_numpy() for x in (False, True))
+    least = dividing_value(bad, good) if len(bad) else good.min(initial=np.inf)
+    most = dividing_value(*(known.toxicity[known.toxic.eq(x)].to_numpy() for x in (False, True)))
+    junk = F.col("fit") < float(least) if least is not None and len(good) else F.lit(False)
+    rejected = junk | (F.col("toxicity") > most if most is not None else F.lit(False))
     ranked = keyed.withColumn("_rejected", rejected.cast("int")).withColumn("_down", -F.col("key"))
     placed = consecutive_numbers(ranked, ["_rejected", "_down", "doc_id"], "_place")
-    return placed.select(
-        "doc_id", "log_weight", "key", ((F.col("_rejected") == 0) & (F.col("_place") <= k)).alias("selected")
-    )
+    drawn = F.col("_rejected") == 0
+    if k is not None:
+        drawn &= F.col("_place") <= k
+    return placed.select("doc_id", "log_weight", "key", drawn.alias("selected"))
