@@ -44,6 +44,16 @@ class Rule:
     min_length: int = 1
 
 
+_BREAK = r"(?:[ \t\r\n]|\\+[nrt])+"
+#: A key from its first line to its last. Where the last is missing: headers, full lines of
+#: base64 and a shorter one that stands alone. Line breaks may be written as \n.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*)*(?:{_BREAK}[A-Za-z0-9+/]{{40,}}={{0,2}})*"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]+={{0,2}}(?=[ \t]*(?:[\r\n\\\"']|\Z)))?)"
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -56,7 +66,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]+", min_length=24),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
     Rule("service_key", r"AIza[A-Za-z0-9_-]+", min_length=39),
 )
