@@ -24,9 +24,10 @@ def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, once if its row
+    is repeated."""
     kept = similar_documents(docs, size=5, similarity=0.8).filter("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
