@@ -11,6 +11,8 @@ from fleetdesk.llm.common import read_corpus_table, stored, tokenizer_path
 from fleetdesk.llm.decontaminate import benchmark_overlaps
 from fleetdesk.llm.jaccard import similar_documents
 from fleetdesk.llm.language import identify_languages, learn_languages
+from fleetdesk.llm.lexical import rank_documents
+from fleetdesk.llm.passages import remove_passages
 from fleetdesk.llm.piece_tokens import encode_pieces
 from fleetdesk.llm.quality import resample
 from fleetdesk.llm.repeats import remove_repeats
@@ -73,3 +75,14 @@ def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 50-byte strings of earlier ones, and a digest of the rest."""
     return remove_repeats(read_corpus_table(spark, folder, "documents")).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words or more that stand
+    elsewhere too, and a digest of the others."""
+    return remove_passages(read_corpus_table(spark, folder, "documents")).drop("kept")

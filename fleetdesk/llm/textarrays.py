@@ -65,6 +65,13 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sequence_sums(values: np.ndarray) -> np.ndarray:
+    """As ``prefix_hashes``, over 64-bit values in place of bytes."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table("base", _BASE, len(values))[: len(values)], out=sums[1:])
+    return sums
+
+
 _BYTE_VALUES = mix(np.arange(256, dtype=np.uint64), seed=7)
 
 
