@@ -97,12 +97,14 @@ def charge_upsert(
     charges: DataFrame,
     rows: DataFrame,
     insert_order: Sequence[str] = ("request_id",),
+    next_id: int | None = None,
 ) -> DataFrame:
     """Upsert ``rows`` (one per key) into ``charges``.
 
     A key with existing charges updates only its lowest charge_id; other
     charges are untouched. New keys get ids after the largest existing one,
-    in ``insert_order``. Applying the same rows again changes nothing.
+    in ``insert_order``; ``next_id`` says where they start if ``charges`` isn't the
+    whole table. Applying the same rows again changes nothing.
     """
     targets = existing_charge(charges).select(*CHARGE_KEY, F.col("charge_id").alias("_target"))
     matched = rows.join(targets, CHARGE_KEY, "left")
@@ -119,7 +121,7 @@ def charge_upsert(
     )
     fresh = matched.filter(F.col("_target").isNull()).drop("_target")
     # The largest existing id, as a scalar subquery evaluated inside the job.
-    start = charges.select(F.coalesce(F.max("charge_id"), F.lit(0)) + 1).scalar()
+    start = next_id or charges.select(F.coalesce(F.max("charge_id"), F.lit(0)) + 1).scalar()
     inserted = consecutive_numbers(fresh, list(insert_order), "charge_id", start=start)
     return updated.select(*CHARGE_COLUMNS).unionByName(inserted.select(*CHARGE_COLUMNS))
 

@@ -15,6 +15,7 @@ all changes does not end up in a single task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,20 +41,33 @@ def names_trigger() -> Column:
     return F.arrays_overlap(F.col("changed_fields"), F.array(*[F.lit(f) for f in TRIGGER_FIELDS]))
 
 
-def touches(changes: DataFrame, requests: DataFrame, base_extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per change and distinct existing request it names, with the
-    change's values as ``v_<field>`` and the request's base values as
-    ``base_<field>``. Ids naming no request are ignored."""
-    exploded = changes.select(
+def touched_ids(changes: DataFrame) -> DataFrame:
+    """One row per change and distinct request id it names, with the change's
+    values as ``v_<field>``."""
+    return changes.select(
         "change_id",
         "ts",
         "changed_fields",
         *[F.col(f).alias(f"v_{f}") for f in PATCHABLE_FIELDS],
         F.explode(F.array_distinct("request_ids")).alias("request_id"),
     )
+
+
+def touches(
+    changes: DataFrame, requests: DataFrame, base_extra: tuple[str, ...] = (), first_touch: bool = False
+) -> DataFrame:
+    """``touched_ids`` of existing requests, with the request's base values as
+    ``base_<field>``. Ids naming no request are ignored.
+
+    ``first_touch`` adds the first change of each request. It is found before the
+    base rows are joined, where a request that very many changes touch is reduced
+    ahead of the shuffle."""
+    exploded = touched_ids(changes)
     base = requests.select(
         "request_id", *[F.col(f).alias(f"base_{f}") for f in PATCHABLE_FIELDS], *base_extra
     )
+    if first_touch:
+        base = base.join(exploded.groupBy("request_id").agg(F.min("change_id").alias("first_touch")), "request_id")
     return exploded.join(base, "request_id")
 
 
@@ -66,21 +80,21 @@ def resolved(field: str, state_col: str) -> Column:
     return F.when(F.col(state_col).isNotNull(), F.col(f"{state_col}.v")).otherwise(F.col(f"base_{field}"))
 
 
-def backfill_events(pairs: DataFrame, next_number: int | None, tz: str) -> DataFrame:
+def backfill_events(pairs: DataFrame, next_number: int | Callable[[int], int] | None, tz: str) -> DataFrame:
     """(change_id, request_id, ts, report_number, counter) for every numbering
     event of the update backfill, counters in (change_id, request_id) order.
+    ``pairs`` are touches with their ``first_touch``.
 
     After every touch a request holds a number (given or backfilled), so a
     request is numbered at a change exactly when the change sets its number
     to a missing value, or when it is the request's first touch, the change
     leaves the number alone and the base number is missing.
     """
-    first = pairs.groupBy("request_id").agg(F.min("change_id").alias("_first_touch"))
     named = names("report_number")
     need = (named & X.unnumbered(F.col("v_report_number"))) | (
-        ~named & (F.col("change_id") == F.col("_first_touch")) & X.unnumbered(F.col("base_report_number"))
+        ~named & (F.col("change_id") == F.col("first_touch")) & X.unnumbered(F.col("base_report_number"))
     )
-    events = pairs.join(first, "request_id").filter(need).select("change_id", "request_id", "ts")
+    events = pairs.filter(need).select("change_id", "request_id", "ts")
     if next_number is None:
         return events.select(
             "change_id", "request_id", "ts", F.lit(X.PENDING_NUMBER).alias("report_number"),
@@ -138,18 +152,17 @@ def snapshot_as_of(requests: DataFrame, changes: DataFrame, instant: dt.datetime
     """Requests as of ``instant``: changes time-stamped before it applied in
     call order, without number backfill."""
     before = changes.filter(F.col("ts") < X.instant(instant))
-    pairs = touches(before, requests)
-    return apply_final(requests, pairs, {f: value_setter(f) for f in PATCHABLE_FIELDS})
+    return apply_final(requests, touched_ids(before), {f: value_setter(f) for f in PATCHABLE_FIELDS})
 
 
 def update_batch(
-    requests: DataFrame, changes: DataFrame, next_number: int | None, tz: str
+    requests: DataFrame, changes: DataFrame, next_number: int | Callable[[int], int] | None, tz: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply all changes with number backfill.
 
     Returns (new request table, backfill events, touched pairs with their
     backfilled numbers)."""
-    pairs = touches(changes, requests)
+    pairs = touches(changes, requests, first_touch=True)
     events = backfill_events(pairs, next_number, tz)
     marked = with_backfill(pairs, events)
     new = apply_final(requests, marked, effective_setters(PATCHABLE_FIELDS))

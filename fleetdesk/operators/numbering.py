@@ -8,6 +8,7 @@ has no gaps and does not depend on how the data is partitioned.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def local_year_of(as_of: dt.datetime, tz: str) -> int:
 
 def report_numbering(
     rows: DataFrame,
-    next_number: int | None,
+    next_number: int | Callable[[int], int] | None,
     as_of: dt.datetime,
     tz: str,
 ) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +40,8 @@ def report_numbering(
     Returns (rows with ``report_number`` filled and ``assigned``, the one-row
     table holding the counter's next value). Supplied numbers stay and use no
     counter value. Without a sequence (``next_number`` None) assigned rows get
-    '/', which a later insert retries.
+    '/', which a later insert retries. ``next_number`` may be a function that reserves
+    so many numbers and gives the first.
     """
     need = X.unnumbered("report_number")
     todo = rows.filter(need)
@@ -53,5 +55,6 @@ def report_numbering(
     filled = numbered.withColumn(
         "report_number", X.format_report_number(F.col("_counter"), F.lit(year))
     ).withColumn("assigned", F.lit(True))
-    counter = numbered.agg((F.coalesce(F.max("_counter"), F.lit(next_number - 1)) + 1).alias("next_number"))
+    unused = None if callable(next_number) else next_number
+    counter = numbered.agg(F.coalesce(F.max("_counter") + 1, F.lit(unused)).cast("long").alias("next_number"))
     return done.unionByName(filled.drop("_counter")), counter

@@ -16,7 +16,7 @@ after a lost executor.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,12 +36,13 @@ def consecutive_numbers(
     df: DataFrame,
     order_cols: Sequence[str],
     out_col: str,
-    start: int | Column = 1,
+    start: int | Column | Callable[[int], int] = 1,
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out_col`` numbering the rows start, start + 1, ... in ``order_cols``
     order. The order key must be unique; the numbers then do not depend on how
-    the input is partitioned."""
+    the input is partitioned. ``start`` may be a function that gives the first number for
+    the count of rows, such as a reservation from a shared counter."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = _range_partitions(df, partitions)
@@ -57,6 +58,8 @@ def consecutive_numbers(
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    if callable(start):
+        start = start(ranged.count())
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         ranged.join(F.broadcast(offsets), part == F.col("_part"))

@@ -97,17 +97,20 @@ def apply_updates(
     rental_lines: DataFrame,
     product: Row | None,
     currencies: DataFrame,
-    next_number: int | None,
+    next_number: int | Callable[[int], int] | None,
     tz: str,
     stage: Callable[[DataFrame, str], DataFrame] = _unstaged,
+    next_charge_id: int | None = None,
 ) -> UpdateResult:
     """Apply a batch of changes in call order: patch, backfill numbers,
     re-bill triggered requests and set line currencies.
 
     ``stage(df, name)`` may write an intermediate table and return it read
     back; the touched pairs and billed states feed several outputs, so
-    staging them cuts the lineage and computes them once."""
-    pairs = C.touches(changes, requests, base_extra=("company_id",))
+    staging them cuts the lineage and computes them once. The tables may be just the
+    parts that hold the touched requests and lines; then ``next_charge_id`` says where
+    new charge ids start."""
+    pairs = C.touches(changes, requests, base_extra=("company_id",), first_touch=True)
     events = stage(C.backfill_events(pairs, next_number, tz), "backfill")
     marked = stage(C.with_backfill(pairs, events), "touched")
     new_requests = C.apply_final(requests, marked, C.effective_setters(PATCHABLE_FIELDS))
@@ -116,7 +119,7 @@ def apply_updates(
     if product is None and not billing.billable(triggered).isEmpty():
         tax.require_charge_product(product)
     rows = replay_charge_rows(triggered, product, currencies, tz)
-    new_charges = billing.charge_upsert(charges, rows, insert_order=("_first_change", "request_id"))
+    new_charges = billing.charge_upsert(charges, rows, insert_order=("_first_change", "request_id"), next_id=next_charge_id)
     new_lines = replay_line_currencies(rental_lines, triggered)
     audit = C.change_log_from_states(states)
     return UpdateResult(new_requests, new_charges, new_lines, events, triggered, marked, audit)

@@ -48,7 +48,7 @@ SELECT change_id, request_id, {", ".join(f"{_after_sql(f)} AS {f}" for f in PATC
 def number_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers given to touched requests that still lack one after a change."""
     t = Tables(spark, folder)
-    pairs = C.touches(t.request_changes, t.requests)
+    pairs = C.touches(t.request_changes, t.requests, first_touch=True)
     return C.backfill_events(pairs, params.NEXT_NUMBER, params.TZ).select("change_id", "request_id", "report_number")
 
 

@@ -43,7 +43,7 @@ def request_snapshot_load_job(spark: SparkSession, raw_path: str, out: str) -> s
     The file is read with the declared schema (a missing column is an
     error), identical repeated rows are dropped, values are kept as they are.
     Returns the path of the written snapshot."""
-    raw = read_declared(spark, raw_path, schemas.REQUESTS, "requests")
+    raw = read_declared(spark, raw_path, schemas.REQUESTS, "requests", every_part=True)
     path = f"{out}/requests"
     write_table(raw.dropDuplicates(["request_id"]), path)
     return path

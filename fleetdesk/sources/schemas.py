@@ -185,6 +185,25 @@ CURRENCIES = _fields(
     ("decimal_places", T.IntegerType()),
 )
 
+DESK_CALLS = _fields(
+    ("call_id", ID),
+    ("ts", TS),
+    ("kind", T.StringType()),
+    ("request_id", ID),
+    ("changed_fields", T.ArrayType(T.StringType())),
+    ("company_id", ID),
+    ("rental_line_id", ID),
+    ("currency_id", ID),
+    ("charge_amount", MONEY),
+    ("report_number", T.StringType()),
+)
+
+PHOTO_FILES = _fields(
+    ("photo_id", ID),
+    ("evidence_id", ID),
+    ("image", T.BinaryType()),
+)
+
 PRINT_JOBS = _fields(
     ("print_id", ID),
     ("ts", TS),
@@ -208,7 +227,9 @@ TABLES: dict[str, tuple[T.StructType, str]] = {
     "products": (PRODUCTS, "product_id"),
     "currencies": (CURRENCIES, "currency_id"),
     "print_jobs": (PRINT_JOBS, "print_id"),
+    "desk_calls": (DESK_CALLS, "call_id"),
+    "photo_files": (PHOTO_FILES, "photo_id"),
 }
 
 # Tables whose rows may be delivered more than once (identical copies).
-REPEATING_TABLES = {"requests", "evidence", "request_changes"}
+REPEATING_TABLES = {"requests", "evidence", "request_changes", "desk_calls"}

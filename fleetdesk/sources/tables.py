@@ -1,12 +1,14 @@
 """Reading the desk's tables with their declared schemas, and writing results.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of parts). It is
-read with its declared schema after checking that every part holds every declared
-column, so a part missing a column is rejected instead of silently reading as nulls.
+read with its declared schema after checking that it holds every declared column. The
+snapshot load checks every part, so a part missing a column is rejected instead of
+silently reading as nulls.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -78,17 +80,19 @@ def _check_parts(spark: SparkSession, parts: list[str], names: list[str], what:
         raise SchemaMismatch(f"{what} lacks column(s) {found.missing} in {found.part}")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet at ``path`` with ``schema`` after checking the schema of its files.
+def read_declared(
+    spark: SparkSession, path: str, schema: T.StructType, what: str, every_part: bool = False
+) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema`` after checking that its columns are there.
 
-    Only footers are read for the check; the scan itself stays lazy, so
-    column pruning and filter pushdown still reach the Parquet reader.
+    Spark reads one part's footer for the check. A load of files from elsewhere checks
+    ``every_part``; tables that this library wrote need no more. The scan itself stays lazy,
+    so column pruning and filter pushdown still reach the Parquet reader.
     """
     found = spark.read.parquet(path)
     check_schema(found.schema, schema, what)
-    parts = found.inputFiles()
-    if len(parts) > 1:
-        _check_parts(spark, parts, schema.names, what)
+    if every_part:
+        _check_parts(spark, found.inputFiles(), schema.names, what)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -214,6 +218,38 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small text file at ``path``, visible only once it is whole. False, and no change, if
+    a file is there already: of several runs that try, one succeeds."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    draft, _ = _hadoop_path(spark, f"{hpath.getParent()}/_{uuid.uuid4().hex}")
+    if fs.getUri().getScheme() == "file":
+        # The local file system's rename would replace the file; a link doesn't.
+        source, target = draft.toUri().getPath(), hpath.toUri().getPath()
+        with open(source, "w") as file:
+            file.write(text)
+        try:
+            os.link(source, target)
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(source)
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.exists(hpath) and fs.rename(draft, hpath):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A desk table read as a file stream with its declared schema.
 

@@ -1,87 +1,107 @@
-"""Keeping rental charges current as request changes arrive.
-
-Each micro-batch applies its changes exactly as the batch update job does:
-patch, backfill numbers, re-bill triggered requests, upsert their charges and
-set line currencies.
-
-State is the starting tables plus overrides: the current row of every
-request, charge and rental line that some change has touched so far, and the
-next report number. A batch writes its new overrides
-(the previous ones with this batch's changed rows laid over them) into a
-folder of its own, and a commit marker last. The current table is the
-starting table with the overrides laid over it, so a batch writes only rows
-that changes ever touched, never the whole tables. A batch starts from the
-last committed state, so a retried batch after a failure recomputes the same
-numbers and ids; a batch already committed is skipped. The stream remembers
-the ids of the changes it has seen, so a redelivered change is applied once
-and a late one when it arrives. Each attempt writes
-into a fresh folder, so nothing is overwritten. Every ``fold_every`` batches
-the overrides are folded into a new base (the full current tables, written
-once in that batch's folder) and start again empty, so they never grow
-without bound.
+"""Keeping requests, their charges and rental lines current as changes arrive.
+
+Each micro-batch applies its changes exactly as the batch update job does: patch, backfill
+numbers, re-bill triggered requests, upsert their charges and set line currencies. The log of
+calls also creates requests; they start in the stream, without a table behind them.
+
+State is three tables kept by key (:mod:`fleetdesk.sources.keyed`), charges with their
+request, and the shared number sequence. A batch reads and writes only the buckets that its
+requests and lines fall into, and one published file makes all of it count at once. A retried
+batch starts from the same state and gets the same numbers, and a batch already published is
+skipped. The stream remembers the ids it has seen, so a redelivered row is applied once and a
+late one when it arrives.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdesk.operators import sync
-from fleetdesk.sources.tables import list_folder, path_exists, stager, touch, write_table
-
-COMMITTED = "_COMMITTED"
-# State tables and their keys.
-KEYS = {"requests": "request_id", "rental_charges": "charge_id", "rental_lines": "rental_line_id"}
-
-
-def overlay(base: DataFrame, overrides: DataFrame, key: str) -> DataFrame:
-    """``base`` with each row replaced by its override, and overrides of new
-    keys added."""
-    return base.join(overrides.select(key), key, "left_anti").unionByName(overrides.select(*base.columns))
-
-
-class BatchStateStore:
-    """Per-batch state folders ``batch=<id>/attempt=<uuid>`` with markers."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _batch(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}"
-
-    def committed_attempt(self, batch_id: int) -> str | None:
-        folder = self._batch(batch_id)
-        for name in sorted(list_folder(self.spark, folder)):
-            if path_exists(self.spark, f"{folder}/{name}/{COMMITTED}"):
-                return f"{folder}/{name}"
-        return None
+from fleetdesk.operators.calls import calls_as_changes
+from fleetdesk.sources import schemas
+from fleetdesk.sources.keyed import BUCKETS, Commit, KeyedTables
+from fleetdesk.sources.sequence import NumberSequence
+from fleetdesk.sources.tables import stager
+
+#: What the state keeps of a request: what changes can set, and what billing needs.
+REQUEST_STATE = T.StructType(
+    [f for f in schemas.REQUESTS.fields if f.name in {"request_id", "company_id", *schemas.PATCHABLE_FIELDS}]
+)
+STATE = {
+    "requests": ("request_id", REQUEST_STATE),
+    "rental_charges": ("request_id", schemas.TABLES["rental_charges"][0]),
+    "rental_lines": ("rental_line_id", schemas.TABLES["rental_lines"][0]),
+}
+
+
+def _start(store: KeyedTables, initial: dict[str, DataFrame]) -> None:
+    """Lay out the starting tables, unless an earlier run of the stream has."""
+    if store.latest() is None:
+        commit = Commit(-1, {})
+        for name, table in initial.items():
+            store.replace(commit, name, table)
+        last = store.read(commit, "rental_charges").agg(F.max("charge_id")).first()[0]
+        commit.values["next_charge_id"] = (last or 0) + 1
+        store.publish(commit)
+
+
+def _sync_stream(
+    source: DataFrame,
+    key: str,
+    changes_of: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]],
+    ids_of: Callable[[DataFrame], DataFrame],
+    initial: dict[str, DataFrame],
+    product: Row | None,
+    currencies: DataFrame,
+    root: str,
+    numbers: NumberSequence | None,
+    tz: str,
+    available_now: bool,
+    buckets: int,
+) -> StreamingQuery:
+    store = KeyedTables(source.sparkSession, f"{root}/state", STATE, buckets)
+    _start(store, initial)
 
-    def latest(self, before: int | None = None) -> str | None:
-        """The committed state of the highest batch (below ``before``)."""
-        ids = sorted(
-            (int(n.split("=", 1)[1]) for n in list_folder(self.spark, self.root) if n.startswith("batch=")),
-            reverse=True,
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = store.latest()
+        if batch_id <= before.batch_id:
+            return
+        stage = stager(f"{root}/staged/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        fresh = stage(batch, "arrived")
+        ids = ids_of(fresh).distinct()
+        by_request = store.buckets_of(ids)
+        requests, changes = changes_of(store.read(before, "requests", by_request), fresh)
+        billed = requests.join(ids, "request_id", "left_semi").select("rental_line_id")
+        by_line = store.buckets_of(billed.union(fresh.select("rental_line_id")))
+        result = sync.apply_updates(
+            requests,
+            changes,
+            store.read(before, "rental_charges", by_request),
+            store.read(before, "rental_lines", by_line),
+            product,
+            currencies,
+            numbers.for_run(f"{root} batch {batch_id}") if numbers else None,
+            tz,
+            stage=stage,
+            next_charge_id=before.values["next_charge_id"],
         )
-        for batch_id in ids:
-            if before is not None and batch_id >= before:
-                continue
-            attempt = self.committed_attempt(batch_id)
-            if attempt:
-                return attempt
-        return None
-
-    def new_attempt(self, batch_id: int) -> str:
-        return f"{self._batch(batch_id)}/attempt={uuid.uuid4().hex[:12]}"
-
-    def commit(self, attempt: str) -> None:
-        touch(self.spark, f"{attempt}/{COMMITTED}")
-
-
-FOLD_EVERY = 50
+        after = Commit(batch_id, before.versions, dict(before.values))
+        store.replace(after, "requests", result.requests, by_request)
+        store.replace(after, "rental_charges", result.charges, by_request)
+        store.replace(after, "rental_lines", result.rental_lines, by_line)
+        last = store.read(after, "rental_charges", by_request).agg(F.max("charge_id")).first()[0]
+        after.values["next_charge_id"] = max(before.values["next_charge_id"], (last or 0) + 1)
+        store.publish(after)
+
+    writer = source.dropDuplicates([key]).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(process)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def charge_sync_stream(
@@ -89,106 +109,55 @@ def charge_sync_stream(
     initial: dict[str, DataFrame],
     product: Row | None,
     currencies: DataFrame,
-    state_root: str,
-    checkpoint: str,
-    next_number: int | None,
+    root: str,
+    numbers: NumberSequence | None,
     tz: str,
     available_now: bool = True,
-    fold_every: int = FOLD_EVERY,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the charge sync. ``initial`` holds the starting ``requests``,
-    ``rental_charges`` and ``rental_lines`` tables, used until a batch commits."""
-    spark = changes.sparkSession
-    store = BatchStateStore(spark, state_root)
+    """Start the charge sync. ``initial`` holds the starting ``requests``, ``rental_charges`` and
+    ``rental_lines``, read only on the first start under ``root``."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_attempt(batch_id):
-            return
-        state = load_state(spark, store.latest(before=batch_id), initial, next_number)
-        attempt = store.new_attempt(batch_id)
-        stage = stager(f"{attempt}/staged")
-        fresh = stage(batch, "changes")
-        result = sync.apply_updates(
-            state.tables["requests"], fresh, state.tables["rental_charges"], state.tables["rental_lines"],
-            product, currencies, state.next_number, tz, stage=stage,
-        )
-        issued = result.backfill.count()
-        fold = (batch_id + 1) % fold_every == 0
-        base_path = f"{attempt}/base" if fold else state.base_path
-        if fold:
-            new_tables = {"requests": result.requests, "rental_charges": result.charges,
-                          "rental_lines": result.rental_lines}
-            for name, table in new_tables.items():
-                write_table(table, f"{base_path}/{name}")
-                write_table(table.limit(0), f"{attempt}/{name}")
-        else:
-            for name, delta in changed_rows(state.tables, result).items():
-                write_table(overlay(state.overrides[name], delta, KEYS[name]), f"{attempt}/{name}")
-        progress = spark.createDataFrame(
-            [(None if state.next_number is None else state.next_number + issued, base_path)],
-            "next_number bigint, base_path string",
-        )
-        write_table(progress, f"{attempt}/progress", partitions=1)
-        store.commit(attempt)
+    def ids_of(arrived: DataFrame) -> DataFrame:
+        return arrived.select(F.explode("request_ids").alias("request_id"))
 
-    writer = changes.dropDuplicates(["change_id"]).writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.queryName("charge_sync").start()
-
-
-class SyncState:
-    """The state a batch starts from."""
-
-    def __init__(self, tables, overrides, next_number, base_path):
-        self.tables = tables
-        self.overrides = overrides
-        self.next_number = next_number
-        self.base_path = base_path
-
-
-def load_state(
-    spark: SparkSession, folder: str | None, initial: dict[str, DataFrame], next_number: int | None
-) -> SyncState:
-    """The current tables of a committed state folder (``initial`` before any)."""
-    if folder is None:
-        empty = {name: initial[name].limit(0) for name in KEYS}
-        return SyncState(dict(initial), empty, next_number, None)
-    progress = spark.read.parquet(f"{folder}/progress").first()
-    if progress.base_path:
-        base = {name: spark.read.parquet(f"{progress.base_path}/{name}") for name in KEYS}
-    else:
-        base = initial
-    overrides = {name: spark.read.parquet(f"{folder}/{name}") for name in KEYS}
-    current = {name: overlay(base[name], overrides[name], key) for name, key in KEYS.items()}
-    return SyncState(current, overrides, progress.next_number, progress.base_path)
-
-
-def changed_rows(before: dict[str, DataFrame], result: sync.UpdateResult) -> dict[str, DataFrame]:
-    """Rows of each state table that this batch changed: touched requests,
-    re-billed or inserted charges, and lines whose currency was set."""
-    touched = result.touched.select("request_id").distinct()
-    requests = result.requests.join(touched, "request_id", "left_semi")
-    old = before["rental_charges"]
-    old = old.select(*[F.col(c).alias(f"_old_{c}") for c in old.columns])
-    same = _all([F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in result.charges.columns])
-    charges = result.charges.join(old, same, "left_anti")
-    billed_lines = result.triggered.select("rental_line_id").distinct()
-    lines = result.rental_lines.join(billed_lines, "rental_line_id", "left_semi")
-    return {"requests": requests, "rental_charges": charges, "rental_lines": lines}
-
-
-def _all(conditions):
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
-    return out
-
-
-def current_table(spark: SparkSession, state_root: str, name: str, initial: DataFrame) -> DataFrame:
-    """A state table as of the last committed batch (``initial`` before any)."""
-    latest = BatchStateStore(spark, state_root).latest()
-    if latest is None:
-        return initial
-    base_path = spark.read.parquet(f"{latest}/progress").first().base_path
-    base = spark.read.parquet(f"{base_path}/{name}") if base_path else initial
-    return overlay(base, spark.read.parquet(f"{latest}/{name}"), KEYS[name])
+    return _sync_stream(
+        changes, "change_id", lambda requests, arrived: (requests, arrived), ids_of,
+        initial, product, currencies, root, numbers, tz, available_now, buckets,
+    )
+
+
+def request_intake_stream(
+    calls: DataFrame,
+    rental_lines: DataFrame,
+    product: Row | None,
+    currencies: DataFrame,
+    root: str,
+    numbers: NumberSequence | None,
+    tz: str,
+    available_now: bool = True,
+    buckets: int = BUCKETS,
+) -> StreamingQuery:
+    """Start the intake of requests from the log of calls. Requests and charges begin empty."""
+    spark = calls.sparkSession
+    initial = {name: spark.createDataFrame([], schema) for name, (_, schema) in STATE.items()} | {"rental_lines": rental_lines}
+    return _sync_stream(
+        calls, "call_id", lambda requests, arrived: calls_as_changes(arrived, requests), lambda a: a.select("request_id"),
+        initial, product, currencies, root, numbers, tz, available_now, buckets,
+    )
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A state table as of the last published batch of the stream under ``root``."""
+    store = KeyedTables(spark, f"{root}/state", STATE)
+    return store.read(store.latest(), name)
+
+
+def billed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every request with its report number and each of its charges; one row with nulls for a
+    request that has none."""
+    requests = current_table(spark, root, "requests").select("request_id", "report_number")
+    charges = current_table(spark, root, "rental_charges")
+    return requests.join(charges, "request_id", "left").select(
+        "request_id", "rental_line_id", "report_number", "charge_date", "amount", "description"
+    )

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "requests", "evidence", "request_changes", "rental_charges", "rental_lines", "employees",
-    "partners", "vehicles", "equipment", "cities", "products", "currencies",
+    "partners", "vehicles", "equipment", "cities", "products", "currencies", "desk_calls",
 ]
 
 

@@ -13,9 +13,11 @@ import pytest
 
 from conftest import data_dir
 from fleetdesk.operators import changes as C, evidence as E, sync, tax
-from fleetdesk.plans import params
+from fleetdesk.plans import params, streams
+from fleetdesk.sources.sequence import NumberSequence
 from fleetdesk.sources.tables import Tables, stream_table
 from fleetdesk.streaming import audit, charges, hourly, ingest
+from oracle import assert_same
 
 SOURCE = data_dir("sf0.01")
 
@@ -40,7 +42,7 @@ def _staged_root(name: str, parts: int, redeliver: bool = True) -> tuple[str, li
     for entry in os.listdir(SOURCE):
         if entry != f"{name}.parquet":
             os.symlink(os.path.join(SOURCE, entry), os.path.join(root, entry))
-    key = "change_id" if name == "request_changes" else "evidence_id"
+    key = {"request_changes": "change_id", "desk_calls": "call_id", "evidence": "evidence_id"}[name]
     table = pq.read_table(os.path.join(SOURCE, f"{name}.parquet")).sort_by(key)
     if redeliver:
         # The same row delivered again in a later micro-batch.
@@ -65,8 +67,7 @@ def batch_tables(spark):
     return Tables(spark, SOURCE)
 
 
-@pytest.mark.parametrize("fold_every", [50, 2], ids=["overrides", "folded"])
-def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables, fold_every):
+def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables):
     t = batch_tables
     product = tax.fetch_charge_product(t.products)
     expected = sync.apply_updates(
@@ -79,14 +80,62 @@ def test_charge_sync_stream_equals_replay_after_restart(spark, batch_tables, fol
     for release in (parts[:2], parts[2:]):
         _release(root, "request_changes", release)
         source = stream_table(spark, root, "request_changes", max_files_per_trigger=1)
+        numbers = NumberSequence(spark, f"{work}/numbers", params.NEXT_NUMBER)
         charges.charge_sync_stream(
-            source, initial, product, t.currencies, f"{work}/state", f"{work}/checkpoint",
-            params.NEXT_NUMBER, params.TZ, fold_every=fold_every,
+            source, initial, product, t.currencies, work, numbers, params.TZ, buckets=8
+        ).awaitTermination()
+    assert _rows(charges.current_table(spark, work, "rental_charges")) == _rows(expected.charges)
+    assert _rows(charges.current_table(spark, work, "rental_lines")) == _rows(expected.rental_lines)
+    requests = charges.current_table(spark, work, "requests")
+    assert _rows(requests) == _rows(expected.requests.select(*requests.columns))
+
+
+def test_a_small_batch_touches_only_its_buckets(spark, batch_tables):
+    t = batch_tables
+    product, work = tax.fetch_charge_product(t.products), tempfile.mkdtemp(prefix="/tmp/run-")
+    initial = {"requests": t.requests, "rental_charges": t.rental_charges, "rental_lines": t.rental_lines}
+    root, parts = _staged_root("request_changes", 200, redeliver=False)
+    store = charges.KeyedTables(spark, f"{work}/state", charges.STATE, 64)
+    versions = []
+    for release in ([], parts[:1]):
+        _release(root, "request_changes", release)
+        source = stream_table(spark, root, "request_changes")
+        numbers = NumberSequence(spark, f"{work}/numbers", params.NEXT_NUMBER)
+        charges.charge_sync_stream(
+            source, initial, product, t.currencies, work, numbers, params.TZ, buckets=64
+        ).awaitTermination()
+        versions.append(store.latest())
+    for name, most in (("requests", 16), ("rental_charges", 16), ("rental_lines", 32)):
+        before, after = (v.versions[name] for v in versions)
+        rewritten = {b for b in after if after[b] != before.get(b)}
+        assert 0 < len(rewritten) <= most < len(before)
+        files = store.read(versions[1], name, sorted(rewritten)).inputFiles()
+        assert {int(f.split("bucket=")[1].split("/")[0]) for f in files} == rewritten
+
+
+def test_request_intake_goes_on_after_restart(spark, batch_tables):
+    """Calls in several batches, some delivered again, and a second run of the stream."""
+    t = batch_tables
+    product, work = tax.fetch_charge_product(t.products), tempfile.mkdtemp(prefix="/tmp/run-")
+    root, parts = _staged_root("desk_calls", 4)
+    for release in (parts[:3], parts[3:]):
+        _release(root, "desk_calls", release)
+        source = stream_table(spark, root, "desk_calls", max_files_per_trigger=1)
+        numbers = NumberSequence(spark, f"{work}/numbers", params.NEXT_NUMBER)
+        charges.request_intake_stream(
+            source, t.rental_lines, product, t.currencies, work, numbers, params.TZ, buckets=4
+        ).awaitTermination()
+    assert_same(charges.billed_requests(spark, work), SOURCE, streams.REQUEST_INTAKE_STREAM_SQL)
+    lines = charges.current_table(spark, work, "rental_lines")
+    assert lines.count() == t.rental_lines.count()
+    assert lines.join(t.rental_lines, lines.columns, "left_anti").count() > 0
+    root, parts = _staged_root("desk_calls", 1)
+    _release(root, "desk_calls", parts)
+    with pytest.raises(Exception, match="no saleable service product"):
+        charges.request_intake_stream(
+            stream_table(spark, root, "desk_calls"), t.rental_lines, None, t.currencies,
+            tempfile.mkdtemp(prefix="/tmp/run-"), numbers, params.TZ,
         ).awaitTermination()
-    got = charges.current_table(spark, f"{work}/state", "rental_charges", t.rental_charges)
-    assert _rows(got) == _rows(expected.charges)
-    lines = charges.current_table(spark, f"{work}/state", "rental_lines", t.rental_lines)
-    assert _rows(lines) == _rows(expected.rental_lines)
 
 
 def test_audit_stream_equals_batch_log_after_restart(spark, batch_tables):

@@ -144,7 +144,7 @@ def test_without_sequence_insert_writes_slash_and_update_pending(spark):
         schemas.REQUEST_CHANGES,
         [{"change_id": 1, "ts": AS_OF, "request_ids": [1], "changed_fields": ["city_id"], "city_id": 4}],
     )
-    events = C.backfill_events(C.touches(changes, rows), None, TZ)
+    events = C.backfill_events(C.touches(changes, rows, first_touch=True), None, TZ)
     assert [r.report_number for r in events.collect()] == ["N*PENDIENTE"]
 
 
