@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetdesk.operators import desk, evidence as E, report as R
+from fleetdesk.operators.thumbnails import thumbnails
 from fleetdesk.plans import params
 from fleetdesk.plans.sqlparts import DISTINCT_EVIDENCE, DISTINCT_REQUESTS
 from fleetdesk.sources.tables import Tables
@@ -17,6 +18,11 @@ def evidence_jpeg_size(spark: SparkSession, folder: str) -> DataFrame:
     return E.jpeg_sizes(Tables(spark, folder).raw("evidence"))
 
 
+def evidence_thumbnails(spark: SparkSession, folder: str) -> DataFrame:
+    """PNG photos beyond the bound, shrunk to their fitted size."""
+    return thumbnails(Tables(spark, folder).photo_files)
+
+
 def workshop_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Partners that may be assigned as a request's workshop."""
     return desk.workshop_candidates(Tables(spark, folder).partners)

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from fleetdesk.sources.tables import list_folder, publish, read_text
 
-BUCKETS = 256
+#: Suits some gigabytes. A bucket should hold about 100 MB; more of them make a small change
+#: cheaper and a batch that touches all of them dearer.
+BUCKETS = 16
 
 #: Holds the rows without a key; changes by key never touch it.
 KEYLESS = -1
@@ -34,7 +36,8 @@ class Commit:
 
 
 class KeyedTables:
-    """``tables`` maps each table's name to its bucketing key and its schema."""
+    """``tables`` maps each table's name to its bucketing key and its schema. The number of
+    ``buckets`` is settled by the first commit."""
 
     def __init__(self, spark: SparkSession, root: str, tables: dict[str, tuple[str, T.StructType]], buckets: int = BUCKETS):
         self.spark, self.root, self.tables, self.buckets = spark, root.rstrip("/"), tables, buckets
@@ -44,6 +47,7 @@ class KeyedTables:
         if not names:
             return None
         found = json.loads(read_text(self.spark, f"{self.root}/commits/{max(names)}"))
+        self.buckets = found["buckets"]
         versions = {name: {int(b): v for b, v in of.items()} for name, of in found["versions"].items()}
         return Commit(found["batch_id"], versions, found["values"])
 
@@ -75,6 +79,8 @@ class KeyedTables:
         commit.versions[name] = kept | dict.fromkeys(written, version)
 
     def publish(self, commit: Commit) -> None:
-        text = json.dumps({"batch_id": commit.batch_id, "versions": commit.versions, "values": commit.values})
+        text = json.dumps(
+            {"batch_id": commit.batch_id, "buckets": self.buckets, "versions": commit.versions, "values": commit.values}
+        )
         if not publish(self.spark, f"{self.root}/commits/{commit.batch_id:012d}.json", text):
             raise RuntimeError(f"another run has committed batch {commit.batch_id} under {self.root}")
