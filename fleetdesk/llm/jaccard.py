@@ -10,10 +10,13 @@ then linked through one member of each shared token; what remains to compare are
 pairs between groups, so a large group never gives all its pairs. Pairs only count
 there if their parity sketches allow the similarity: each token flips one bit of its
 set's sketch, so two sets differ by at least as many tokens as their sketches by bits.
+A short sketch of fixed size is compared while pairs are formed, then a long one with a
+bit or more per token, which leaves little but true links. Texts move for those alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -29,7 +32,7 @@ from fleetdesk.llm.textarrays import mix, shingles, text_slices
 #: Counters that tell frequent shingles from rare ones. Any counts give right results.
 COUNTERS = 1 << 22
 
-#: 64-bit words of a parity sketch.
+#: 64-bit words of the short parity sketch.
 SKETCH_WORDS = 4
 
 
@@ -78,18 +81,30 @@ def _frequency(signatures: DataFrame) -> np.ndarray:
     return levels
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """A bit per token or more, packed into bytes: each token flips the one its hash names."""
+    width = max(64 * SKETCH_WORDS, 1 << (max(len(tokens), 1) - 1).bit_length())
+    places = (mix(tokens, 13) & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=width) & 1).astype(np.uint8))
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has at a smaller power of two of bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
+
+
 def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -> DataFrame:
-    """(doc_id, n, sketch, first, second): each set's parity sketch and its first tokens
-    under two orders."""
+    """(doc_id, n, sketch, long_sketch, first, second): each set's parity sketches and its
+    first tokens under two orders."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), size))
             columns: dict = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n": [len(s) for s in sets]}
-            bits = [(mix(s, 13) & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64) for s in sets]
-            odd = [np.bincount(b, minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1 for b in bits]
-            columns["sketch"] = pa.array([np.packbits(x).view(np.int64) for x in odd], pa.list_(pa.int64()))
+            wide = [_parity(s) for s in sets]
+            columns["sketch"] = pa.array([_folded(x, 8 * SKETCH_WORDS).view(np.int64) for x in wide], pa.list_(pa.int64()))
+            columns["long_sketch"] = pa.array([x.tobytes() for x in wide], pa.binary())
             for name, seed in (("first", 11), ("second", 12)):
                 chosen = []
                 for tokens in sets:
@@ -100,7 +115,7 @@ def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -
                 columns[name] = pa.array(chosen, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, n long, sketch array<long>, first array<long>, second array<long>"
+    schema = "doc_id long, n long, sketch array<long>, long_sketch binary, first array<long>, second array<long>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -114,7 +129,24 @@ def _may_link(x: str, y: str, least: Fraction) -> Column:
     return sizes & (apart * (least.denominator + least.numerator) <= (n + m) * (least.denominator - least.numerator))
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, size: int, least: Fraction) -> DataFrame:
+def _close(pairs: DataFrame, least: Fraction) -> DataFrame:
+    """The (a, b) pairs whose long sketches allow the similarity, too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n").to_numpy()
+            keep = []
+            for x, y, n in zip(batch.column("a_long"), batch.column("b_long"), sizes, strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum())
+                keep.append(apart * (least.denominator + least.numerator) <= int(n) * (least.denominator - least.numerator))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.select("a", "b", "a_long", "b_long", "n").mapInArrow(run, "a long, b long")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> DataFrame:
     """The (a, b) pairs whose sets are similar enough, compared in full."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +158,24 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, least: Fraction) -> D
                 keep.append(common * least.denominator >= (len(x) + len(y) - common) * least.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    return stored(both.mapInArrow(run, "a long, b long"), "links")
+
+
+def _across(members: DataFrame, least: Fraction) -> DataFrame:
+    """(a, b) pairs of different groups that share a token and may be similar. Sizes fall
+    into bands so wide that similar sets lie in the same or in neighbouring ones; the
+    smaller set of a pair looks into its own band and the next."""
+    width = max(1.001 * math.log(1 / least), 1e-6)
+    members = members.withColumn("band", F.floor(F.log("n") / width))
+    smaller = members.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    ordered = F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")
+    keys = (F.col("x.token") == F.col("y.token")) & (F.col("x.band") == F.col("y.band"))
+    pairs = smaller.alias("x").join(members.alias("y"), keys & (F.col("x.g") != F.col("y.g")) & ordered & _may_link("x.", "y.", least))
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -152,28 +200,30 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -
     tokens = prefixes.select("doc_id", F.explode("first").alias("token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("c")).filter("c > 1")
     buckets = stored(tokens.join(shared.drop("c"), "token"), "shared-shingles")
-    texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "shared-texts")
 
     def passing(pairs: DataFrame) -> DataFrame:
         """Pairs that could be similar and also share a first token under the second order."""
-        a, b = (prefixes.select(*(F.col(c).alias(f"{x}{c}") for c in ("doc_id", "n", "sketch", "second"))) for x in ("a_", "b_"))
-        both = pairs.distinct().join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
-        both = both.filter(_may_link("a_", "b_", least) & F.arrays_overlap("a_second", "b_second"))
-        return stored(both.select("a", "b"), "candidate-pairs")
+
+        def sides(pairs: DataFrame, *columns: str) -> DataFrame:
+            for x in ("a", "b"):
+                pairs = pairs.join(prefixes.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns)), x)
+            return pairs
+
+        both = sides(pairs.distinct(), "n", "sketch", "long_sketch").filter(_may_link("a_", "b_", least))
+        both = both.withColumn("n", F.col("a_n") + F.col("b_n")).withColumnsRenamed({"a_long_sketch": "a_long", "b_long_sketch": "b_long"})
+        near = stored(_close(both, least), "close-pairs")
+        return stored(sides(near, "second").filter(F.arrays_overlap("a_second", "b_second")).select("a", "b"), "candidate-pairs")
 
     stars = passing(buckets.filter("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
-    links = stored(_linked(stars, texts, size, least), "links")
+    links = _linked(stars, docs, size, least)
     groups = connected_components(links)
     group = F.coalesce("component", "doc_id")
     placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", group.alias("g"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
     sketches = prefixes.select("doc_id", "n", "sketch")
     open_buckets = stored(placed.join(mixed.select("token"), "token").join(sketches, "doc_id"), "open-shingles")
-    apart = (F.col("x.token") == F.col("y.token")) & (F.col("x.g") < F.col("y.g")) & _may_link("x.", "y.", least)
-    across = open_buckets.alias("x").join(open_buckets.alias("y"), apart)
-    rest = passing(across.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")))
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    every = links.unionByName(stored(_linked(rest, texts, size, least), "links"))
+    rest = passing(_across(open_buckets, least).join(stars, ["a", "b"], "left_anti"))
+    every = links.unionByName(_linked(rest, docs, size, least))
     component = connected_components(every)
     return (
         members.join(classes, ["n", "a", "b"], "left")
