@@ -12,6 +12,9 @@ there if their parity sketches allow the similarity: each token flips one bit of
 set's sketch, so two sets differ by at least as many tokens as their sketches by bits.
 A short sketch of fixed size is compared while pairs are formed, then a long one with a
 bit or more per token, which leaves little but true links. Texts move for those alone.
+
+A long set would fill a short sketch, so it is split into parts by a hash of the tokens.
+If two sets are similar, then so are their tokens in at least one part.
 """
 
 from __future__ import annotations
@@ -33,7 +36,10 @@ from fleetdesk.llm.textarrays import mix, shingles, text_slices
 COUNTERS = 1 << 22
 
 #: 64-bit words of the short parity sketch.
-SKETCH_WORDS = 4
+SKETCH_WORDS = 8
+
+#: Most tokens of a part on average.
+PART_TOKENS = 512
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -83,7 +89,7 @@ def _frequency(signatures: DataFrame) -> np.ndarray:
 
 def _parity(tokens: np.ndarray) -> np.ndarray:
     """A bit per token or more, packed into bytes: each token flips the one its hash names."""
-    width = max(64 * SKETCH_WORDS, 1 << (max(len(tokens), 1) - 1).bit_length())
+    width = max(64, 1 << (max(len(tokens), 1) - 1).bit_length())
     places = (mix(tokens, 13) & np.uint64(width - 1)).astype(np.int64)
     return np.packbits((np.bincount(places, minlength=width) & 1).astype(np.uint8))
 
@@ -93,34 +99,74 @@ def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(sketch.reshape(-1, size), axis=0)
 
 
+def _parts(sets: list[np.ndarray], least: Fraction, orders: list[np.ndarray]) -> pa.Array:
+    """Per set its parts: size, parity sketch and first tokens under an order. Two sets are
+    compared in as many parts as the larger needs, so a set just below a limit has the
+    parts of the next one as well. Tokens are scrambled by the number of parts, which
+    keeps the two kinds from meeting."""
+    largest = [len(s) * least.denominator // least.numerator for s in sets]
+    depth = [range(_depth(len(s)), _depth(m) + 1) if m else range(0) for s, m in zip(sets, largest, strict=True)]
+    which = [(i, d) for i, depths in enumerate(depth) for d in depths]
+    first = np.concatenate([[0], np.cumsum([1 << d for _, d in which])]).astype(np.int64)
+    if not which:
+        part, tokens, order = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    else:
+        halves = [(mix(sets[i], 14) & np.uint64((1 << d) - 1)).astype(np.int64) for i, d in which]
+        part = np.concatenate([at + h for at, h in zip(first, halves, strict=False)])
+        tokens = np.concatenate([mix(sets[i], 20 + d) for i, d in which])
+        order = np.concatenate([orders[i] for i, _ in which])
+    width = 64 * SKETCH_WORDS
+    bits = np.bincount(part * width + (tokens & np.uint64(width - 1)).astype(np.int64), minlength=int(first[-1]) * width)
+    sketches = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+    sizes = np.bincount(part, minlength=int(first[-1]))
+    wanted = np.where(sizes > 0, sizes - -(-sizes * least.numerator // least.denominator) + 1, 0)
+    ranked = np.lexsort((order, part))
+    place = np.arange(len(part)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    chosen = tokens[ranked[place < np.repeat(wanted, sizes)]].view(np.int64)
+    ends = np.concatenate([[0], np.cumsum(wanted)])
+    fields = [
+        pa.array(sizes, pa.int64()),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * SKETCH_WORDS, pa.int32()), pa.array(sketches)),
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(chosen)),
+    ]
+    count = [sum(1 << d for d in depths) for depths in depth]
+    parts = pa.StructArray.from_arrays(fields, names=["n", "sketch", "tokens"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), parts)
+
+
+def _depth(size: int) -> int:
+    """How often a set of this size is halved."""
+    return max(0, (-(-size // PART_TOKENS) - 1).bit_length())
+
+
 def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -> DataFrame:
-    """(doc_id, n, sketch, long_sketch, first, second): each set's parity sketches and its
-    first tokens under two orders."""
+    """(doc_id, n, long_sketch, parts, second): each set's long parity sketch, its parts with
+    their first tokens under one order, and its own first tokens under another."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), size))
-            columns: dict = {"doc_id": batch.column("doc_id").cast(pa.int64()), "n": [len(s) for s in sets]}
-            wide = [_parity(s) for s in sets]
-            columns["sketch"] = pa.array([_folded(x, 8 * SKETCH_WORDS).view(np.int64) for x in wide], pa.list_(pa.int64()))
-            columns["long_sketch"] = pa.array([x.tobytes() for x in wide], pa.binary())
-            for name, seed in (("first", 11), ("second", 12)):
-                chosen = []
-                for tokens in sets:
-                    count = len(tokens) - -(-len(tokens) * least.numerator // least.denominator) + 1
-                    level = shared.value[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64)
-                    order = (level << np.uint64(56)) | (mix(tokens, seed) >> np.uint64(8))
-                    chosen.append(tokens[np.argsort(order)[:count]].view(np.int64))
-                columns[name] = pa.array(chosen, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict(columns)
-
-    schema = "doc_id long, n long, sketch array<long>, long_sketch binary, first array<long>, second array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+            level = [shared.value[(s & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) for s in sets]
+            orders = [[x | (mix(s, seed) >> np.uint64(8)) for s, x in zip(sets, level, strict=True)] for seed in (11, 12)]
+            count = [len(s) - -(-len(s) * least.numerator // least.denominator) + 1 for s in sets]
+            second = [s[np.argsort(x)[:k]].view(np.int64) for s, x, k in zip(sets, orders[1], count, strict=True)]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": batch.column("doc_id").cast(pa.int64()),
+                    "n": pa.array([len(s) for s in sets], pa.int64()),
+                    "long_sketch": pa.array([_parity(s).tobytes() for s in sets], pa.binary()),
+                    "parts": _parts(sets, least, orders[0]),
+                    "second": pa.array(second, pa.list_(pa.int64())),
+                }
+            )
+
+    part = "struct<n: long, sketch: array<long>, tokens: array<long>>"
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n long, long_sketch binary, parts array<{part}>, second array<long>")
 
 
 def _may_link(x: str, y: str, least: Fraction) -> Column:
-    """Whether two sets could reach the similarity, by their sizes and sketches. They may
+    """Whether two parts could reach the similarity, by their sizes and sketches. They may
     differ by (1 - t) / (1 + t) of their joint size."""
     n, m = F.col(f"{x}n"), F.col(f"{y}n")
     sizes = F.least(n, m) * least.denominator >= F.greatest(n, m) * least.numerator
@@ -166,12 +212,14 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> Da
 
 
 def _across(members: DataFrame, least: Fraction) -> DataFrame:
-    """(a, b) pairs of different groups that share a token and may be similar. Sizes fall
-    into bands so wide that similar sets lie in the same or in neighbouring ones; the
-    smaller set of a pair looks into its own band and the next."""
+    """(a, b) pairs of different groups that share a token and may be similar there. Sizes
+    fall into bands so wide that similar parts lie in the same or in neighbouring ones; the
+    smaller part of a pair looks into its own band and the next, with fewer tokens, as it
+    may hold no more than (1 - t) / (1 + t) of its own that the larger lacks."""
     width = max(1.001 * math.log(1 / least), 1e-6)
     members = members.withColumn("band", F.floor(F.log("n") / width))
-    smaller = members.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
+    early = F.col("place") * (least.denominator + least.numerator) <= F.col("n") * (least.denominator - least.numerator)
+    smaller = members.filter(early).withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     ordered = F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id")
     keys = (F.col("x.token") == F.col("y.token")) & (F.col("x.band") == F.col("y.band"))
     pairs = smaller.alias("x").join(members.alias("y"), keys & (F.col("x.g") != F.col("y.g")) & ordered & _may_link("x.", "y.", least))
@@ -197,7 +245,8 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -
         ).dropDuplicates(["doc_id"]),
         "shingle-prefixes",
     )
-    tokens = prefixes.select("doc_id", F.explode("first").alias("token"))
+    parts = prefixes.select("doc_id", F.posexplode("parts").alias("part", "p"))
+    tokens = parts.select("doc_id", "part", F.posexplode("p.tokens").alias("place", "token"))
     shared = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("c")).filter("c > 1")
     buckets = stored(tokens.join(shared.drop("c"), "token"), "shared-shingles")
 
@@ -209,7 +258,7 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -
                 pairs = pairs.join(prefixes.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in columns)), x)
             return pairs
 
-        both = sides(pairs.distinct(), "n", "sketch", "long_sketch").filter(_may_link("a_", "b_", least))
+        both = sides(pairs.distinct(), "n", "long_sketch")
         both = both.withColumn("n", F.col("a_n") + F.col("b_n")).withColumnsRenamed({"a_long_sketch": "a_long", "b_long_sketch": "b_long"})
         near = stored(_close(both, least), "close-pairs")
         return stored(sides(near, "second").filter(F.arrays_overlap("a_second", "b_second")).select("a", "b"), "candidate-pairs")
@@ -218,10 +267,10 @@ def similar_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -
     links = _linked(stars, docs, size, least)
     groups = connected_components(links)
     group = F.coalesce("component", "doc_id")
-    placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select("token", "doc_id", group.alias("g"))
+    placed = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select("token", "place", "doc_id", "part", group.alias("g"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).filter("low != high")
-    sketches = prefixes.select("doc_id", "n", "sketch")
-    open_buckets = stored(placed.join(mixed.select("token"), "token").join(sketches, "doc_id"), "open-shingles")
+    sketches = parts.select("doc_id", "part", "p.n", "p.sketch")
+    open_buckets = stored(placed.join(mixed.select("token"), "token").join(sketches, ["doc_id", "part"]), "open-shingles")
     rest = passing(_across(open_buckets, least).join(stars, ["a", "b"], "left_anti"))
     every = links.unionByName(_linked(rest, docs, size, least))
     component = connected_components(every)
