@@ -1,10 +1,10 @@
 """Quality selection by importance resampling.
 
 Two generative models over hashed n-grams are counted: one of target text
-(documents labelled good), one of the raw corpus. A document's log weight is the
-log ratio of their probabilities for it. Adding Gumbel noise to the log weights
-and keeping the k largest draws k documents without replacement in proportion to
-their weights.
+(documents labelled good), one of the raw corpus. A document's log weight is the mean
+log ratio of their probabilities for its n-grams: a sum would let length decide. Adding
+Gumbel noise to the log weights and keeping the k largest draws k documents without
+replacement in proportion to their weights.
 
 Toxic text reads like any other but for a few words, so it has a model of its own:
 words, and word beginnings for inflected and compound ones, that stand in clearly
@@ -15,11 +15,12 @@ labelled bad, however long or short they are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetdesk.llm.common import stored
@@ -162,14 +163,14 @@ def _counts(docs: DataFrame) -> np.ndarray:
 
 
 def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """(doc_id, log_weight, fit, toxicity) for every document, given at most ``SAMPLE``
+    """(doc_id, log_weight, toxicity, blank) for every document, given at most ``SAMPLE``
     labelled ones: doc_id, target, toxic.
 
     The target model is fitted on those marked as target; the raw model counts all
-    documents. A null or empty text has weight 1 (log 0). Without target documents every
-    weight is 1. Fit is the mean log weight of a text's byte n-grams plus that of its word
-    pairs, so it doesn't depend on length. Toxicity is the mean weight of a text's words in the toxic model, 0
-    without toxic labels."""
+    documents. Without target documents every weight is 1 (log 0). The log weight is the mean
+    over a text's byte n-grams plus that over its word pairs. Toxicity is the mean weight of a
+    text's words in the toxic model, 0 without toxic labels. Blank texts are null or have no
+    letter."""
     marked = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id", "left")
     raw, target = _counts(marked.select("text", F.coalesce("target", F.lit(False)).alias("target")))
     ratio = np.zeros(BUCKETS + 2)
@@ -183,21 +184,21 @@ def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratio, toxic_words = shared.value
         for batch in batches:
-            logs, fit, toxicity = np.zeros((3, batch.num_rows))
+            logs, toxicity, letters = np.zeros((3, batch.num_rows))
             for first, n, buckets, rows in _features(batch.column("text")):
                 pairs = int(np.searchsorted(buckets >= BUCKETS, True))
                 for part in (slice(0, pairs), slice(pairs, None)):
                     total = np.bincount(rows[part], weights=ratio[buckets[part]], minlength=n)
-                    logs[first : first + n] += total
-                    fit[first : first + n] += total / np.maximum(np.bincount(rows[part], minlength=n), 1)
+                    logs[first : first + n] += total / np.maximum(np.bincount(rows[part], minlength=n), 1)
             for first, count, buckets, rows in _word_features(batch.column("text")):
                 found = np.bincount(rows, weights=toxic_words[buckets], minlength=len(count))
                 toxicity[first : first + len(count)] = found / np.maximum(count, 1)
+                letters[first : first + len(count)] = count
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "log_weight": logs, "fit": fit, "toxicity": toxicity}
+                {"doc_id": batch.column("doc_id"), "log_weight": logs, "toxicity": toxicity, "blank": letters == 0}
             )
 
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, fit double, toxicity double")
+    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, toxicity double, blank boolean")
 
 
 def _labelled(labels: DataFrame) -> DataFrame:
@@ -213,33 +214,42 @@ def _labelled(labels: DataFrame) -> DataFrame:
     )
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def gumbel_noise(seed: Column) -> Column:
+    """Noise that follows from doc_id and a seed. Of documents with log weights, the one
+    with the largest sum of both is a draw in proportion to the weights."""
+    uniform = F.xxhash64("doc_id", seed).cast("double") / 2.0**64 + 0.5
+    return -F.log(-F.log(F.least(F.greatest(uniform, F.lit(1e-12)), F.lit(1 - 1e-12))))
+
+
+def resample(docs: DataFrame, labels: DataFrame, share: float = 1.0, seed: int = 0) -> DataFrame:
     """Every document with its log_weight, its noisy key and whether it was drawn:
     doc_id, log_weight, key, selected.
 
-    Junk and toxic documents are never drawn. The limits are the fit that best divides the
-    documents labelled good from those labelled bad, and the toxicity that best divides
-    the toxic ones from the others. Each side counts by its shares, so neither a single odd
-    label nor the number of labels moves a limit much. Without bad labels the limit is the
-    least fit of a good document.
+    Junk, toxic and blank documents are never drawn. The limits are the log weight that best
+    divides the documents labelled good from those labelled bad, and the toxicity that best
+    divides the toxic ones from the others. Each side counts by its shares, so neither a
+    single odd label nor the number of labels moves a limit much. Without bad labels the
+    limit is the least log weight of a good document; without good labels all documents
+    weigh the same, and only toxic and blank ones are rejected.
 
-    ``k`` is how many to draw of the rest, by default all. The noise follows from doc_id
-    and ``seed``, so a draw can be repeated. Equal keys go by doc_id. Without good labels
-    all documents weigh the same and only toxic ones are rejected."""
+    ``share`` of the others are drawn: those with the k largest keys, k rounded up. The
+    default keeps them all. A draw can be repeated with the same seed. Equal keys go by
+    doc_id; each repeat of a row counts."""
     labelled = stored(_labelled(labels), "importance-labels")
-    uniform = F.xxhash64("doc_id", F.lit(seed)).cast("double") / 2.0**64 + 0.5
-    noise = -F.log(-F.log(F.least(F.greatest(uniform, F.lit(1e-12)), F.lit(1 - 1e-12))))
     weights = importance_weights(docs, labelled.select("doc_id", "target", "toxic"))
-    keyed = stored(weights.withColumn("key", F.col("log_weight") + noise), "importance-keys")
-    known = keyed.join(F.broadcast(labelled), "doc_id").select("fit", "toxicity", "good", "toxic").toPandas()
-    bad, good = (known.fit[known.good.eq(x)].to_numpy() for x in (False, True))
+    keyed = stored(weights.withColumn("key", F.col("log_weight") + gumbel_noise(F.lit(seed))), "importance-keys")
+    known = keyed.join(F.broadcast(labelled), "doc_id").select("log_weight", "toxicity", "good", "toxic").toPandas()
+    bad, good = (known.log_weight[known.good.eq(x)].to_numpy() for x in (False, True))
     least = dividing_value(bad, good) if len(bad) else good.min(initial=np.inf)
     most = dividing_value(*(known.toxicity[known.toxic.eq(x)].to_numpy() for x in (False, True)))
-    junk = F.col("fit") < float(least) if least is not None and len(good) else F.lit(False)
-    rejected = junk | (F.col("toxicity") > most if most is not None else F.lit(False))
-    ranked = keyed.withColumn("_rejected", rejected.cast("int")).withColumn("_down", -F.col("key"))
-    placed = consecutive_numbers(ranked, ["_rejected", "_down", "doc_id"], "_place")
-    drawn = F.col("_rejected") == 0
-    if k is not None:
-        drawn &= F.col("_place") <= k
-    return placed.select("doc_id", "log_weight", "key", drawn.alias("selected"))
+    fit = ~F.col("blank")
+    if least is not None and len(good):
+        fit &= F.col("log_weight") >= float(least)
+    if most is not None:
+        fit &= F.col("toxicity") <= most
+    if share < 1:
+        k = math.ceil(share * keyed.filter(fit).count())
+        ranked = keyed.withColumn("_rejected", (~fit).cast("int")).withColumn("_down", -F.col("key"))
+        keyed = consecutive_numbers(ranked, ["_rejected", "_down", "doc_id"], "_place")
+        fit &= F.col("_place") <= k
+    return keyed.select("doc_id", "log_weight", "key", fit.alias("selected"))

@@ -27,8 +27,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents an importance-weighted draw towards good text keeps."""
-    return resample(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"))
+    """Nine tenths of the documents fit for training, drawn with a preference for those most
+    like good text."""
+    return resample(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "labels"), share=0.9)
 
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
