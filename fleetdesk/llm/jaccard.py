@@ -42,12 +42,17 @@ SKETCH_WORDS = 8
 PART_TOKENS = 512
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The distinct shingle hashes of each text, in order."""
-    for _, data, offsets in text_slices(column):
+def _set_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows of a batch with the distinct shingle hashes of each text, a slice at a time."""
+    for first, data, offsets in text_slices(batch.column(column)):
         rows, hashes = shingles(data, offsets, size)
-        for part in np.split(hashes, np.searchsorted(rows, np.arange(1, len(offsets) - 1))):
-            yield np.unique(part)
+        parts = np.split(hashes, np.searchsorted(rows, np.arange(1, len(offsets) - 1)))
+        yield batch.slice(first, len(offsets) - 1), [np.unique(part) for part in parts]
+
+
+def _sets(batch: pa.RecordBatch, column: str, size: int) -> Iterator[np.ndarray]:
+    for _, sets in _set_slices(batch, column, size):
+        yield from sets
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -56,14 +61,11 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            sets = list(_sets(batch.column("text"), size))
-            for first in range(0, len(sets), 1000):
-                tokens = np.concatenate(sets[first : first + 1000])
-                seen += np.bincount((tokens & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        for rows, sets in (x for batch in batches for x in _set_slices(batch, "text", size)):
+            np.add.at(seen, (np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": batch.column("doc_id").cast(pa.int64()),
+                    "doc_id": rows.column("doc_id").cast(pa.int64()),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "a": pa.array([int(mix(s, 1).sum().view(np.int64)) for s in sets], pa.int64()),
                     "b": pa.array([int(mix(s, 2).sum().view(np.int64)) for s in sets], pa.int64()),
@@ -145,15 +147,14 @@ def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column("text"), size))
+        for rows, sets in (x for batch in batches for x in _set_slices(batch, "text", size)):
             level = [shared.value[(s & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56) for s in sets]
             orders = [[x | (mix(s, seed) >> np.uint64(8)) for s, x in zip(sets, level, strict=True)] for seed in (11, 12)]
             count = [len(s) - -(-len(s) * least.numerator // least.denominator) + 1 for s in sets]
             second = [s[np.argsort(x)[:k]].view(np.int64) for s, x, k in zip(sets, orders[1], count, strict=True)]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "doc_id": batch.column("doc_id").cast(pa.int64()),
+                    "doc_id": rows.column("doc_id").cast(pa.int64()),
                     "n": pa.array([len(s) for s in sets], pa.int64()),
                     "long_sketch": pa.array([_parity(s).tobytes() for s in sets], pa.binary()),
                     "parts": _parts(sets, least, orders[0]),
@@ -197,7 +198,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(_sets(batch.column("text_a"), size), _sets(batch.column("text_b"), size), strict=True)
+            sides = zip(_sets(batch, "text_a", size), _sets(batch, "text_b", size), strict=True)
             keep = []
             for x, y in sides:
                 common = len(x) + len(y) - len(np.union1d(x, y))
