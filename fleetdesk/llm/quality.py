@@ -43,6 +43,9 @@ WORD_BUCKETS = 1 << 20
 #: Bytes of a word's beginning that count as a feature of their own.
 BEGINNINGS = (4, 6)
 
+#: Bytes of text whose n-grams are in memory at once.
+SLICE = 1 << 18
+
 #: Most labelled documents that the models are fitted on.
 SAMPLE = 30_000
 
@@ -53,7 +56,7 @@ _NO_LETTER = separator_table(bytes(b for b in range(128) if not chr(b).isalpha()
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, rows, buckets, their rows) per slice: four-byte n-grams, and pairs
     of neighbouring words reduced to whether the second repeats the first."""
-    for first, data, offsets in text_slices(column):
+    for first, data, offsets in text_slices(column, SLICE):
         wide = data.astype(np.uint64)
         codes = wide[:-3] << np.uint64(24) | wide[1:-2] << np.uint64(16) | wide[2:-1] << np.uint64(8) | wide[3:]
         rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -70,7 +73,7 @@ def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
 def _word_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, words per row, buckets, their rows) per slice: lower-cased words, and
     the beginnings of longer ones."""
-    for first, data, offsets in text_slices(column):
+    for first, data, offsets in text_slices(column, SLICE):
         lowered = lower_ascii(data)
         starts, ends, owners = words(lowered, offsets, _NO_LETTER)
         sums = prefix_hashes(lowered)
