@@ -363,7 +363,8 @@ def request_copies(requests: DataFrame) -> DataFrame:
     and the creation time), taken where the row is read, stands for the content.
     Rows are deduplicated and grouped on ids and digests, so no HTML is shuffled."""
     content = [c for c in requests.columns if c not in COPY_EXCLUDED]
-    digest = F.sha2(F.to_json(F.struct(*content)), 256).alias("digest")
+    exact_time = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    digest = F.sha2(F.to_json(F.struct(*content), exact_time), 256).alias("digest")
     return (
         requests.select("request_id", digest)
         .distinct()

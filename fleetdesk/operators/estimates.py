@@ -88,8 +88,10 @@ def fit_amount_model(training: DataFrame) -> AmountModel:
 
 
 def estimate(model: AmountModel, rows: DataFrame) -> DataFrame:
-    """Add ``estimate``: the model's amount, exp of the log prediction."""
-    return model.pipeline.transform(model.encode(rows)).withColumn("estimate", F.exp("prediction"))
+    """Add ``estimate``: the model's amount, exp of the log prediction. Sums in another order
+    differ in their last digits, so it is rounded to six places, and stays positive."""
+    amount = F.greatest(F.round(F.exp("prediction"), 6), F.lit(1e-6))
+    return model.pipeline.transform(model.encode(rows)).withColumn("estimate", amount)
 
 
 def damage_amount_estimates(requests: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -133,10 +133,11 @@ def company_taxes(products: DataFrame, requests: DataFrame) -> DataFrame:
     )
     taxes = taxes.filter(F.col("tax_id").isNotNull()).dropDuplicates(["product_id", "tax_id"])
     companies = requests.select("company_id").distinct()
-    # A shared tax applies to every company: the output itself is products by
-    # companies, both dimension sized.
-    applies = F.col("tax_company_id").isNull() | (F.col("tax_company_id") == F.col("company_id"))
-    return taxes.join(companies, applies).select("product_id", "company_id", "tax_id", "rate_pct", "price_included")
+    # A shared tax applies to every company: that part of the output is itself shared taxes
+    # by companies, both dimension sized. An owned tax meets its company alone.
+    shared = taxes.filter("tax_company_id IS NULL").crossJoin(companies)
+    owned = taxes.join(companies, F.col("tax_company_id") == F.col("company_id"))
+    return shared.unionByName(owned).select("product_id", "company_id", "tax_id", "rate_pct", "price_included")
 
 
 def _tax_catalog(products: DataFrame) -> DataFrame:

@@ -473,6 +473,8 @@ def test_request_copies_ignore_id_number_and_creation_time(spark):
         request(request_id=4, name="same"),
         request(request_id=6, name=None),
         request(request_id=7, name=""),
+        request(request_id=8, schedule_ts=dt.datetime(2024, 6, 1, 0, 0, 0, 1)),
+        request(request_id=9, schedule_ts=dt.datetime(2024, 6, 1, 0, 0, 0, 2)),
     ]
     found = analytics.request_copies(frame(spark, schemas.REQUESTS, rows)).collect()
     assert [tuple(r) for r in found] == [(3, 2, [3, 5])]
