@@ -11,14 +11,20 @@ shared checkpoint folder and return the written result.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetdesk.functions import expressions as X
 from fleetdesk.operators import billing, documents, evidence as E, numbering, report as R, sync, tax
+from fleetdesk.operators.ranking import consecutive_numbers
 from fleetdesk.plans import billing as billing_queries, params
 from fleetdesk.plans import changes as change_queries, reports as report_queries
+from fleetdesk.plans.sqlparts import DISTINCT_REQUESTS, NET_CHARGE, unnumbered_sql
 from fleetdesk.sources import schemas
+from fleetdesk.sources.files import write_files
+from fleetdesk.sources.sequence import NumberSequence
 from fleetdesk.sources.tables import (
     Tables,
     check_schema,
@@ -104,7 +110,7 @@ def request_intake_job(
     products: DataFrame,
     currencies: DataFrame,
     out: str,
-    next_number: int | None,
+    next_number: int | Callable[[int], int] | None,
     as_of: dt.datetime,
     tz: str,
 ) -> dict[str, str]:
@@ -142,18 +148,23 @@ def request_intake_job(
     return paths
 
 
-def request_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Intake of the odd-numbered requests as a new batch onto the even ones."""
-    t = Tables(spark, folder)
-    run = new_run_folder(spark, "intake")
+def _intake_of_odd_requests(t: Tables, run: str) -> tuple[dict[str, str], NumberSequence]:
+    """The intake's written tables, and the counter it has numbered from."""
     # The even-numbered requests form the live requests table of this run.
     requests_table = f"{run}/requests"
     write_table(t.requests.filter(F.col("request_id") % 2 == 0), requests_table)
     batch = t.requests.filter(F.col("request_id") % 2 == 1)
+    numbers = NumberSequence(t.spark, f"{run}/numbers", params.NEXT_NUMBER)
     paths = request_intake_job(
         requests_table, batch, t.rental_charges, t.rental_lines, t.products, t.currencies,
-        run, params.NEXT_NUMBER, params.AS_OF, params.TZ,
+        run, numbers.for_run("intake"), params.AS_OF, params.TZ,
     )
+    return paths, numbers
+
+
+def request_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Intake of the odd-numbered requests as a new batch onto the even ones."""
+    paths, _ = _intake_of_odd_requests(Tables(spark, folder), new_run_folder(spark, "intake"))
     new_ids = spark.read.parquet(paths["new_requests"]).select("request_id").withColumn("is_new", F.lit(True))
     return (
         spark.read.parquet(paths["requests"])
@@ -162,6 +173,71 @@ def request_intake(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def request_duplication_job(
+    requests_table: str,
+    evidence: DataFrame,
+    charges: DataFrame,
+    rental_lines: DataFrame,
+    products: DataFrame,
+    currencies: DataFrame,
+    out: str,
+    numbers: Callable[[int], int],
+    as_of: dt.datetime,
+    tz: str,
+) -> dict[str, str]:
+    """Duplicate every request in the table at ``requests_table`` and bill the duplicates.
+
+    A duplicate keeps its original's fields but gets a new id and a new report number, both in
+    the order of the originals' ids; photos stay with the original. New ids follow the largest
+    one that any request, photo or charge names, so no orphan finds a parent. ``numbers``
+    reserves so many report numbers and gives the first. The requests table gets the duplicates
+    last, so that a run that fails earlier can be repeated."""
+    spark = charges.sparkSession
+    requests = read_declared(spark, requests_table, schemas.REQUESTS, "requests")
+    product = tax.fetch_charge_product(products)
+    billing.ensure_product_for(requests, product)
+    ids = requests.select("request_id").union(evidence.select("request_id")).union(charges.select("request_id"))
+    first_id = (ids.agg(F.max("request_id")).first()[0] or 0) + 1
+    first_number = numbers(requests.count())
+    copied = consecutive_numbers(
+        requests.withColumnRenamed("request_id", "original_id"), ["original_id"], "request_id", start=first_id
+    )
+    year = F.lit(numbering.local_year_of(as_of, tz))
+    duplicates = copied.withColumns(
+        {
+            "charge_amount": F.coalesce("charge_amount", F.lit(0).cast("decimal(18,2)")),
+            "report_number": X.format_report_number(F.col("request_id") - first_id + first_number, year),
+        }
+    )
+    stage = stager(out)
+    stored = stage(duplicates.select("original_id", *schemas.REQUESTS.names), "duplicates")
+    rows = billing.charge_rows(stored, product, currencies, as_of, tz)
+    paths = {n: f"{out}/{n}" for n in ("duplicates", "rental_charges", "rental_lines")} | {"requests": requests_table}
+    write_table(billing.charge_upsert(charges, rows), paths["rental_charges"])
+    write_table(billing.rental_currency_update(rental_lines, stored), paths["rental_lines"])
+    stored.drop("original_id").write.mode("append").parquet(requests_table)
+    return paths
+
+
+def request_duplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicates of all requests after an intake, numbered from the counter it left, with the
+    net amount billed for each."""
+    t = Tables(spark, folder)
+    run = new_run_folder(spark, "duplication")
+    taken, numbers = _intake_of_odd_requests(t, f"{run}/intake")
+    paths = request_duplication_job(
+        taken["requests"], t.evidence, spark.read.parquet(taken["rental_charges"]),
+        spark.read.parquet(taken["rental_lines"]), t.products, t.currencies,
+        f"{run}/duplicates", numbers.for_run("duplication"), params.AS_OF, params.TZ,
+    )
+    billed = spark.read.parquet(paths["rental_charges"]).select("request_id", F.col("amount").alias("net_amount"))
+    return (
+        spark.read.parquet(paths["duplicates"])
+        .join(billed, "request_id", "left")
+        .select("request_id", "original_id", "report_number", "rental_line_id", "charge_amount", "net_amount")
+    )
+
+
 # ------------------------------------------------------------ updates
 
 
@@ -374,6 +450,24 @@ def report_print_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return stager(run)(printed, "printed")
 
 
+def report_files_job(t: Tables, requests: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
+    """Write the report of each given request to one HTML file under ``out/reports``.
+
+    Returns (request_id, file_name, path, n_parts, n_bytes, sha256). ``file_name`` is the name
+    offered for download; ``path`` is where the file lies, by request id."""
+    parts = report_parts_job(t, requests, out, as_of)
+    files = write_files(parts, "request_id", ["section", "part"], "html", f"{out}/reports", stager(out), ".html")
+    names = requests.select("request_id", R.file_name(F.col("report_number"), F.col("name")).alias("file_name"))
+    return names.join(files.withColumnRenamed("key", "request_id"), "request_id")
+
+
+def report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's whole technical report as one file, with its size and checksum."""
+    t = Tables(spark, folder)
+    files = report_files_job(t, t.requests, new_run_folder(spark, "report-files"), params.AS_OF)
+    return files.select("request_id", "file_name", "n_parts", "n_bytes", "sha256")
+
+
 # ------------------------------------------------------------ reference SQL
 
 REQUEST_SNAPSHOT_LOAD_SQL = """
@@ -395,6 +489,19 @@ SELECT request_id,
 FROM n
 """
 
+# Tax removal depends on nothing that a duplicate changes, so its original's net amount holds.
+REQUEST_DUPLICATION_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY request_id) AS place FROM {DISTINCT_REQUESTS}),
+ids AS (SELECT request_id FROM requests UNION ALL SELECT request_id FROM evidence
+        UNION ALL SELECT request_id FROM rental_charges),
+given AS (SELECT count(*) AS n FROM r WHERE request_id % 2 = 1 AND {unnumbered_sql('report_number')})
+SELECT (SELECT max(request_id) FROM ids) + place AS request_id, request_id AS original_id,
+  printf('ITM%08d-%d', {params.NEXT_NUMBER - 1} + (SELECT n FROM given) + place, 2024) AS report_number,
+  rental_line_id, coalesce(charge_amount, 0) AS charge_amount,
+  CASE WHEN rental_line_id IS NOT NULL THEN n.net END AS net_amount
+FROM r JOIN {NET_CHARGE} n USING (request_id)
+"""
+
 CHARGE_DETACH_SQL = f"""
 SELECT charge_id, rental_line_id,
   CASE WHEN request_id IN (SELECT request_id FROM requests WHERE request_id % {params.DELETE_EVERY} = 0)

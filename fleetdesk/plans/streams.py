@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetdesk.operators import tax
 from fleetdesk.plans import changes as change_queries, params
-from fleetdesk.plans.sqlparts import CHARGE_PRODUCT_TAXES, DISTINCT_EVIDENCE, net_sql, strip_sql, unnumbered_sql
+from fleetdesk.plans.sqlparts import CHARGE_PRODUCT_TAXES, DISTINCT_EVIDENCE, DISTINCT_REQUESTS, net_sql, strip_sql, unnumbered_sql
 from fleetdesk.sources.sequence import NumberSequence
 from fleetdesk.sources.tables import Tables, new_run_folder, stream_table
-from fleetdesk.streaming import audit, charges, hourly, ingest
+from fleetdesk.streaming import audit, charges, hourly, ingest, releases
 
 
 def change_stream_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,13 +44,31 @@ def evidence_intake_stream(spark: SparkSession, folder: str, max_files_per_trigg
     return valid.unionByName(invalid)
 
 
+def evidence_release_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Photos and requests taken in as streams: when each photo's request let it in, and how
+    long it waited; nulls while it still waits."""
+    run = new_run_folder(spark, "evidence-release")
+    evidence, requests = (stream_table(spark, folder, name, max_files_per_trigger) for name in ("evidence", "requests"))
+    releases.evidence_release_stream(evidence, requests, run).awaitTermination()
+    photos = releases.accepted_photos(spark, run).unionByName(releases.waiting_photos(spark, run), allowMissingColumns=True)
+    return photos.select("evidence_id", "request_id", "sequence", "accepted_ts", "waited_seconds")
+
+
+EVIDENCE_RELEASE_STREAM_SQL = f"""
+SELECT evidence_id, e.request_id, coalesce(sequence, 10) AS sequence,
+  CASE WHEN r.request_id IS NOT NULL THEN greatest(e.create_ts, r.create_ts) END AS accepted_ts,
+  CASE WHEN r.request_id IS NOT NULL THEN greatest(0, datesub('second', e.create_ts, r.create_ts)) END AS waited_seconds
+FROM {DISTINCT_EVIDENCE} e LEFT JOIN {DISTINCT_REQUESTS} r USING (request_id)
+"""
+
+
 def audit_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The audit log of tracked fields, appended as changes stream in."""
     run = new_run_folder(spark, "audit")
     t = Tables(spark, folder)
     source = stream_table(spark, folder, "request_changes", max_files_per_trigger)
-    audit.audit_log_stream(source, t.requests, f"{run}/audit_log", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/audit_log")
+    audit.audit_log_stream(source, t.requests, run).awaitTermination()
+    return audit.audit_log(spark, run)
 
 
 def changes_per_hour_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

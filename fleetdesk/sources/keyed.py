@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,17 @@ KEYLESS = -1
 
 @dataclass
 class Commit:
-    """What counts after a batch: the version of each table's buckets, and other values."""
+    """What counts after a batch: the version of each table's buckets, other values, and the
+    version under which the batch itself added rows to tables that only grow."""
 
     batch_id: int
     versions: dict[str, dict[int, str]]
     values: dict[str, int | None] = field(default_factory=dict)
+    appended: dict[str, str] = field(default_factory=dict)
+
+
+def _new_version(commit: Commit) -> str:
+    return f"v{commit.batch_id:012d}-{uuid.uuid4().hex[:12]}"
 
 
 class KeyedTables:
@@ -69,7 +75,7 @@ class KeyedTables:
     def replace(self, commit: Commit, name: str, rows: DataFrame, buckets: list[int] | None = None) -> None:
         """Write the new rows of some buckets (or all), and note their version in ``commit``."""
         key, schema = self.tables[name]
-        version = f"v{commit.batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        version = _new_version(commit)
         path = f"{self.root}/{name}/{version}"
         bucketed = rows.select(*schema.names).withColumn("bucket", self.bucket(F.col(key)))
         # Rebalancing gathers each bucket in one file and splits those that are too large.
@@ -78,9 +84,25 @@ class KeyedTables:
         kept = {} if buckets is None else {b: v for b, v in commit.versions.get(name, {}).items() if b not in buckets}
         commit.versions[name] = kept | dict.fromkeys(written, version)
 
+    def append(self, commit: Commit, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that only grows. They count once ``commit`` is published."""
+        version = _new_version(commit)
+        rows.select(*self.tables[name][1].names).write.mode("errorifexists").parquet(f"{self.root}/{name}/version={version}")
+        commit.appended[name] = version
+
+    def read_appended(self, name: str) -> DataFrame:
+        """The rows that all published batches have added to a table."""
+        schema = self.tables[name][1]
+        if not list_folder(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schema)
+        with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
+        commits = self.spark.read.schema("appended map<string, string>").json(f"{self.root}/commits")
+        # One short row per batch.
+        counted = F.broadcast(commits.select(F.col("appended")[name].alias("version")))
+        rows = self.spark.read.schema(with_version).parquet(f"{self.root}/{name}")
+        return rows.join(counted, "version", "left_semi").select(*schema.names)
+
     def publish(self, commit: Commit) -> None:
-        text = json.dumps(
-            {"batch_id": commit.batch_id, "buckets": self.buckets, "versions": commit.versions, "values": commit.values}
-        )
+        text = json.dumps({"buckets": self.buckets} | asdict(commit))
         if not publish(self.spark, f"{self.root}/commits/{commit.batch_id:012d}.json", text):
             raise RuntimeError(f"another run has committed batch {commit.batch_id} under {self.root}")

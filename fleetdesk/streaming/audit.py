@@ -1,33 +1,24 @@
 """The audit trail of tracked request fields, appended as changes arrive.
 
-Each change is exploded to the requests it touches and joined with the
-static base values of those requests. Per request, a stateful operator keeps
-the current value of each tracked field (as text) and emits one log row per
-real change of value. The stream remembers the ids of the changes it has seen,
-so a redelivered change adds nothing and a late one is applied when it arrives. Only the requests present in a
-micro-batch are touched, and their state lives in the checkpointed state
-store, so a restart resumes exactly where the log stopped.
+The stream keeps the requests' current values by key. Each micro-batch is logged like the batch
+job logs all changes, from the values that the batch before it left, so a request with very many
+changes is split here too. The log's new rows and the new values count together, once the batch
+is committed. The stream remembers the ids of the changes it has seen: a redelivered change adds
+nothing, and a late one is applied when it arrives.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetdesk.functions import expressions as X
-from fleetdesk.operators.changes import TRACKED_FIELDS, names
-
-# The per-request function runs in Python workers, which need not have this
-# package installed: ship this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fleetdesk.operators import changes as C
+from fleetdesk.sources.keyed import BUCKETS, Commit, KeyedTables
+from fleetdesk.sources.tables import stager
+from fleetdesk.streaming.batches import REQUEST_STATE, keyed_stream
 
 LOG_SCHEMA = T.StructType(
     [
@@ -38,61 +29,33 @@ LOG_SCHEMA = T.StructType(
         T.StructField("new_value", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TRACKED_FIELDS])
-
-
-def _as_text(field: str, c):
-    return X.money_text(c) if field == "charge_amount" else c.cast("string")
-
-
-def tracked_touches(changes: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, change_id, named_<f>, new_<f>, base_<f>) with values as
-    text, for every existing request a change touches."""
-    exploded = changes.select(
-        "change_id",
-        *[names(f).alias(f"named_{f}") for f in TRACKED_FIELDS],
-        *[_as_text(f, F.col(f)).alias(f"new_{f}") for f in TRACKED_FIELDS],
-        F.explode(F.array_distinct("request_ids")).alias("request_id"),
-    )
-    base = requests.select("request_id", *[_as_text(f, F.col(f)).alias(f"base_{f}") for f in TRACKED_FIELDS])
-    return exploded.join(base, "request_id")
-
-
-def _clean(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one request's new changes in call order and emit its log rows."""
-    (request_id,) = key
-    events = pd.concat(list(batches), ignore_index=True).sort_values("change_id")
-    if state.exists:
-        current = dict(zip(TRACKED_FIELDS, state.get))
-    else:
-        first = events.iloc[0]
-        current = {f: _clean(first[f"base_{f}"]) for f in TRACKED_FIELDS}
-    rows = []
-    for ev in events.itertuples(index=False):
-        ev = ev._asdict()
-        for f in TRACKED_FIELDS:
-            if not ev[f"named_{f}"]:
-                continue
-            new = _clean(ev[f"new_{f}"])
-            if new != current[f]:
-                rows.append((request_id, ev["change_id"], f, current[f], new))
-                current[f] = new
-    state.update(tuple(current[f] for f in TRACKED_FIELDS))
-    yield pd.DataFrame(rows, columns=[f.name for f in LOG_SCHEMA.fields])
+STATE = {"requests": ("request_id", REQUEST_STATE), "audit_log": ("request_id", LOG_SCHEMA)}
 
 
 def audit_log_stream(
-    changes: DataFrame, requests: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    changes: DataFrame, requests: DataFrame, root: str, available_now: bool = True, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Start appending tracked field changes to the audit log at ``out``."""
-    touches = tracked_touches(changes.dropDuplicates(["change_id"]), requests)
-    log = touches.groupBy("request_id").applyInPandasWithState(
-        advance, LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = log.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.queryName("audit_log").start(out)
+    """Start appending tracked field changes to the audit log under ``root``. ``requests`` are
+    the starting values, read only on the first start."""
+    store = KeyedTables(changes.sparkSession, f"{root}/state", STATE, buckets)
+    if store.latest() is None:
+        start = Commit(-1, {})
+        store.replace(start, "requests", requests)
+        store.publish(start)
+
+    def apply(before: Commit, after: Commit, batch: DataFrame) -> None:
+        stage = stager(f"{root}/staged/{after.batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        arrived = stage(batch, "arrived")
+        touched = C.touched_ids(arrived)
+        of_batch = store.buckets_of(touched.select("request_id"))
+        current = store.read(before, "requests", of_batch)
+        store.append(after, "audit_log", C.field_change_log(current, arrived))
+        setters = {f: C.value_setter(f) for f in C.TRACKED_FIELDS}
+        store.replace(after, "requests", C.apply_final(current, touched, setters), of_batch)
+
+    return keyed_stream(changes.dropDuplicates(["change_id"]), store, root, apply, available_now)
+
+
+def audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log as of the last committed batch of the stream under ``root``."""
+    return KeyedTables(spark, f"{root}/state", STATE).read_appended("audit_log")

@@ -19,7 +19,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetdesk.operators import sync
@@ -28,11 +27,8 @@ from fleetdesk.sources import schemas
 from fleetdesk.sources.keyed import BUCKETS, Commit, KeyedTables
 from fleetdesk.sources.sequence import NumberSequence
 from fleetdesk.sources.tables import stager
+from fleetdesk.streaming.batches import REQUEST_STATE, keyed_stream
 
-#: What the state keeps of a request: what changes can set, and what billing needs.
-REQUEST_STATE = T.StructType(
-    [f for f in schemas.REQUESTS.fields if f.name in {"request_id", "company_id", *schemas.PATCHABLE_FIELDS}]
-)
 STATE = {
     "requests": ("request_id", REQUEST_STATE),
     "rental_charges": ("request_id", schemas.TABLES["rental_charges"][0]),
@@ -68,11 +64,8 @@ def _sync_stream(
     store = KeyedTables(source.sparkSession, f"{root}/state", STATE, buckets)
     _start(store, initial)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        before = store.latest()
-        if batch_id <= before.batch_id:
-            return
-        stage = stager(f"{root}/staged/{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    def apply(before: Commit, after: Commit, batch: DataFrame) -> None:
+        stage = stager(f"{root}/staged/{after.batch_id:012d}-{uuid.uuid4().hex[:12]}")
         fresh = stage(batch, "arrived")
         ids = ids_of(fresh).distinct()
         by_request = store.buckets_of(ids)
@@ -86,22 +79,18 @@ def _sync_stream(
             store.read(before, "rental_lines", by_line),
             product,
             currencies,
-            numbers.for_run(f"{root} batch {batch_id}") if numbers else None,
+            numbers.for_run(f"{root} batch {after.batch_id}") if numbers else None,
             tz,
             stage=stage,
             next_charge_id=before.values["next_charge_id"],
         )
-        after = Commit(batch_id, before.versions, dict(before.values))
         store.replace(after, "requests", result.requests, by_request)
         store.replace(after, "rental_charges", result.charges, by_request)
         store.replace(after, "rental_lines", result.rental_lines, by_line)
         last = store.read(after, "rental_charges", by_request).agg(F.max("charge_id")).first()[0]
         after.values["next_charge_id"] = max(before.values["next_charge_id"], (last or 0) + 1)
-        store.publish(after)
 
-    writer = source.dropDuplicates([key]).writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(process)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return keyed_stream(source.dropDuplicates([key]), store, root, apply, available_now)
 
 
 def charge_sync_stream(

@@ -14,9 +14,10 @@ import pytest
 from conftest import data_dir
 from fleetdesk.operators import changes as C, evidence as E, sync, tax
 from fleetdesk.plans import params, streams
+from fleetdesk.sources.keyed import Commit, KeyedTables
 from fleetdesk.sources.sequence import NumberSequence
 from fleetdesk.sources.tables import Tables, stream_table
-from fleetdesk.streaming import audit, charges, hourly, ingest
+from fleetdesk.streaming import audit, charges, hourly, ingest, releases
 from oracle import assert_same
 
 SOURCE = data_dir("sf0.01")
@@ -42,7 +43,8 @@ def _staged_root(name: str, parts: int, redeliver: bool = True) -> tuple[str, li
     for entry in os.listdir(SOURCE):
         if entry != f"{name}.parquet":
             os.symlink(os.path.join(SOURCE, entry), os.path.join(root, entry))
-    key = {"request_changes": "change_id", "desk_calls": "call_id", "evidence": "evidence_id"}[name]
+    keys = {"request_changes": "change_id", "desk_calls": "call_id", "evidence": "evidence_id", "requests": "request_id"}
+    key = keys[name]
     table = pq.read_table(os.path.join(SOURCE, f"{name}.parquet")).sort_by(key)
     if redeliver:
         # The same row delivered again in a later micro-batch.
@@ -145,8 +147,8 @@ def test_audit_stream_equals_batch_log_after_restart(spark, batch_tables):
     for release in (parts[:1], parts[1:]):
         _release(root, "request_changes", release)
         source = stream_table(spark, root, "request_changes", max_files_per_trigger=1)
-        audit.audit_log_stream(source, t.requests, f"{work}/log", f"{work}/checkpoint").awaitTermination()
-    assert _rows(spark.read.parquet(f"{work}/log")) == _rows(C.field_change_log(t.requests, t.request_changes))
+        audit.audit_log_stream(source, t.requests, work).awaitTermination()
+    assert _rows(audit.audit_log(spark, work)) == _rows(C.field_change_log(t.requests, t.request_changes))
 
 
 def test_audit_stream_applies_a_change_that_arrives_after_later_ones(spark, batch_tables):
@@ -156,9 +158,9 @@ def test_audit_stream_applies_a_change_that_arrives_after_later_ones(spark, batc
     for part in reversed(parts):
         _release(root, "request_changes", [part])
         source = stream_table(spark, root, "request_changes")
-        audit.audit_log_stream(source, t.requests, f"{work}/log", f"{work}/checkpoint").awaitTermination()
+        audit.audit_log_stream(source, t.requests, work).awaitTermination()
     early = spark.read.parquet(parts[0].replace("_held", "request_changes.parquet")).select("change_id")
-    assert spark.read.parquet(f"{work}/log").join(early, "change_id", "left_semi").count() > 0
+    assert audit.audit_log(spark, work).join(early, "change_id", "left_semi").count() > 0
 
 
 def test_hourly_stream_equals_batch_counts_after_restart(spark, batch_tables):
@@ -187,3 +189,38 @@ def test_evidence_stream_keeps_late_and_redelivered_rows_once(spark, batch_table
     expected = E.evidence_intake(t.evidence, t.requests)
     assert _rows(valid) == _rows(expected.filter("is_valid").select(*cols))
     assert _rows(orphans) == _rows(expected.filter("not is_valid").select(*cols))
+
+
+@pytest.mark.parametrize("first", ["evidence", "requests"])
+def test_photos_wait_for_their_request_across_a_restart(spark, first):
+    """Both streams in parts, some rows delivered again, one stream running ahead of the other."""
+    work = tempfile.mkdtemp(prefix="/tmp/run-")
+    staged = {name: _staged_root(name, 2) for name in ("evidence", "requests")}
+    accepted = []
+    for step in (0, 1):
+        for name, (root, parts) in staged.items():
+            _release(root, name, (parts if name == first else parts[:1]) if step == 0 else (parts[1:] if name != first else []))
+        evidence, requests = (stream_table(spark, staged[n][0], n, max_files_per_trigger=1) for n in ("evidence", "requests"))
+        releases.evidence_release_stream(evidence, requests, work, buckets=4).awaitTermination()
+        accepted.append({r.evidence_id for r in releases.accepted_photos(spark, work).select("evidence_id").collect()})
+    assert accepted[0] < accepted[1]
+    photos = releases.accepted_photos(spark, work).unionByName(releases.waiting_photos(spark, work), allowMissingColumns=True)
+    got = photos.select("evidence_id", "request_id", "sequence", "accepted_ts", "waited_seconds")
+    assert_same(got, SOURCE, streams.EVIDENCE_RELEASE_STREAM_SQL)
+    t = Tables(spark, SOURCE)
+    images = releases.accepted_photos(spark, work).select("evidence_id", "image")
+    assert _rows(images) == _rows(E.evidence_intake(t.evidence, t.requests).filter("is_valid").select("evidence_id", "image"))
+
+
+def test_rows_of_an_unfinished_batch_do_not_count(spark, tmp_path):
+    """A batch that wrote its rows and failed before its commit is repeated."""
+    store = KeyedTables(spark, str(tmp_path), audit.STATE)
+    rows = spark.createDataFrame([(1, 1, "city_id", None, "5")], audit.LOG_SCHEMA)
+    assert store.read_appended("audit_log").isEmpty()
+    store.publish(Commit(-1, {}))
+    store.append(Commit(0, {}), "audit_log", rows)
+    assert store.read_appended("audit_log").isEmpty()
+    again = Commit(0, {})
+    store.append(again, "audit_log", rows)
+    store.publish(again)
+    assert _rows(store.read_appended("audit_log")) == _rows(rows)
