@@ -19,8 +19,8 @@ SETTINGS = {
     # Broadcast only the small dimension tables; fact sides stay shuffled.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.ui.enabled": "false",
-    # Stream state (seen change and photo ids, per-request audit values) lives
-    # in RocksDB on local disk rather than in executor memory.
+    # Stream state (ids already seen) lives in RocksDB on local disk rather than in
+    # executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
