@@ -3,6 +3,8 @@ that was never billed, and ids that point at nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,6 +84,32 @@ LINKS = {
 }
 
 
+def vehicle_use_monthly(rental_lines: DataFrame, requests: DataFrame, until: dt.date) -> DataFrame:
+    """Per vehicle and month: days rented, days under two or more lines, and the requests
+    created, also while rented. A line without an end counts up to ``until``; one that ends
+    before it starts gives no day. Rented days and requests are summed per vehicle and day
+    first, so nothing is joined and a busy vehicle is split by day."""
+    end = F.coalesce("end_date", F.lit(until))
+    rented = rental_lines.filter(F.col("start_date") <= end).select(
+        "vehicle_id", F.explode(F.sequence("start_date", end)).alias("day"), F.lit(1).alias("lines"), F.lit(0).alias("created")
+    )
+    created = requests.select(
+        "vehicle_id", F.to_date("create_ts").alias("day"), F.lit(0).alias("lines"), F.lit(1).alias("created")
+    )
+    days = (
+        rented.unionByName(created)
+        .filter("vehicle_id IS NOT NULL AND day IS NOT NULL")
+        .groupBy("vehicle_id", "day")
+        .agg(F.sum("lines").alias("lines"), F.sum("created").alias("created"))
+    )
+    return days.groupBy("vehicle_id", month_of("day").alias("month")).agg(
+        F.count_if(F.col("lines") > 0).cast("int").alias("rented_days"),
+        F.count_if(F.col("lines") > 1).cast("int").alias("overbooked_days"),
+        F.sum("created").alias("n_requests"),
+        F.sum(F.when(F.col("lines") > 0, F.col("created")).otherwise(0)).alias("n_while_rented"),
+    )
+
+
 def _linked_ids(table: DataFrame, source: str) -> DataFrame:
     """How many rows of a table carry each linked id, from one scan."""
     links = []

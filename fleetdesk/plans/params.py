@@ -19,3 +19,5 @@ NEXT_NUMBER = 1000001
 SNAPSHOT_AT = dt.datetime(2024, 7, 1, 0, 0, 0)
 # Requests whose id is divisible by this are deleted by the deletion job.
 DELETE_EVERY = 37
+# Rentals that haven't ended count up to this day.
+RENTED_UNTIL = dt.date(2024, 12, 31)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetdesk.operators import analytics as A, rentals as L
+from fleetdesk.plans import params
 from fleetdesk.plans.analytics import PARTNER_TOP_PARENT_SQL
 from fleetdesk.plans.sqlparts import DISTINCT_REQUESTS
 from fleetdesk.sources import schemas
@@ -31,6 +32,27 @@ SELECT *, sum(damage_total + other_total) OVER (PARTITION BY customer_id, curren
 """
 
 
+def vehicle_use_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each vehicle was rented or double-booked per month, and how often it needed
+    maintenance, also while rented."""
+    t = Tables(spark, folder)
+    return L.vehicle_use_monthly(t.rental_lines, t.requests, params.RENTED_UNTIL)
+
+
+VEHICLE_USE_MONTHLY_SQL = f"""
+WITH d AS (SELECT vehicle_id, CAST(unnest(generate_series(CAST(start_date AS TIMESTAMP),
+             CAST(coalesce(end_date, DATE '{params.RENTED_UNTIL}') AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM rental_lines),
+rented AS (SELECT vehicle_id, day, count(*) AS n FROM d WHERE vehicle_id IS NOT NULL GROUP BY ALL),
+months AS (SELECT vehicle_id, strftime(day, '%Y-%m') AS month, count(*) AS days, count(*) FILTER (n > 1) AS over
+           FROM rented GROUP BY ALL),
+created AS (SELECT r.vehicle_id, strftime(create_ts, '%Y-%m') AS month, count(*) AS n, count(w.day) AS n_rented
+            FROM {DISTINCT_REQUESTS} r LEFT JOIN rented w ON w.vehicle_id = r.vehicle_id AND w.day = CAST(r.create_ts AS DATE)
+            WHERE r.vehicle_id IS NOT NULL AND r.create_ts IS NOT NULL GROUP BY ALL)
+SELECT vehicle_id, month, coalesce(days, 0), coalesce(over, 0), coalesce(n, 0), coalesce(n_rented, 0)
+FROM months FULL JOIN created USING (vehicle_id, month)
+"""
+
+
 def unbilled_rental_damage(spark: SparkSession, folder: str) -> DataFrame:
     """Damage nobody billed although the vehicle was rented out that day, with the line to charge."""
     t = Tables(spark, folder)
