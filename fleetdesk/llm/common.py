@@ -33,6 +33,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_shuffled(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, without a broadcast. Spark judges a table by
+    its compressed files, even where one row becomes hundreds, and would send it whole through the driver."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetdesk.llm.common import stored
+from fleetdesk.llm.common import join_shuffled, stored
 from fleetdesk.llm.textarrays import mix, range_hashes, sequence_sums
 
 #: Words a task counts before it passes them on.
@@ -179,9 +179,9 @@ def near_words(words: DataFrame) -> DataFrame:
             )
         ).alias("edit"),
     ).filter("edit.added OR letter >= 0")
+    blocks = first.withColumn("block", F.coalesce(F.get("edit.rest", F.lit(0)), empty))
     frontier = stored(
-        first.withColumn("block", F.coalesce(F.get("edit.rest", F.lit(0)), empty))
-        .join(edges, ["node", "block"])
+        join_shuffled(blocks, edges, ["node", "block"])
         .select("word_id", "letter", "edit", F.explode("branches").alias("branch"))
         .filter("IF(edit.added, branch.letter != letter, branch.letter > letter)")
         .select("word_id", F.col("branch.next").alias("node"), F.col("edit.rest").alias("rest")),
@@ -197,18 +197,16 @@ def near_words(words: DataFrame) -> DataFrame:
             "node", F.get("rest", F.lit(0)).alias("block"), F.col("after_rest").alias("next")
         )
         frontier = stored(
-            going.withColumn("block", F.get("rest", F.lit(level)))
-            .join(steps, ["node", "block"])
+            join_shuffled(going.withColumn("block", F.get("rest", F.lit(level))), steps, ["node", "block"])
             .select("word_id", F.col("next").alias("node"), "rest")
             .distinct(),
             "spelling-frontier",
         )
         level += 1
     ids = stored(_word_ids(words), "spelling-ids")
+    found = join_shuffled(reduce(DataFrame.unionByName, ended), ids.select("word", "word_id"), "word_id")
     pairs = (
-        reduce(DataFrame.unionByName, ended)
-        .join(ids.select("word", "word_id"), "word_id")
-        .join(ids.select(F.col("word").alias("near"), F.col("word_id").alias("node")), "node")
+        join_shuffled(found, ids.select(F.col("word").alias("near"), F.col("word_id").alias("node")), "node")
         .filter(F.levenshtein("word", "near", 1) == 1)
         .select("word", "near")
     )
@@ -221,7 +219,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = stored(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        joined = reached.join(onward, "root", "left")
+        joined = join_shuffled(reached, onward, "root", "left")
         further = stored(joined.select("word", F.coalesce("further", "root").alias("root"), "further"), "spelling-roots")
         reached = further.drop("further")
         if further.filter("further IS NOT NULL").isEmpty():
@@ -241,10 +239,10 @@ def spelling_groups(docs: DataFrame, letters: int = 5, occurrences: int = 3, fac
     empty texts have none, repeated rows count again, an empty table gives no rows, and other
     columns are ignored. Words may be of any length."""
     words = stored(count_words(docs).filter((F.char_length("word") >= letters) & (F.col("n") >= occurrences)), "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = join_shuffled(near_words(words), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     known = stored(
-        words.join(best, "word", "left").select(
+        join_shuffled(words, best, "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "best.near", (-F.col("best.rank")).alias("near_n")
         ),
         "spelling-forms",
@@ -253,5 +251,5 @@ def spelling_groups(docs: DataFrame, letters: int = 5, occurrences: int = 3, fac
     forms = known.select(
         "word", "n", "n_near", F.when(frequent, F.col("near")).alias("form"), F.when(frequent, F.col("near_n")).alias("form_n")
     )
-    rooted = forms.join(_roots(forms.filter("form IS NOT NULL")), "word", "left")
+    rooted = join_shuffled(forms, _roots(forms.filter("form IS NOT NULL")), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

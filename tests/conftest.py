@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 
+from fleetdesk.llm import common
 from fleetdesk.session import build_session
 
 
@@ -43,3 +44,16 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that corpus operators write from now on."""
+    plans, write = [], common.write_table
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(common, "write_table", noted)
+    return plans

@@ -68,6 +68,12 @@ def test_near_words_of_any_length(spark):
     assert found == {(a, b) for a in words for b in words if near(a, b)}
 
 
+def test_spelling_joins_are_shuffled(spark, written_plans):
+    spelling_groups(make_docs(spark, ["kalomi kalomo kalom " * 3]))
+    assert any("SortMergeJoin" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
 def expected_ranks(texts, items, k):
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
