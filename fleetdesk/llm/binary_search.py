@@ -4,19 +4,24 @@ A code is cut into segments, each indexed on its own. Two codes that differ in a
 m * (r + 1) - 1 bits agree in one of their m segments up to r bits. So the search
 looks up segments with 0, then 1, then 2 changed bits and so on, verifies what it
 finds, and a query is done once its k-th distance lies within the bound.
+
+Only pairs that may beat a query's k-th distance so far leave the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetdesk.llm.common import int_array, stored
+from fleetdesk.llm.common import int_array, join_shuffled, stored
 
 SEGMENT_BITS = 16
 
@@ -27,12 +32,18 @@ def sign_codes(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = []
-            for vector in batch.column(1).to_pylist():
-                bits = np.array([x is not None and x > 0 for x in vector] or [False])
-                packed = np.packbits(np.pad(bits, (0, -len(bits) % SEGMENT_BITS)))
-                codes.append(packed.view(">u2").astype(np.int32))
-            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "code": pa.array(codes, pa.list_(pa.int32()))})
+            vectors = batch.column(1)
+            length = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            positive = pc.fill_null(pc.greater(vectors.flatten(), 0), False).to_numpy(zero_copy_only=False)
+            # Every vector starts a new segment, and an empty one has a segment too.
+            ends = np.cumsum(np.maximum(1, -(-length // SEGMENT_BITS)))
+            offsets = np.concatenate([[0], ends])
+            shift = offsets[:-1] * SEGMENT_BITS - (np.cumsum(length) - length)
+            bits = np.zeros(offsets[-1] * SEGMENT_BITS, bool)
+            bits[np.arange(len(positive)) + np.repeat(shift, length)] = positive
+            segments = np.packbits(bits).view(">u2").astype(np.int32)
+            codes = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(segments))
+            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "code": codes})
 
     present = vectors.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull())
     return present.select(F.col(id_col).cast("long"), vector_col).mapInArrow(run, "id long, code array<int>").distinct()
@@ -54,37 +65,43 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     classes = members.groupBy("code").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     index = stored(_segments(classes, "code"), "code-index")
     asked = stored(queries.select("id", F.col("code").alias("query")), "code-queries")
-    waiting = stored(asked.select("query").distinct(), "code-waiting")
+    parts = (index.agg(F.max("_part")).first()[0] or 0) + 1
+    most = parts * SEGMENT_BITS
+    waiting = stored(asked.select("query", F.lit(most).alias("worst")).distinct(), "code-waiting")
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = [F.bit_count(F.get("query", F.lit(i)).bitwiseXOR(F.get("code", F.lit(i)))) for i in range(parts)]
+    distance = reduce(add, [F.coalesce(bits, F.lit(0)) for bits in apart])
     found = None
     nearest = Window.partitionBy("query").orderBy("distance", "first")
     for radius in range(SEGMENT_BITS + 1):
         flips = [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
-        probes = _segments(waiting, "query").select(
-            "query", "_part", F.explode(int_array(flips)).alias("_flip"), "_value"
-        )
-        probes = probes.select("query", "_part", F.col("_value").bitwiseXOR(F.col("_flip")).alias("_value"))
-        apart = F.aggregate(
-            F.zip_with("query", "code", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, x: total + x
+        # Few waiting queries may lie in one file, and each becomes thousands of probes.
+        probes = _segments(waiting.repartition(tasks, "query"), "query").select(
+            "query", "worst", "_part", F.explode(int_array(flips)).alias("_flip"), "_value"
         )
+        probes = probes.select("query", "worst", "_part", F.col("_value").bitwiseXOR(F.col("_flip")).alias("_value"))
         new = (
-            probes.join(index, ["_part", "_value"])
-            .filter(F.size("query") == F.size("code"))
-            .select("query", "code", "first", "n", apart.alias("distance"))
+            join_shuffled(probes, index, ["_part", "_value"])
+            .filter((F.size("query") == F.size("code")) & (distance <= F.col("worst")))
+            .select("query", "code", "first", "n", distance.alias("distance"))
         )
         every = new if found is None else found.unionByName(new)
         ranked = every.distinct().withColumn("_place", F.row_number().over(nearest)).filter(F.col("_place") <= k + 1)
         found = stored(ranked.drop("_place"), "code-found")
         reached = found.withColumn("_have", F.sum("n").over(nearest)).filter(F.col("_have") > k)
         kth = reached.groupBy("query").agg(F.min("distance").alias("_kth"))
-        done = kth.filter(F.col("_kth") <= F.size("query") * (radius + 1) - 1)
-        waiting = stored(waiting.join(done, "query", "left_anti"), "code-waiting")
+        waiting = stored(
+            join_shuffled(waiting.select("query"), kth, "query", "left")
+            .filter(F.col("_kth").isNull() | (F.col("_kth") > F.size("query") * (radius + 1) - 1))
+            .select("query", F.coalesce("_kth", F.lit(most)).alias("worst")),
+            "code-waiting",
+        )
         if waiting.isEmpty():
             break
     rank = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
+    near = join_shuffled(asked.withColumnRenamed("id", "query_id"), found, "query")
     return (
-        asked.withColumnRenamed("id", "query_id")
-        .join(found, "query")
-        .join(members.select("code", F.col("id").alias("neighbor_id")), "code")
+        join_shuffled(near, members.select("code", F.col("id").alias("neighbor_id")), "code")
         .filter("neighbor_id != query_id")
         .withColumn("rank", F.row_number().over(rank))
         .filter(F.col("rank") <= k)
