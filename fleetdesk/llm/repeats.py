@@ -3,8 +3,7 @@
 Texts are cut into overlapping pieces so that every string of ``LENGTH`` bytes lies
 whole in the piece of its anchor, the ``GRAM``-byte substring with the smallest hash in
 it. Equal strings have equal anchors, so each anchor's pieces can be judged on their own:
-a suffix array over them, built in two stages, brings equal strings together, and the
-common prefixes of neighbours show which reach the full length.
+a suffix array over them, ``LENGTH`` bytes deep, brings equal strings together.
 
 Pieces whose anchor occurs in one document only are dropped before anything is shuffled,
 by a filter of fixed size that may let some through but never loses one.
@@ -14,9 +13,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,92 +91,88 @@ def _shared_anchors(docs: DataFrame) -> np.ndarray:
     return found
 
 
-def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``text`` (values 0 to 256), ordered by their first ``depth``
-    values at least.
-
-    Only suffixes smaller than their successor are compared. Every other suffix starts
-    with a value and goes on with a smaller suffix, so one scan of the buckets of first
-    values, smallest first, puts each in its place."""
-    n = len(text)
-    padded = np.concatenate([text, np.zeros(depth + 8, text.dtype)]).astype(np.uint64)
-    change = np.flatnonzero(np.append(text[1:] != text[:-1], True))
-    following = change[np.searchsorted(change, np.arange(n))] + 1
-    direct = np.append(text, 0)[following] > text
-    chosen = np.flatnonzero(direct)
-    keys = []
-    for start in range(0, depth, 7):
-        key = np.zeros(len(chosen), np.uint64)
-        for k in range(7):
-            key = (key << np.uint64(9)) | padded[chosen + start + k]
-        keys.append(key)
-    chosen = chosen[np.lexsort(keys[::-1])]
-    sorted_direct = np.split(chosen, np.searchsorted(text[chosen], np.arange(1, 257)))
-    induced: list[list[np.ndarray]] = [[] for _ in range(257)]
-    induced[text[n - 1]].append(np.array([n - 1]))
-    order = []
-
-    def induce(found: np.ndarray) -> np.ndarray:
-        """Place the predecessors of newly placed suffixes; return those in the same bucket."""
-        before = found[found > 0] - 1
-        before = before[~direct[before]]
-        values = text[before]
-        by_value = np.argsort(values, kind="stable")
-        before, values = before[by_value], values[by_value]
-        same = before[:0]
-        for part in np.split(before, np.flatnonzero(np.diff(values)) + 1):
-            if len(part) and text[part[0]] == value:
-                same = part
-            elif len(part):
-                induced[text[part[0]]].append(part)
-        return same
-
-    for value in range(257):
-        waiting = induced[value]
-        while waiting:
-            found = np.concatenate(waiting)
-            order.append(found)
-            same = induce(found)
-            waiting = [same] if len(same) else []
-        if len(sorted_direct[value]):
-            order.append(sorted_direct[value])
-            induce(sorted_direct[value])
-    return np.concatenate(order)
-
-
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Length of the common prefix of each suffix and the one before it, up to ``most``."""
-    lengths = np.zeros(len(order), np.int64)
-    padded = np.append(text, np.zeros(most, text.dtype))
-    left = np.arange(1, len(order))
-    for k in range(most):
-        left = left[padded[order[left] + k] == padded[order[left - 1] + k]]
-        lengths[left] = k + 1
-    return lengths
-
-
-def _repeated(pieces: list[bytes], owners: list[int]) -> Iterator[tuple[int, int, int]]:
-    """(piece, start, end) of the runs of strings that start in another piece with a smaller owner."""
-    text = np.frombuffer(b"".join(pieces), np.uint8).astype(np.int16) + 1
-    sizes = np.array([len(p) for p in pieces])
-    ends = np.cumsum(sizes)
-    text = np.insert(text, ends, 0)
-    begins = np.concatenate([[0], ends[:-1]]) + np.arange(len(pieces))
-    order = suffix_order(text, LENGTH)
-    piece = np.searchsorted(begins, order, side="right") - 1
-    whole = order + LENGTH <= begins[piece] + sizes[piece]
-    group = np.cumsum(common_prefixes(text, order, LENGTH) < LENGTH) - 1
-    order, piece, group = order[whole], piece[whole], group[whole]
-    owner = np.array(owners)[piece]
-    least = np.full(group.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, group, owner)
-    late = np.sort(order[owner > least[group]])
-    if len(late):
-        piece = np.searchsorted(begins, late, side="right") - 1
-        cut = np.flatnonzero((np.diff(late) != 1) | (np.diff(piece) != 0)) + 1
-        for run in np.split(late, cut):
-            k = int(np.searchsorted(begins, run[0], side="right")) - 1
-            yield k, int(run[0] - begins[k]), int(run[-1] - begins[k]) + LENGTH
+def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``data`` at ``starts``, ordered by their first ``depth`` bytes (8 at least, and all
+    there), and a flag for each that begins with other bytes than the one before it."""
+    blocks = np.lib.stride_tricks.sliding_window_view(data, 8)
+    at = [*range(0, depth - 7, 8), *([depth - 8] if depth % 8 else [])]
+    keys = [blocks[starts + k].view(">u8")[:, 0].astype(np.uint64) for k in at]
+    order = np.lexsort(keys[::-1])
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([key[order[1:]] != key[order[:-1]] for key in keys])
+    return starts[order], new
+
+
+def _changes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the rows whose anchor, and whose anchor or piece, differs from the row before."""
+    anchor, piece = rows.column("anchor").to_numpy(), rows.column("piece")
+    other_anchor, other = np.ones((2, len(rows)), bool)
+    other_anchor[1:] = anchor[1:] != anchor[:-1]
+    other[1:] = other_anchor[1:] | pc.not_equal(piece[1:], piece[:-1]).to_numpy(zero_copy_only=False)
+    return other_anchor, other
+
+
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"doc_id": doc, "start": start, "end": end})
+
+
+def _shared_strings(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs of strings in these pieces that also start in a piece of a smaller document.
+    Rows with equal pieces follow one another and belong to one document."""
+    first = np.flatnonzero(_changes(rows)[1])
+    users = np.diff(np.append(first, len(rows)))
+    pieces = rows.column("piece").take(pa.array(first))
+    data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+    size = pc.binary_length(pieces).to_numpy().astype(np.int64)
+    begin = np.cumsum(size) - size
+    strings = size - LENGTH + 1
+    starts = np.arange(strings.sum()) + np.repeat(begin - (np.cumsum(strings) - strings), strings)
+    order, new = suffix_order(data, starts, LENGTH)
+    owner = rows.column("doc_id").to_numpy()[first][np.searchsorted(begin, order, side="right") - 1]
+    least = np.minimum.reduceat(owner, np.flatnonzero(new))[np.cumsum(new) - 1]
+    late = np.sort(order[owner > least])
+    # Strings of two pieces never follow one another: a piece ends LENGTH - 1 bytes after its last start.
+    cut = np.diff(late) != 1
+    run, last = late[np.append(True, cut)[: len(late)]], late[np.append(cut, True)[: len(late)]]
+    piece = np.searchsorted(begin, run, side="right") - 1
+    # Each run counts for all rows that hold its piece.
+    times = users[piece]
+    row = np.repeat(first[piece] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+    at = rows.column("start").to_numpy()[row]
+    return _spans(
+        rows.column("doc_id").to_numpy()[row], at + np.repeat(run - begin[piece], times), at + np.repeat(last - begin[piece] + LENGTH, times)
+    )
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces come by anchor, piece and document: of equal pieces only those of the first document
+    are sorted, the others are covered whole. An anchor with one distinct piece has nothing to sort."""
+    held: list[pa.RecordBatch] = []
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+    for batch in chain(batches, [None]):
+        parts = held if batch is None else [*held, batch]
+        if not sum(map(len, parts)):
+            continue
+        rows = pa.concat_batches(parts)
+        other_anchor, other = _changes(rows)
+        anchor, piece = np.cumsum(other_anchor) - 1, np.cumsum(other) - 1
+        doc, start = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy()
+        late = doc > doc[other][piece]
+        length = pc.binary_length(rows.column("piece")).to_numpy()
+        yield _spans(doc[late], start[late], start[late] + length[late])
+        # The next batch may go on with the last anchor.
+        going = (anchor == anchor[-1]) & (batch is not None)
+        held = [rows.filter(pa.array(~late & going))]
+        chosen = ~late & ~going & (np.bincount(anchor[other]) > 1)[anchor]
+        if chosen.any():
+            waiting.append(rows.filter(pa.array(chosen)))
+            size += int(length[chosen].sum())
+        if size > SORTED_BYTES:
+            yield _shared_strings(pa.concat_batches(waiting))
+            waiting, size = [], 0
+    if waiting:
+        yield _shared_strings(pa.concat_batches(waiting))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -201,60 +198,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pieces come by anchor, piece and owner: of equal pieces only the first is sorted,
-        the others are covered whole. An anchor with one distinct piece has nothing to sort."""
-        pieces: list[bytes] = []
-        owners: list[int] = []
-        users: list[list[tuple[int, int]]] = []
-        size, anchor, group, out = 0, None, 0, []
-
-        def flush() -> None:
-            nonlocal pieces, owners, users, size
-            if len(pieces) > 1:
-                for k, start, end in _repeated(pieces, owners):
-                    out.extend((doc, at + start, at + end) for doc, at in users[k])
-            pieces, owners, users, size = [], [], [], 0
-
-        def rows() -> pa.RecordBatch:
-            columns = zip(*out, strict=True) if out else ([], [], [])
-            arrays = [pa.array(column, pa.int64()) for column in columns]
-            out.clear()
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end"])
-
-        for batch in batches:
-            columns = (batch.column(name).to_pylist() for name in ("anchor", "piece", "doc_id", "start"))
-            for key, piece, doc, start in zip(*columns, strict=True):
-                if key != anchor:
-                    if len(pieces) == group + 1:
-                        size -= len(pieces.pop())
-                        owners.pop()
-                        users.pop()
-                    if size > SORTED_BYTES:
-                        flush()
-                    group = len(pieces)
-                if pieces and key == anchor and piece == pieces[-1]:
-                    if doc > owners[-1]:
-                        out.append((doc, start, start + len(piece)))
-                    else:
-                        users[-1].append((doc, start))
-                else:
-                    pieces.append(piece)
-                    owners.append(doc)
-                    users.append([(doc, start)])
-                    size += len(piece)
-                anchor = key
-            yield rows()
-        flush()
-        yield rows()
-
     return (
         docs.filter(F.col("doc_id").isNotNull())
         .select("doc_id", "text")
         .mapInArrow(cut, "anchor long, piece binary, doc_id long, start long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "piece", "doc_id")
-        .mapInArrow(judge, "doc_id long, start long, end long")
+        .mapInArrow(_judge, "doc_id long, start long, end long")
     )
 
 
