@@ -13,8 +13,9 @@ import hashlib
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -27,29 +28,48 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Files in one folder stay few: they are dealt to so many.
 FOLDERS = 1000
 COPY_BYTES = 1 << 22
+#: Files that a task writes before it passes their names on.
+LISTED_FILES = 1000
 FILE_SCHEMA = "key long, path string, n_parts long, n_bytes long, sha256 string"
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Scalar, int, memoryview]]:
+    """(key, place of the first part, number of parts, their texts) of each run of parts with the same
+    key in a batch. The texts lie one after another in memory, so nothing is copied."""
+    for batch in batches:
+        keys, texts = batch.column(0).to_numpy(), batch.column(2).fill_null("").cast(pa.large_string())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else []
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)] if len(keys) else []
+        for first, last in pairwise(edges):
+            yield int(keys[first]), batch.column(1)[first], last - first, memoryview(data or b"")[ends[first] : ends[last]]
+
+
 def _write_stretches(batches: Iterator[pa.RecordBatch], drafts: str) -> Iterator[pa.RecordBatch]:
     """Write each run of parts with the same key to a draft of its own."""
     store, root = fs.FileSystem.from_uri(drafts)
     store.create_dir(root, recursive=True)
-    parts = ((k.as_py(), place, text) for b in batches for k, place, text in zip(*b.columns, strict=True))
-    for key, run in groupby(parts, key=lambda part: part[0]):
+    written: list[tuple] = []
+
+    def rows() -> pa.RecordBatch:
+        keys, firsts, *others = zip(*written, strict=True)
+        columns = [pa.array(keys), pa.array([f.as_py() for f in firsts], firsts[0].type), *map(pa.array, others)]
+        written.clear()
+        return pa.RecordBatch.from_arrays(columns, ["key", "first", "path", "n_parts", "n_bytes", "sha256"])
+
+    for key, run in groupby(_blocks(batches), key=lambda block: block[0]):
         path, digest, first, n_parts, n_bytes = f"{root}/{uuid.uuid4().hex}", hashlib.sha256(), None, 0, 0
         with store.open_output_stream(path) as file:
-            for _, place, text in run:
-                data = text.as_buffer() or b""
-                file.write(data)
-                digest.update(data)
+            for _, place, parts, texts in run:
+                file.write(texts)
+                digest.update(texts)
                 first = place if first is None else first
-                n_parts, n_bytes = n_parts + 1, n_bytes + len(data)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "key": [key], "first": pa.array([first.as_py()], first.type), "path": [path],
-                "n_parts": [n_parts], "n_bytes": [n_bytes], "sha256": [digest.hexdigest()],
-            }
-        )
+                n_parts, n_bytes = n_parts + parts, n_bytes + len(texts)
+        written.append((key, first, path, n_parts, n_bytes, digest.hexdigest()))
+        if len(written) == LISTED_FILES:
+            yield rows()
+    if written:
+        yield rows()
 
 
 def _exists(store: fs.FileSystem, path: str) -> bool:
@@ -60,12 +80,16 @@ def _finish_files(batches: Iterator[pa.RecordBatch], folder: str, drafts: str, s
     """Give each file its final name, joining its stretches if there are several."""
     store, root = fs.FileSystem.from_uri(folder)
     _, draft_root = fs.FileSystem.from_uri(drafts)
+    made = set()
     for batch in batches:
         files = []
         for row in batch.to_pylist():
             key, stretches = row["key"], row["stretches"]
-            final = f"{root}/{key % FOLDERS:03d}/{key}{suffix}"
-            store.create_dir(final.rsplit("/", 1)[0], recursive=True)
+            place = f"{root}/{key % FOLDERS:03d}"
+            final = f"{place}/{key}{suffix}"
+            if place not in made:
+                store.create_dir(place, recursive=True)
+                made.add(place)
             draft, sha256 = stretches[0]["path"], stretches[0]["sha256"]
             if len(stretches) > 1:
                 draft, digest = f"{draft_root}/{uuid.uuid4().hex}", hashlib.sha256()

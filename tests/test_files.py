@@ -7,9 +7,11 @@ import os
 import tempfile
 from collections import defaultdict
 
+import pyarrow as pa
+
 from conftest import data_dir
 from fleetdesk.plans import jobs, params
-from fleetdesk.sources.files import write_files
+from fleetdesk.sources.files import _blocks, write_files
 from fleetdesk.sources.tables import Tables, stager
 
 
@@ -37,6 +39,14 @@ def test_a_key_with_most_parts_is_written_by_several_tasks(spark):
     assert spark.read.parquet(f"{out}/file_stretches").filter("key = 1").count() > 1
 
 
+def test_parts_of_a_key_are_taken_together():
+    """A batch cut out of a larger one, with null and empty texts."""
+    rows = [(1, 1, "skipped"), (1, 2, "é"), (1, 3, None), (1, 4, "b"), (2, 1, ""), (3, 1, "c"), (3, 2, "d")]
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows, strict=True)], ["key", "place", "text"])
+    found = [(key, place.as_py(), parts, bytes(texts)) for key, place, parts, texts in _blocks(iter([batch[1:], batch[:0], batch[5:]]))]
+    assert found == [(1, 2, 3, "éb".encode()), (2, 1, 1, b""), (3, 1, 2, b"cd"), (3, 1, 2, b"cd")]
+
+
 def test_no_parts_give_no_files(spark):
     out = tempfile.mkdtemp(prefix="/tmp/run-")
     parts = spark.createDataFrame([], "id long, part int, text string")
