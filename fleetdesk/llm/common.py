@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetdesk.sources.tables import new_run_folder, table_path, write_table
 
@@ -33,6 +36,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Limits the bytes that one Arrow batch brings to Python.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | T.StructType) -> DataFrame:
+    """``df.mapInArrow`` for rows with long texts. By default a batch holds 10,000 of them, in buffers
+    that grow by doubling on both sides, and an executor keeps that memory for the rest of its life.
+    Here a batch ends at ``BATCH_BYTES``. The limit stays set in the session, since the caller runs the
+    plan later; a session that has its own keeps that."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_LIMIT, None) is None:
+        conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def join_shuffled(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the corpus, without a broadcast. Spark judges a table by
     its compressed files, even where one row becomes hundreds, and would send it whole through the driver."""

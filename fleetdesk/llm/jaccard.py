@@ -28,13 +28,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdesk.llm.common import stored
+from fleetdesk.llm.common import map_texts, stored
 from fleetdesk.llm.components import connected_components
 from fleetdesk.llm.textarrays import mix, shingles, text_slices
 
 #: Counters that tell frequent shingles from rare ones. Any counts give right results.
 COUNTERS = 1 << 22
 
+#: Bytes of text whose shingles are in memory at once.
+SLICE = 1 << 18
+
 #: 64-bit words of the short parity sketch.
 SKETCH_WORDS = 8
 
@@ -44,7 +47,7 @@ PART_TOKENS = 512
 
 def _set_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Rows of a batch with the distinct shingle hashes of each text, a slice at a time."""
-    for first, data, offsets in text_slices(batch.column(column)):
+    for first, data, offsets in text_slices(batch.column(column), SLICE):
         rows, hashes = shingles(data, offsets, size)
         parts = np.split(hashes, np.searchsorted(rows, np.arange(1, len(offsets) - 1)))
         yield batch.slice(first, len(offsets) - 1), [np.unique(part) for part in parts]
@@ -75,7 +78,7 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
         empty = pa.nulls(len(often), pa.int64())
         yield pa.RecordBatch.from_pydict({"doc_id": empty, "n": empty, "a": often, "b": seen[often]})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, a long, b long")
+    return map_texts(docs.select("doc_id", "text"), run, "doc_id long, n long, a long, b long")
 
 
 def _frequency(signatures: DataFrame) -> np.ndarray:
@@ -163,7 +166,8 @@ def _prefixes(docs: DataFrame, size: int, least: Fraction, levels: np.ndarray) -
             )
 
     part = "struct<n: long, sketch: array<long>, tokens: array<long>>"
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n long, long_sketch binary, parts array<{part}>, second array<long>")
+    schema = f"doc_id long, n long, long_sketch binary, parts array<{part}>, second array<long>"
+    return map_texts(docs.select("doc_id", "text"), run, schema)
 
 
 def _may_link(x: str, y: str, least: Fraction) -> Column:
@@ -209,7 +213,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> Da
     texts = stored(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     both = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-    return stored(both.mapInArrow(run, "a long, b long"), "links")
+    return stored(map_texts(both, run, "a long, b long"), "links")
 
 
 def _across(members: DataFrame, least: Fraction) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from fleetdesk.llm.common import map_texts
 from fleetdesk.llm.textarrays import text_slices
 
 BLANK = "▁"
@@ -277,4 +278,4 @@ def encode_pieces(docs: DataFrame, model_path: str, keep_ids: bool = False) -> D
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_texts(docs.select("doc_id", "text"), run, schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetdesk.llm.common import stored
+from fleetdesk.llm.common import map_texts, stored
 from fleetdesk.llm.textarrays import (
     WHITE_SPACE,
     lower_ascii,
@@ -106,7 +106,7 @@ def _toxic_words(marked: DataFrame) -> np.ndarray:
         )
 
     rows = (
-        marked.mapInArrow(count, "bucket long, other long, toxic long")
+        map_texts(marked, count, "bucket long, other long, toxic long")
         .groupBy("bucket")
         .agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
         .filter("toxic > 0")
@@ -155,7 +155,7 @@ def _counts(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"bucket": used, "raw": total[0][used], "target": total[1][used]})
 
     rows = (
-        docs.mapInArrow(count, "bucket long, raw long, target long")
+        map_texts(docs, count, "bucket long, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
         .toArrow().to_pandas()
@@ -201,7 +201,7 @@ def importance_weights(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 {"doc_id": batch.column("doc_id"), "log_weight": logs, "toxicity": toxicity, "blank": letters == 0}
             )
 
-    return docs.select("doc_id", "text").mapInArrow(weigh, "doc_id long, log_weight double, toxicity double, blank boolean")
+    return map_texts(docs.select("doc_id", "text"), weigh, "doc_id long, log_weight double, toxicity double, blank boolean")
 
 
 def _labelled(labels: DataFrame) -> DataFrame:

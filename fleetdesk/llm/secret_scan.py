@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from fleetdesk.llm.common import map_texts
 from fleetdesk.llm.textarrays import lower_ascii, text_slices
 
 #: Most literal strings followed through an expression before they are turned into trigrams.
@@ -222,7 +223,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
             )
 
     counts = ", ".join(f"n_{k} long" for k in base)
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return map_texts(docs.select("doc_id", "text"), run, f"doc_id long, {counts}, base_sha256 string, spans string")
 
 
 def redact_secrets(
@@ -253,4 +254,4 @@ def redact_secrets(
                     columns["n_chars"] = pa.array(counts, columns["n_chars"].type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
